@@ -61,6 +61,25 @@ def partition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.partition_date(valid).select("msg_id", "event_timestamp", "dt")
 
 
+def message_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Alerts of the valid broker records (parse, validate, window, classify),
+    without writing them."""
+    valid = ingest.valid_events(prepared_messages(spark, tables_dir))
+    metrics = windows.window_metrics(valid, settings)
+    return rules.alerts(rules.classify_windows(metrics, settings))
+
+
+def message_top_attackers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n hardest attackers found in the broker records: client and attack
+    type pairs with the greatest summed window requests among fresh alerts."""
+    return forensics.top_attackers(message_alerts(spark, tables_dir), n)
+
+
+def attack_counts(classified: DataFrame) -> DataFrame:
+    """Classified windows per attack type, NONE included."""
+    return classified.groupBy("attack_type").agg(F.count(F.lit(1)).alias("windows"))
+
+
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.dead_letter_summary(dead_letters(spark, tables_dir))
 
