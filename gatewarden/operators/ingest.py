@@ -38,20 +38,31 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
+def _decode(messages: DataFrame, keep: tuple[str, ...], with_time: bool) -> DataFrame:
+    """Parse each value once.
+
+    `from_json` runs in its own projection. The fields then leave a one-row
+    `inline`, which the optimizer cannot push filters below, so a later
+    validity filter reads parsed columns instead of parsing the text again for
+    each predicate.
+    """
+    payload = decoded_payload("value")
+    parsed = messages.select(*keep, payload.alias(_PAYLOAD), F.from_json(payload, WIRE_EVENT).alias("_wire"))
+    wire = F.col("_wire")
+    fields = [F.col(_PAYLOAD), *[wire.getField(f).alias(f) for f in WIRE_FIELDS]]
+    if with_time:
+        fields.append(parse_iso_instant(wire.getField("timestamp")).alias("event_timestamp"))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode each record's value into the ten wire fields.
 
-    `keep` names record columns carried through (the key column by default).
-    The decoded text is kept in a hidden `_payload` column for dead letters and
-    dropped by the public projections below.
+    `keep` names record columns carried through. The decoded text is kept in a
+    hidden `_payload` column for dead letters and dropped by the public
+    projections below.
     """
-    payload = decoded_payload("value")
-    parsed = messages.select(
-        *[F.col(c) for c in keep],
-        payload.alias(_PAYLOAD),
-        F.from_json(payload, WIRE_EVENT).alias("_wire"),
-    )
-    return parsed.select(*keep, _PAYLOAD, *[F.col("_wire." + f).alias(f) for f in WIRE_FIELDS])
+    return _decode(messages, keep, with_time=False)
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
@@ -74,8 +85,8 @@ def validate(parsed_with_time: DataFrame) -> DataFrame:
 
 
 def prepare(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Parse, derive event time and flag validity in one projection."""
-    return validate(with_event_time(parse_messages(messages, keep)))
+    """Parse, derive event time and flag validity, parsing each value once."""
+    return validate(_decode(messages, keep, with_time=True))
 
 
 def valid_events(prepared: DataFrame) -> DataFrame:
