@@ -24,6 +24,9 @@ RAW_LOGS = "raw_api_logs"
 ALERTS = "threat_alerts"
 DEAD_LETTERS = "dead_letter_events"
 
+# JSON lines keep instants to the microsecond; Spark's default keeps milliseconds.
+JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def days_between(first: str, last: str) -> list[str]:
     """Every yyyy-MM-dd day from first to last, inclusive."""
@@ -86,10 +89,12 @@ class Warehouse:
     # Dead letters.
 
     def append_dead_letters(self, letters: DataFrame) -> None:
-        letters.select(*schemas.DEAD_LETTER_COLUMNS).write.mode("append").json(self.path(DEAD_LETTERS))
+        letters.select(*schemas.DEAD_LETTER_COLUMNS).write.mode("append").options(**JSON_TIMESTAMPS).json(
+            self.path(DEAD_LETTERS)
+        )
 
     def dead_letters(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.DEAD_LETTER).json(self.path(DEAD_LETTERS))
+        return spark.read.schema(schemas.DEAD_LETTER).options(**JSON_TIMESTAMPS).json(self.path(DEAD_LETTERS))
 
     # Catalog.
 

@@ -21,7 +21,7 @@ from gatewarden.operators import forest as iforest
 from gatewarden.operators import ingest, rules, windows
 from gatewarden.schemas import ALERT_COLUMNS, RAW_LOG_COLUMNS
 from gatewarden.settings import DEFAULTS, DetectorSettings
-from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, RAW_LOGS, Warehouse
+from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, JSON_TIMESTAMPS, RAW_LOGS, Warehouse
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,7 @@ def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict |
     letters = ingest.dead_letters(prepared_stream(messages))
     writer = (
         letters.writeStream.format("json")
+        .options(**JSON_TIMESTAMPS)
         .option("path", paths.warehouse.path(DEAD_LETTERS))
         .option("checkpointLocation", paths.checkpoint(DEAD_LETTERS))
         .outputMode("append")
