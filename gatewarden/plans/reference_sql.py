@@ -24,11 +24,13 @@ _RANK_SEVERITY = (
     "CASE {r} WHEN 4 THEN 'CRITICAL' WHEN 3 THEN 'HIGH' WHEN 2 THEN 'MEDIUM' WHEN 1 THEN 'LOW' END"
 )
 
-WINDOW_METRICS_SQL = """
+def window_metrics_sql(source: str = "raw_api_logs") -> str:
+    """Window measures over any relation with the request-log columns."""
+    return f"""
 WITH w AS (
   SELECT client_ip, status_code, response_time_ms, bytes_sent,
          (epoch_us(event_timestamp) // 10000000 - i) * 10000000 AS ws
-  FROM raw_api_logs, range(6) r(i))
+  FROM {source}, range(6) r(i))
 SELECT to_timestamp(ws / 1000000) AS window_start,
        to_timestamp(ws / 1000000 + 60) AS window_end,
        client_ip,
@@ -40,6 +42,9 @@ SELECT to_timestamp(ws / 1000000) AS window_start,
 FROM w GROUP BY ws, client_ip
 """
 
+
+WINDOW_METRICS_SQL = window_metrics_sql()
+
 _FLAGS = {
     "is_ddos": "total_requests > 100",
     "is_brute_force": "failed_logins > 10",
@@ -59,8 +64,9 @@ DETECT_ENDPOINT_ABUSE_SQL = _detect("is_endpoint_abuse")
 DETECT_ERROR_SPIKE_SQL = _detect("is_error_spike")
 DETECT_LARGE_PAYLOAD_SQL = _detect("is_large_payload")
 
-_CLASSIFIED = f"""
-WITH m AS ({WINDOW_METRICS_SQL}),
+def _classified(source: str = "raw_api_logs") -> str:
+    return f"""
+WITH m AS ({window_metrics_sql(source)}),
 c AS (
   SELECT *, CASE
       WHEN {_FLAGS['is_ddos']} THEN 'DDoS_ATTACK'
@@ -72,6 +78,7 @@ c AS (
   FROM m)
 """
 
+
 _CLASSIFIED_COLUMNS = """
   window_start, window_end, client_ip, total_requests, failed_logins, error_5xx_count,
   avg_response_time, total_bytes, attack_type,
@@ -81,12 +88,18 @@ _CLASSIFIED_COLUMNS = """
   CASE WHEN attack_type <> 'NONE' THEN 0.95 ELSE 0.05 END::DOUBLE AS anomaly_score
 """
 
-CLASSIFY_WINDOWS_SQL = _CLASSIFIED + f"SELECT {_CLASSIFIED_COLUMNS} FROM c"
+CLASSIFY_WINDOWS_SQL = _classified() + f"SELECT {_CLASSIFIED_COLUMNS} FROM c"
 
-DETECT_ALERTS_SQL = (
-    _CLASSIFIED
-    + f"SELECT {_CLASSIFIED_COLUMNS}, {_DAY.format(ts='window_start')} AS dt FROM c WHERE attack_type <> 'NONE'"
-)
+
+def detect_alerts_sql(source: str = "raw_api_logs") -> str:
+    """Alert rows of every attack window over a relation with request-log columns."""
+    return (
+        _classified(source)
+        + f"SELECT {_CLASSIFIED_COLUMNS}, {_DAY.format(ts='window_start')} AS dt FROM c WHERE attack_type <> 'NONE'"
+    )
+
+
+DETECT_ALERTS_SQL = detect_alerts_sql()
 
 BACKFILL_ALERTS_SQL = f"SELECT * FROM ({DETECT_ALERTS_SQL}) a WHERE dt BETWEEN '2026-02-18' AND '2026-02-20'"
 
@@ -354,3 +367,120 @@ SELECT decode(key) AS key, decode(value) AS value, count(*) AS copies, min(msg_i
        min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
 FROM gateway_messages GROUP BY key, value HAVING count(*) > 1
 """
+
+
+# Broker records: parse, event time, validation and dead letters.
+
+_ISO = r"\d{4}(-\d{2}(-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?)?)?"
+
+
+def _string_field(name: str) -> str:
+    return f"CASE WHEN is_obj THEN json_extract_string(txt, '$.{name}') END AS {name}"
+
+
+def _int_field(name: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN is_obj THEN CASE WHEN json_type(txt, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(txt, '$.{name}') AS {sql_type}) END END AS {name}"
+    )
+
+
+_EVENT_TIME = f"""
+CASE WHEN regexp_full_match(timestamp, '{_ISO}') THEN TRY_CAST(
+  CASE length(timestamp)
+    WHEN 4 THEN timestamp || '-01-01T00:00:00+00:00'
+    WHEN 7 THEN timestamp || '-01T00:00:00+00:00'
+    WHEN 10 THEN timestamp || 'T00:00:00+00:00'
+    ELSE (CASE WHEN substr(timestamp, 17, 1) = ':' THEN timestamp
+               ELSE substr(timestamp, 1, 16) || ':00' || substr(timestamp, 17) END)
+         || CASE WHEN timestamp LIKE '%Z' OR substr(timestamp, -6, 1) IN ('+', '-') THEN '' ELSE '+00:00' END
+  END AS TIMESTAMPTZ) END
+"""
+
+_PARSED = f"""
+WITH m AS (
+  SELECT msg_id, arrival_ts, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS txt
+  FROM gateway_messages),
+o AS (
+  SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS is_obj
+  FROM m),
+p AS (
+  SELECT msg_id, arrival_ts, txt, is_obj,
+         {_string_field('timestamp')}, {_string_field('request_id')}, {_string_field('client_ip')},
+         {_string_field('endpoint')}, {_string_field('http_method')},
+         {_int_field('status_code', 'INTEGER')}, {_int_field('response_time_ms', 'INTEGER')},
+         {_int_field('bytes_sent', 'BIGINT')},
+         {_string_field('user_agent')}, {_string_field('country')}
+  FROM o),
+t AS (SELECT *, {_EVENT_TIME} AS event_timestamp FROM p),
+v AS (
+  SELECT *, client_ip IS NOT NULL AND endpoint IS NOT NULL AND event_timestamp IS NOT NULL AS is_valid FROM t)
+"""
+
+_WIRE = (
+    "timestamp, request_id, client_ip, endpoint, http_method, status_code, response_time_ms, "
+    "bytes_sent, user_agent, country"
+)
+_STORED = (
+    "request_id, client_ip, endpoint, http_method, status_code, response_time_ms, bytes_sent, "
+    "user_agent, country, event_timestamp"
+)
+
+PARSE_MESSAGES_SQL = _PARSED + f"SELECT msg_id, {_WIRE} FROM v"
+
+EVENT_TIME_SQL = _PARSED + "SELECT msg_id, timestamp, event_timestamp FROM v"
+
+VALIDATE_MESSAGES_SQL = _PARSED + "SELECT msg_id, is_valid FROM v"
+
+VALID_EVENTS_SQL = _PARSED + f"SELECT msg_id, {_WIRE}, event_timestamp FROM v WHERE is_valid"
+
+INVALID_EVENTS_SQL = _PARSED + f"SELECT msg_id, {_WIRE}, event_timestamp, is_valid FROM v WHERE NOT is_valid"
+
+_REASON = """
+CASE WHEN NOT is_obj THEN 'malformed_json'
+     WHEN client_ip IS NULL THEN 'missing_client_ip'
+     WHEN endpoint IS NULL THEN 'missing_endpoint'
+     ELSE 'invalid_timestamp' END
+"""
+
+DEAD_LETTERS_SQL = (
+    _PARSED + f"SELECT msg_id, txt AS raw_payload, arrival_ts AS ingestion_time, {_REASON} AS error_reason "
+    "FROM v WHERE NOT is_valid"
+)
+
+PARTITION_DATE_SQL = (
+    _PARSED + f"SELECT msg_id, event_timestamp, {_DAY.format(ts='event_timestamp')} AS dt FROM v WHERE is_valid"
+)
+
+INGEST_RAW_LOGS_SQL = _PARSED + f"SELECT {_STORED}, {_DAY.format(ts='event_timestamp')} AS dt FROM v WHERE is_valid"
+
+DEAD_LETTER_SUMMARY_SQL = (
+    _PARSED
+    + f""", d AS (SELECT txt AS raw_payload, arrival_ts AS ingestion_time, {_REASON} AS error_reason
+               FROM v WHERE NOT is_valid)
+SELECT {_DAY.format(ts='ingestion_time')} AS day, error_reason, count(*) AS letters,
+       count(DISTINCT raw_payload) AS distinct_payloads, count(*) FILTER (WHERE raw_payload IS NULL) AS null_payloads
+FROM d GROUP BY 1, 2
+"""
+)
+
+DETECT_MESSAGE_ALERTS_SQL = (
+    _PARSED + f", valid AS (SELECT * FROM v WHERE is_valid) SELECT * FROM ({detect_alerts_sql('valid')}) a"
+)
+
+MESSAGE_ALERTS_SQL = DETECT_MESSAGE_ALERTS_SQL
+
+MESSAGE_TOP_ATTACKERS_SQL = (
+    "SELECT client_ip, attack_type, count(*) AS attack_instances, CAST(sum(total_requests) AS BIGINT) AS total_volume "
+    f"FROM ({DETECT_MESSAGE_ALERTS_SQL}) a GROUP BY client_ip, attack_type "
+    "ORDER BY total_volume DESC, client_ip, attack_type LIMIT 5"
+)
+
+# The streaming ingest's final table holds exactly the batch ingest's rows.
+STREAM_INGEST_RAW_LOGS_SQL = INGEST_RAW_LOGS_SQL
+
+STREAM_RUNNING_TOTALS_SQL = (
+    _PARSED
+    + "SELECT count(*) AS records_read, count(*) FILTER (WHERE is_valid) AS valid_events, "
+    "count(*) FILTER (WHERE NOT is_valid) AS dead_letters FROM v"
+)

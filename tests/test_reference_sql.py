@@ -53,6 +53,19 @@ CASES = {
     "normalize_features": (reports.normalize_features, reference_sql.NORMALIZE_FEATURES_SQL, False),
     "merge_alert_updates": (jobs.merge_alert_updates, reference_sql.MERGE_ALERT_UPDATES_SQL, False),
     "duplicate_deliveries": (reports.duplicate_deliveries, reference_sql.DUPLICATE_DELIVERIES_SQL, False),
+    "parse_messages": (reports.parse_messages, reference_sql.PARSE_MESSAGES_SQL, False),
+    "event_time": (reports.event_time, reference_sql.EVENT_TIME_SQL, False),
+    "validate_messages": (reports.validate_messages, reference_sql.VALIDATE_MESSAGES_SQL, False),
+    "valid_events": (reports.valid_events, reference_sql.VALID_EVENTS_SQL, False),
+    "invalid_events": (reports.invalid_events, reference_sql.INVALID_EVENTS_SQL, False),
+    "dead_letters": (reports.dead_letters, reference_sql.DEAD_LETTERS_SQL, False),
+    "partition_date": (reports.partition_date, reference_sql.PARTITION_DATE_SQL, False),
+    "dead_letter_summary": (reports.dead_letter_summary, reference_sql.DEAD_LETTER_SUMMARY_SQL, False),
+    "ingest_raw_logs": (jobs.ingest_raw_logs, reference_sql.INGEST_RAW_LOGS_SQL, False),
+    "detect_message_alerts": (jobs.detect_message_alerts, reference_sql.DETECT_MESSAGE_ALERTS_SQL, False),
+    "message_top_attackers": (reports.message_top_attackers, reference_sql.MESSAGE_TOP_ATTACKERS_SQL, True),
+    "stream_running_totals": (jobs.stream_running_totals, reference_sql.STREAM_RUNNING_TOTALS_SQL, True),
+    "stream_ingest_raw_logs": (jobs.stream_ingest_raw_logs, reference_sql.STREAM_INGEST_RAW_LOGS_SQL, False),
 }
 
 
