@@ -484,3 +484,58 @@ STREAM_RUNNING_TOTALS_SQL = (
     + "SELECT count(*) AS records_read, count(*) FILTER (WHERE is_valid) AS valid_events, "
     "count(*) FILTER (WHERE NOT is_valid) AS dead_letters FROM v"
 )
+
+# Patterns beyond the per-client window rules.
+
+DISTRIBUTED_LOGIN_FAILURES_SQL = """
+WITH f AS (
+  SELECT endpoint, client_ip, (epoch_us(event_timestamp) // 10000000 - i) * 10000000 AS ws
+  FROM raw_api_logs, range(6) r(i) WHERE status_code = 401),
+pc AS (SELECT ws, endpoint, client_ip, count(*) AS n FROM f GROUP BY ws, endpoint, client_ip),
+pe AS (SELECT ws, endpoint, sum(n) AS failed, count(*) AS clients, max(n) AS mx FROM pc GROUP BY ws, endpoint)
+SELECT to_timestamp(ws / 1000000) AS window_start, to_timestamp(ws / 1000000 + 60) AS window_end, endpoint,
+       CAST(failed AS BIGINT) AS failed_logins, clients AS distinct_clients, mx AS max_client_failures
+FROM pe WHERE failed > 10 AND mx <= 10 AND clients >= 5
+"""
+
+ENDPOINT_ERROR_SPIKES_SQL = """
+WITH e AS (
+  SELECT endpoint, client_ip, status_code, (epoch_us(event_timestamp) // 10000000 - i) * 10000000 AS ws
+  FROM raw_api_logs, range(6) r(i)),
+pe AS (
+  SELECT ws, endpoint, count(*) AS requests, count(*) FILTER (WHERE status_code >= 500) AS errors_5xx,
+         count(DISTINCT client_ip) AS clients
+  FROM e GROUP BY ws, endpoint)
+SELECT to_timestamp(ws / 1000000) AS window_start, to_timestamp(ws / 1000000 + 60) AS window_end, endpoint,
+       requests, errors_5xx, errors_5xx / requests AS error_rate, clients
+FROM pe WHERE requests > 10 AND errors_5xx * 5 > requests
+"""
+
+CLIENT_SESSIONS_SQL = """
+WITH o AS (
+  SELECT *, lag(event_timestamp) OVER (PARTITION BY client_ip ORDER BY event_timestamp) AS prev FROM raw_api_logs),
+g AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_timestamp) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY client_ip ORDER BY event_timestamp ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o)
+SELECT client_ip, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
+       count(*) AS requests, count(*) FILTER (WHERE status_code = 401) AS failed_logins,
+       count(*) FILTER (WHERE status_code >= 500) AS errors_5xx, CAST(sum(bytes_sent) AS BIGINT) AS bytes,
+       count(DISTINCT endpoint) AS endpoints,
+       (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1000000 AS duration_s
+FROM g GROUP BY client_ip, sid
+"""
+
+BASELINE_DRIFT_SQL = f"""
+WITH m AS ({WINDOW_METRICS_SQL}),
+c AS (SELECT client_ip, count(*) AS windows, avg(total_requests) AS mean_requests FROM m GROUP BY client_ip),
+s AS ({BASELINE_STATS_SQL}),
+j AS (
+  SELECT c.client_ip, c.windows, c.mean_requests, coalesce(s.n_windows, 0) AS baseline_windows,
+         coalesce(s.mean_requests, 0.0) AS baseline_mean, coalesce(s.stddev_requests, 0.0) AS baseline_stddev
+  FROM c LEFT JOIN s ON c.client_ip = s.client_ip)
+SELECT *, CASE WHEN baseline_stddev = 0 THEN 0.0 ELSE (mean_requests - baseline_mean) / baseline_stddev END AS drift_z,
+       CASE WHEN baseline_stddev = 0 THEN false ELSE (mean_requests - baseline_mean) / baseline_stddev > 3.0 END
+         AS is_drifting
+FROM j
+"""

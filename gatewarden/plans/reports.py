@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatewarden.functions import labels
 from gatewarden.operators import baseline as stats
-from gatewarden.operators import forensics, forest, ingest, monitoring, rules, traffic, windows
+from gatewarden.operators import forensics, forest, ingest, monitoring, patterns, rules, traffic, windows
 from gatewarden.session import configure
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.tables import TableSet
@@ -243,6 +243,26 @@ def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.daily_distinct_clients(_tables(spark, tables_dir).raw_logs(spark))
 
 
+# Patterns beyond the per-client window rules.
+
+
+def distributed_login_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.distributed_login_failures(_tables(spark, tables_dir).raw_logs(spark))
+
+
+def endpoint_error_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.endpoint_error_spikes(_tables(spark, tables_dir).raw_logs(spark))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.client_sessions(_tables(spark, tables_dir).raw_logs(spark))
+
+
+def baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return patterns.baseline_drift(windows.window_metrics(t.raw_logs(spark)), stats.baseline_stats(t.baseline(spark)))
+
+
 # Statistics and the isolation forest.
 
 

@@ -64,6 +64,14 @@ CASES = {
     "ingest_raw_logs": (jobs.ingest_raw_logs, reference_sql.INGEST_RAW_LOGS_SQL, False),
     "detect_message_alerts": (jobs.detect_message_alerts, reference_sql.DETECT_MESSAGE_ALERTS_SQL, False),
     "message_top_attackers": (reports.message_top_attackers, reference_sql.MESSAGE_TOP_ATTACKERS_SQL, True),
+    "distributed_login_failures": (
+        reports.distributed_login_failures,
+        reference_sql.DISTRIBUTED_LOGIN_FAILURES_SQL,
+        False,
+    ),
+    "endpoint_error_spikes": (reports.endpoint_error_spikes, reference_sql.ENDPOINT_ERROR_SPIKES_SQL, False),
+    "client_sessions": (reports.client_sessions, reference_sql.CLIENT_SESSIONS_SQL, False),
+    "baseline_drift": (reports.baseline_drift, reference_sql.BASELINE_DRIFT_SQL, False),
     "stream_running_totals": (jobs.stream_running_totals, reference_sql.STREAM_RUNNING_TOTALS_SQL, True),
     "stream_ingest_raw_logs": (jobs.stream_ingest_raw_logs, reference_sql.STREAM_INGEST_RAW_LOGS_SQL, False),
 }
