@@ -17,7 +17,7 @@ from gatewarden.operators import baseline as stats
 from gatewarden.operators import forensics, ingest, rules, windows
 from gatewarden.operators import forest as iforest
 from gatewarden.plans.reports import _tables, classify_windows
-from gatewarden.schemas import ALERT_COLUMNS
+from gatewarden.schemas import ALERT, ALERT_COLUMNS, RAW_LOG
 from gatewarden.session import checkpoint_root, new_run_folder
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
@@ -111,14 +111,14 @@ def merge_alert_updates(spark: SparkSession, tables_dir: str, warehouse: Warehou
 def partition_scan(spark: SparkSession, tables_dir: str, day: str = "2026-02-20") -> DataFrame:
     """One stored day of the request log, chosen by its partition value."""
     t = _tables(spark, tables_dir)
-    return read_partition(spark, t.path("raw_api_logs"), t.read(spark, "raw_api_logs").schema, day)
+    return read_partition(spark, t.path("raw_api_logs"), RAW_LOG, day)
 
 
 def critical_today(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """CRITICAL alerts of one stored day, by default the current UTC date."""
     day = day or datetime.now(timezone.utc).date().isoformat()
     t = _tables(spark, tables_dir)
-    return forensics.critical_alerts(read_partition(spark, t.path("threat_alerts"), t.alerts(spark).schema, day))
+    return forensics.critical_alerts(read_partition(spark, t.path("threat_alerts"), ALERT, day))
 
 
 def sql_query(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
@@ -158,7 +158,7 @@ def iforest_fit(spark: SparkSession, tables_dir: str, settings: DetectorSettings
 
 
 class _Replay:
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str, slices: int = 8):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, slices: int = 4):
         run = new_run_folder(spark, job)
         self.paths = streams.StreamPaths(Warehouse(run), f"{checkpoint_root(spark)}/{run.rsplit('/', 1)[-1]}")
         self.inbox = run + "/inbox"

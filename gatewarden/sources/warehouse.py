@@ -59,7 +59,10 @@ class Warehouse:
     # Alerts.
 
     def append_alerts(self, alerts: DataFrame) -> None:
-        alerts.select(*schemas.ALERT_COLUMNS).write.mode("append").partitionBy("dt").orc(self.path(ALERTS))
+        """Append alerts. Alerts come out of a shuffle already, so a rebalance
+        on `dt` is cheap and gives a few well-sized files per day instead of
+        one per task and day; adaptive execution splits a day that is large."""
+        _by_day(alerts.select(*schemas.ALERT_COLUMNS)).write.mode("append").partitionBy("dt").orc(self.path(ALERTS))
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path(ALERTS), schemas.ALERT, "orc")
@@ -76,7 +79,8 @@ class Warehouse:
         rows = rows.checkpoint(eager=True)
         present = {r["dt"] for r in rows.select("dt").distinct().collect()}
         (
-            rows.write.mode("overwrite")
+            _by_day(rows)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt")
             .orc(self.path(ALERTS))
@@ -124,6 +128,10 @@ class Warehouse:
             spark.catalog.recoverPartitions(f"{database}.{table}")
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "dt")
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -149,7 +157,8 @@ def upsert_alerts(spark: SparkSession, warehouse: Warehouse, updates: DataFrame)
         merged_input = updates
     merged = final_alert_updates(merged_input).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        _by_day(merged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
         .orc(warehouse.path(ALERTS))
