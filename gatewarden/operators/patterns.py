@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewarden.operators.baseline import guarded_z
@@ -82,31 +82,61 @@ def endpoint_error_spikes(logs: DataFrame, settings: DetectorSettings = DEFAULTS
     )
 
 
-def client_sessions(logs: DataFrame, gap: str = "5 minutes") -> DataFrame:
+def client_sessions(logs: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Each client's requests split into sessions at idle gaps longer than
-    `gap`: first and last request, requests, 401s, 5xx responses, bytes and
-    distinct endpoints. Spark merges sessions inside each input partition
-    before the shuffle, so a client that never pauses is not moved whole."""
-    sessions = logs.groupBy("client_ip", F.session_window("event_timestamp", gap).alias("s")).agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
+    `gap_seconds`: first and last request, duration, requests, 401s, 5xx
+    responses, bytes and distinct endpoints.
+
+    Built on panes of the gap's length instead of Spark's session windows,
+    which move every row of a client to one task: two events in one pane are
+    less than a gap apart, so a pane never splits a session. Events fold
+    map-side into one row per (client, pane, endpoint); sessions then break
+    between consecutive non-empty panes exactly when the idle time between the
+    last event of one and the first of the next exceeds the gap. A client's
+    pane rows are bounded by the time span, not by its request volume.
+    """
+    step = gap_seconds * 1_000_000
+    micros = F.unix_micros("event_timestamp")
+    pane_rows = logs.groupBy("client_ip", F.floor(micros / step).alias("pane"), "endpoint").agg(
+        F.min("event_timestamp").alias("first"),
+        F.max("event_timestamp").alias("last"),
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") == 401).alias("failed_logins"),
         F.count_if(F.col("status_code") >= 500).alias("errors_5xx"),
         F.sum("bytes_sent").alias("bytes"),
-        F.count_distinct("endpoint").alias("endpoints"),
     )
+    panes = pane_rows.groupBy("client_ip", "pane").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    ordered = Window.partitionBy("client_ip").orderBy("pane")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(ordered))
+    opens = F.when(idle.isNull() | (idle > step), 1).otherwise(0)
+    numbered = panes.withColumn("opens", opens).withColumn(
+        "session", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sessions = (
+        pane_rows.join(numbered.select("client_ip", "pane", "session"), ["client_ip", "pane"])
+        .groupBy("client_ip", "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("requests").alias("requests"),
+            F.sum("failed_logins").alias("failed_logins"),
+            F.sum("errors_5xx").alias("errors_5xx"),
+            F.sum("bytes").alias("bytes"),
+            F.count_distinct("endpoint").alias("endpoints"),
+        )
+    )
+    duration = (F.unix_micros("session_end") - F.unix_micros("session_start")).cast("double") / 1_000_000
     return sessions.select(
         "client_ip",
         "session_start",
         "session_end",
-        (F.unix_micros("session_end") - F.unix_micros("session_start")).cast("double").alias("duration_us"),
         "requests",
         "failed_logins",
         "errors_5xx",
         "bytes",
         "endpoints",
-    ).withColumn("duration_s", F.col("duration_us") / 1_000_000).drop("duration_us")
+        duration.alias("duration_s"),
+    )
 
 
 def baseline_drift(metrics: DataFrame, stats: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:

@@ -142,3 +142,25 @@ def test_evidence_text(spark):
     )
     assert [r["val"] for r in monitoring.alert_evidence(df).collect()] == [
         "140 req/min", "35 failed logins/min", "2750ms avg lat", "26% error rate", "24.0 MB payload", None, None, None]
+
+
+def test_sessions_split_only_on_gaps_longer_than_the_timeout(spark):
+    from gatewarden.operators import patterns
+
+    us = dt.timedelta(microseconds=1)
+    five = dt.timedelta(minutes=5)
+    rows = [
+        ("a", T0), ("a", T0 + five), ("a", T0 + 2 * five + us),          # exact gap joins, longer gap splits
+        ("b", T0 + dt.timedelta(minutes=4, seconds=59)), ("b", T0 + dt.timedelta(minutes=9, seconds=58)),
+    ]
+    # A client that never pauses for long, across many panes, forms one session.
+    rows += [("hot", T0 + dt.timedelta(seconds=30 * i)) for i in range(200)]
+    logs = spark.createDataFrame(
+        [(c, "/x", 200, 1, 10, ts) for c, ts in rows],
+        "client_ip string, endpoint string, status_code int, response_time_ms int, bytes_sent long, "
+        "event_timestamp timestamp",
+    )
+    got = {(r["client_ip"], r["session_start"]): r for r in patterns.client_sessions(logs).collect()}
+    assert sorted((c, r["requests"]) for (c, _), r in got.items()) == [("a", 1), ("a", 2), ("b", 2), ("hot", 200)]
+    hot = got[("hot", T0)]
+    assert hot["duration_s"] == 199 * 30.0 and hot["bytes"] == 2000
