@@ -164,6 +164,7 @@ class _Replay:
         self.inbox = run + "/inbox"
         self.replay = TableReplay(_tables(spark, tables_dir).messages(spark), self.inbox, slices)
         self.spark = spark
+        streams.use_rocksdb_state(spark)
 
     def stream(self) -> DataFrame:
         return message_files(self.spark, self.inbox)

@@ -80,6 +80,21 @@ def broker_stream(spark: SparkSession, bootstrap: str, topic: str, starting: str
     )
 
 
+def broker_records(kafka: DataFrame) -> DataFrame:
+    """Give broker records the columns of the landed message table: the
+    partition and offset, the broker's receive time as `arrival_ts`, and a
+    landing id `msg_id` = partition * 2^40 + offset, unique per topic."""
+    return kafka.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        "topic",
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
+        "key",
+        "value",
+        F.col("timestamp").alias("arrival_ts"),
+    )
+
+
 def publish(records: DataFrame, bootstrap: str, topic: str) -> None:
     """Write (key, value) records to a topic in one batch."""
     (

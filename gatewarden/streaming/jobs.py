@@ -24,6 +24,16 @@ from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, JSON_TIMESTAMPS, RAW_LOGS, Warehouse
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB on executor disk rather than on the JVM
+    heap, so a week of per-client windows does not bound executor memory. A
+    query restarted from a checkpoint keeps the provider it was started with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job writes: tables under a warehouse, progress under a
