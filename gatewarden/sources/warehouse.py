@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewarden import schemas
+from gatewarden.session import checkpoint_root
 from gatewarden.sources.tables import read_partition, read_table
 
 RAW_LOGS = "raw_api_logs"
@@ -76,6 +77,7 @@ class Warehouse:
         days = days_between(first, last)
         rows = alerts.where(F.col("dt").isin(days)).select(*schemas.ALERT_COLUMNS)
         # Lineage is cut so the overwrite never reads the folders it replaces.
+        checkpoint_root(spark)
         rows = rows.checkpoint(eager=True)
         present = {r["dt"] for r in rows.select("dt").distinct().collect()}
         (
@@ -155,6 +157,7 @@ def upsert_alerts(spark: SparkSession, warehouse: Warehouse, updates: DataFrame)
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         merged_input = updates
+    checkpoint_root(spark)
     merged = final_alert_updates(merged_input).checkpoint(eager=True)
     (
         _by_day(merged)
