@@ -79,13 +79,17 @@ def backfill_alerts(
     to_dt: str = "2026-02-20",
     settings: DetectorSettings = DEFAULTS,
     warehouse: Warehouse | None = None,
+    filed_late_days: int | None = None,
 ) -> DataFrame:
     """Recompute the alerts of days from_dt..to_dt from the request log and
     replace exactly those day partitions of the alert table.
 
     Events are selected by event time, not by the day they were filed under,
     so late-filed events still reach their windows; the time bounds are pushed
-    into the Parquet scan. Rerunning leaves the same table.
+    into the Parquet scan. When the loader is known to file events at most
+    `filed_late_days` after their day, the scan is also limited to those day
+    partitions, which prunes folders before any file is opened. Rerunning
+    leaves the same table.
     """
     wh = warehouse or _warehouse(spark, "backfill")
     logs = _tables(spark, tables_dir).raw_logs(spark)
@@ -94,6 +98,9 @@ def backfill_alerts(
         days=1, seconds=settings.window_seconds
     )
     needed = logs.where((F.col("event_timestamp") >= F.lit(first)) & (F.col("event_timestamp") < F.lit(after)))
+    if filed_late_days is not None:
+        last_filed = (after + timedelta(days=filed_late_days)).date().isoformat()
+        needed = needed.where(F.col("dt").between(from_dt, last_filed))
     metrics = windows.window_metrics(needed, settings)
     recomputed = rules.alerts(rules.classify_windows(metrics, settings))
     wh.replace_alert_days(spark, recomputed, from_dt, to_dt)

@@ -106,3 +106,9 @@ def test_tables_register_in_catalog(spark, sf001, scratch):
     assert spark.sql("SELECT count(*) FROM gw_test.raw_api_logs WHERE dt = '2026-02-20'").first()[0] == day_rows
     q = jobs.sql_query(spark, sf001, "SELECT count(*) AS n FROM threat_alerts WHERE severity = :s", {"s": "CRITICAL"})
     assert q.first()["n"] == TableSet(sf001).alerts(spark).where("severity = 'CRITICAL'").count()
+
+
+def test_backfill_with_a_filing_bound_gives_the_same_rows(spark, sf001, scratch):
+    exact = jobs.backfill_alerts(spark, sf001, warehouse=Warehouse(scratch + "/a"))
+    bounded = jobs.backfill_alerts(spark, sf001, warehouse=Warehouse(scratch + "/b"), filed_late_days=1)
+    assert _same(exact, bounded)
