@@ -27,7 +27,9 @@ def _run(spark, tables, scratch, start, stop_after=None, slices=6):
     slices and start fresh queries on the same checkpoints."""
     paths = _paths(scratch)
     replay = TableReplay(TableSet(tables).messages(spark), scratch + "/inbox", slices)
-    stream = lambda: message_files(spark, scratch + "/inbox")
+    def stream():
+        return message_files(spark, scratch + "/inbox")
+
     replay.land(0)
     queries = start(stream(), paths)
     for i in range(1, len(replay.slices())):
