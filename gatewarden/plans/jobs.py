@@ -7,7 +7,6 @@ what it stored, read back from the written tables.
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,15 +239,16 @@ def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drops(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Per micro-batch of the alert stream: rows read, the watermark in force and
-    the window rows its state operator dropped as too late."""
+    """Per watermark of the message stream: valid events read, events dropped
+    because the watermark had passed all their windows, and window memberships
+    read and dropped. Runs beside the alert stream, over the same micro-batches."""
     r = _Replay(spark, tables_dir, "stream-late")
-    queries = r.run(lambda s: [streams.start_alert_table(s, r.paths, settings)])
-    rows = streams.watermark_drops(queries[0])
-    return spark.createDataFrame(
-        [json.loads(json.dumps(x)) for x in rows],
-        "batch_id long, input_rows long, watermark string, rows_dropped_by_watermark long",
-    ).withColumn("watermark", F.to_timestamp("watermark"))
-
-
-_ = ALERT_COLUMNS
+    r.run(lambda s: [streams.start_alert_table(s, r.paths, settings), streams.start_late_event_counter(s, r.paths, settings)])
+    counts = spark.read.schema(streams.LATE_COUNTS).parquet(r.paths.warehouse.path("late_events"))
+    return (
+        counts.groupBy("watermark_ms")
+        .agg(*[F.sum(c).alias(c) for c in ("events", "late_events", "memberships", "late_memberships")])
+        .select(F.timestamp_millis("watermark_ms").alias("watermark"), "events", "late_events", "memberships",
+                "late_memberships")
+        .orderBy("watermark")
+    )

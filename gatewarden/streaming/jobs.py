@@ -223,6 +223,68 @@ def start_running_totals(messages: DataFrame, paths: StreamPaths, trigger: dict
     return _trigger(writer, trigger).start()
 
 
+LATE_COUNTS = "watermark_ms long, events long, late_events long, memberships long, late_memberships long"
+
+
+def late_event_counts(messages: DataFrame, settings: DetectorSettings = DEFAULTS, salt_buckets: int = 64) -> DataFrame:
+    """Per micro-batch and salt bucket: valid events read, events whose every
+    window the watermark had already closed, window memberships, and
+    memberships in closed windows (window end at or before the watermark).
+
+    The stateful call only reads the watermark of the current batch; it keeps
+    no state. Keys are a hash of the record id, so every call sees about
+    1/`salt_buckets` of a batch whatever the clients.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    window_us = settings.window_seconds * 1_000_000
+    slide_us = settings.slide_seconds * 1_000_000
+    per_event = window_us // slide_us
+    events = watermarked_events(messages, settings).select(
+        F.pmod(F.xxhash64("msg_id"), F.lit(salt_buckets)).alias("_salt"),
+        F.unix_micros("event_timestamp").alias("ts_us"),
+        "event_timestamp",
+    )
+
+    def count_late(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        watermark_ms = state.getCurrentWatermarkMs()
+        watermark_us = watermark_ms * 1000
+        n = late = members = late_members = 0
+        for pdf in batches:
+            ts = pdf["ts_us"].to_numpy(dtype="int64")
+            last_end = ts - np.mod(ts, slide_us) + window_us
+            ends = last_end[:, None] - np.arange(per_event)[None, :] * slide_us
+            closed = ends <= watermark_us
+            n += len(ts)
+            late += int(closed.all(axis=1).sum())
+            members += closed.size
+            late_members += int(closed.sum())
+        yield pd.DataFrame(
+            {"watermark_ms": [watermark_ms], "events": [n], "late_events": [late],
+             "memberships": [members], "late_memberships": [late_members]}
+        )
+
+    return events.groupBy("_salt").applyInPandasWithState(
+        count_late, LATE_COUNTS, "unused int", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_late_event_counter(
+    messages: DataFrame, paths: StreamPaths, settings: DetectorSettings = DEFAULTS, trigger: dict | None = None
+) -> StreamingQuery:
+    writer = (
+        late_event_counts(messages, settings)
+        .writeStream.format("parquet")
+        .option("path", paths.warehouse.path("late_events"))
+        .option("checkpointLocation", paths.checkpoint("late_events"))
+        .outputMode("append")
+    )
+    return _trigger(writer, trigger).start()
+
+
 def drained(queries: list[StreamingQuery]) -> None:
     """Let every query process all data landed so far."""
     for q in queries:

@@ -161,7 +161,10 @@ def test_late_events_follow_the_watermark(spark, scratch):
             msg_id += 1
         spark.createDataFrame(rows, MESSAGES).write.mode("append").parquet(inbox)
         if queries is None:
-            queries = [streams.start_request_rate(message_files(spark, inbox), paths)]
+            queries = [
+                streams.start_request_rate(message_files(spark, inbox), paths),
+                streams.start_late_event_counter(message_files(spark, inbox), paths),
+            ]
             metrics_query = (
                 ingest.valid_events(ingest.prepare(message_files(spark, inbox)))
                 .withWatermark("event_timestamp", "10 minutes")
@@ -184,3 +187,6 @@ def test_late_events_follow_the_watermark(spark, scratch):
     assert set(windows.client_ip) == {"a"}
     drops = streams.watermark_drops(metrics_query)
     assert sum(d["rows_dropped_by_watermark"] for d in drops) == 9
+    late = spark.read.schema(streams.LATE_COUNTS).parquet(paths.warehouse.path("late_events"))
+    totals = late.agg(*[F.sum(c).alias(c) for c in ("events", "late_events", "late_memberships")]).first()
+    assert totals["events"] == 8 and totals["late_events"] == 1 and totals["late_memberships"] == 9
