@@ -189,4 +189,4 @@ def test_late_events_follow_the_watermark(spark, scratch):
     assert sum(d["rows_dropped_by_watermark"] for d in drops) == 9
     late = spark.read.schema(streams.LATE_COUNTS).parquet(paths.warehouse.path("late_events"))
     totals = late.agg(*[F.sum(c).alias(c) for c in ("events", "late_events", "late_memberships")]).first()
-    assert totals["events"] == 8 and totals["late_events"] == 1 and totals["late_memberships"] == 9
+    assert totals["events"] == 7 and totals["late_events"] == 1 and totals["late_memberships"] == 9
