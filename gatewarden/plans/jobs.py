@@ -16,7 +16,7 @@ from gatewarden.operators import baseline as stats
 from gatewarden.operators import forensics, ingest, rules, windows
 from gatewarden.operators import forest as iforest
 from gatewarden.plans.reports import _tables, classify_windows
-from gatewarden.schemas import ALERT, ALERT_COLUMNS, RAW_LOG
+from gatewarden.schemas import ALERT, RAW_LOG
 from gatewarden.session import checkpoint_root, new_run_folder
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
@@ -223,8 +223,10 @@ def stream_z_score(spark: SparkSession, tables_dir: str, settings: DetectorSetti
 
 
 def stream_iforest_score(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    model = iforest.fit_forest(_tables(spark, tables_dir).baseline(spark), settings)
-    trained = iforest.load_forest(model)
+    """Score each closed window of the message stream with a forest trained on
+    the baseline and stored as a table first; the stream loads the stored model."""
+    stored = iforest_fit(spark, tables_dir, settings)
+    trained = iforest.load_forest(stored)
     r = _Replay(spark, tables_dir, "stream-forest")
     r.run(lambda s: [streams.start_forest_scores(s, trained, r.paths, settings)])
     return spark.read.parquet(r.paths.warehouse.path("window_forest_scores"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewarden.functions import labels
 from gatewarden.operators import baseline as stats
 from gatewarden.operators import forensics, forest, ingest, monitoring, patterns, rules, traffic, windows
 from gatewarden.session import configure
@@ -313,6 +312,3 @@ def hybrid_classify(spark: SparkSession, tables_dir: str, settings: DetectorSett
     trained = trained_forest(spark, tables_dir, settings)
     return classify(window_metrics(spark, tables_dir, settings), trained, settings)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
-_ = labels
