@@ -37,11 +37,15 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, or one under the warehouse when
     the session names none."""
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the server resolves checkpoint folders itself
+        context = None
+    configured = (context.getCheckpointDir() if context else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = warehouse_root(spark) + "/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -64,10 +64,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     slots and is left as it is, without a shuffle."""
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext (Spark Connect) plan as they are
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 @dataclass(frozen=True)
