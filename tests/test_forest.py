@@ -91,3 +91,52 @@ def test_hybrid_keeps_rule_verdicts(spark, sf001):
     labels = {r[0] for r in hybrid.select("attack_type").distinct().collect()}
     assert labels <= {"DDoS_ATTACK", "BRUTE_FORCE", "ENDPOINT_ABUSE", "HTTP_5XX_SPIKE", "PAYLOAD_EXFILTRATION",
                       "ML_ANOMALY", "STATISTICAL_ANOMALY", "NONE"}
+
+
+def _walk(rows, x):
+    """Path length of one vector through one tree, following node links."""
+    nodes = {int(r.node_id): r for r in rows.itertuples()}
+    node = nodes[0]
+    while node.feature >= 0:
+        node = nodes[int(node.left_child if x[int(node.feature)] < node.threshold else node.right_child)]
+    return node.depth + forest.average_path(node.size)
+
+
+def test_vectorised_scores_equal_a_tree_walk(model_rows):
+    trained = forest.ForestArrays.from_rows(model_rows)
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.integers(0, 300, 40), rng.integers(0, 30, 40), rng.integers(0, 30, 40),
+                         rng.integers(0, 3000, 40), rng.integers(0, 10**7, 40)]).astype("float64")
+    trees = [g for _, g in model_rows.groupby("tree_id")]
+    c = forest.average_path(int(model_rows["sample_size"].iloc[0]))
+    naive = [2 ** (-np.mean([_walk(t, row) for t in trees]) / c) for row in x]
+    assert np.allclose(trained.score(x), naive)
+
+
+def test_hybrid_equals_its_parts(spark, sf001):
+    from gatewarden.operators import baseline, hybrid, rules
+
+    metrics = reports.window_metrics(spark, sf001)
+    trained = forest.load_forest(forest.fit_forest(TableSet(sf001).baseline(spark)))
+    got = hybrid.hybrid_classify(metrics, trained).toPandas()
+    parts = (
+        rules.classify_windows(metrics).select("window_start", "client_ip", "attack_type", "severity", "anomaly_score")
+        .join(forest.decide(forest.score_windows(metrics, trained)), ["window_start", "client_ip"])
+        .join(baseline.rolling_z_anomaly(metrics).select("window_start", "client_ip", "is_z_anomaly"),
+              ["window_start", "client_ip"])
+        .toPandas()
+    )
+    merged = got.merge(parts, on=["window_start", "client_ip"], suffixes=("", "_p"))
+    assert len(merged) == len(got) == len(parts)
+    for r in merged.itertuples():
+        if r.attack_type_p != "NONE":
+            expected = (r.attack_type_p, r.severity_p, r.anomaly_score_p)
+        elif r.is_anomaly:
+            expected = ("ML_ANOMALY", "LOW", r.score)
+        elif r.is_z_anomaly:
+            expected = ("STATISTICAL_ANOMALY", "LOW", r.score)
+        else:
+            expected = ("NONE", "LOW", 0.05)
+        assert (r.attack_type, r.severity) == expected[:2]
+        assert r.anomaly_score == pytest.approx(expected[2])
+    assert (merged["attack_type"] == "STATISTICAL_ANOMALY").any()

@@ -190,3 +190,65 @@ def test_late_events_follow_the_watermark(spark, scratch):
     late = spark.read.schema(streams.LATE_COUNTS).parquet(paths.warehouse.path("late_events"))
     totals = late.agg(*[F.sum(c).alias(c) for c in ("events", "late_events", "late_memberships")]).first()
     assert totals["events"] == 7 and totals["late_events"] == 1 and totals["late_memberships"] == 9
+
+
+def _eligible_keys(spark, tables, keys):
+    """Keys (window_start, client_ip) whose window closed by the final
+    watermark and whose events all arrived before the watermark passed it."""
+    ev, final_wm = _eligible_windows(spark, tables)
+    by_client = {k: g for k, g in ev.groupby("client_ip")}
+    out = set()
+    for start, client in keys:
+        end = start + pd.Timedelta(seconds=60)
+        if end > final_wm:
+            continue
+        events = by_client[client]
+        inside = events[(events.event_timestamp >= start) & (events.event_timestamp < end)]
+        if (inside["B"].isna() | (inside["B"] < end)).all():
+            out.add((start, client))
+    return out
+
+
+def test_stream_z_scores_equal_batch(spark, sf001, scratch):
+    from gatewarden.operators import baseline, windows
+
+    stats = baseline.baseline_stats(TableSet(sf001).baseline(spark))
+    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_z_scores(s, stats, p)])
+    got = spark.read.parquet(paths.warehouse.path("window_z_scores")).toPandas()
+    batch = baseline.z_score(windows.window_metrics(reports.valid_events(spark, sf001)), stats).toPandas()
+    want = {(r.window_start, r.client_ip): r for r in batch.itertuples()}
+    have = {(r.window_start, r.client_ip): r for r in got.itertuples()}
+    eligible = _eligible_keys(spark, sf001, set(want) | set(have))
+    assert len(eligible) > 1000
+    for key in eligible:
+        assert key in have and key in want, key
+        assert have[key].total_requests == want[key].total_requests
+        assert have[key].z_score == pytest.approx(want[key].z_score)
+
+
+def test_stream_forest_scores_equal_batch(spark, sf001, scratch):
+    from gatewarden.operators import forest, windows
+
+    trained = forest.load_forest(forest.fit_forest(TableSet(sf001).baseline(spark)))
+    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_forest_scores(s, trained, p)])
+    got = spark.read.parquet(paths.warehouse.path("window_forest_scores")).toPandas()
+    batch = forest.score_windows(windows.window_metrics(reports.valid_events(spark, sf001)), trained).toPandas()
+    want = {(r.window_start, r.client_ip): r.score for r in batch.itertuples()}
+    have = {(r.window_start, r.client_ip): r.score for r in got.itertuples()}
+    eligible = _eligible_keys(spark, sf001, set(want) | set(have))
+    assert len(eligible) > 1000
+    for key in eligible:
+        assert have[key] == want[key], key
+
+
+def test_last_update_equals_batch(spark, sf001, scratch):
+    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_alert_updates(s, p)])
+    updates = spark.read.parquet(paths.warehouse.path("alert_updates")).toPandas()
+    last = updates.sort_values("batch_id").groupby(["window_start", "client_ip"]).tail(1)
+    batch = reports.message_alerts(spark, sf001).toPandas()
+    want = {(r.window_start, r.client_ip): r for r in batch.itertuples()}
+    have = {(r.window_start, r.client_ip): r for r in last.itertuples()}
+    for key in _eligible_keys(spark, sf001, set(want)):
+        assert key in have, key
+        assert have[key].total_requests == want[key].total_requests
+        assert have[key].attack_type == want[key].attack_type
