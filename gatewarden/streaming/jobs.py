@@ -32,6 +32,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     heap, so a week of per-client windows does not bound executor memory. A
     query restarted from a checkpoint keeps the provider it was started with."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Commit each batch as a changelog of the keys it touched instead of a
+    # full snapshot; snapshots are taken in the background.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 @dataclass(frozen=True)
