@@ -164,3 +164,18 @@ def test_sessions_split_only_on_gaps_longer_than_the_timeout(spark):
     assert sorted((c, r["requests"]) for (c, _), r in got.items()) == [("a", 1), ("a", 2), ("b", 2), ("hot", 200)]
     hot = got[("hot", T0)]
     assert hot["duration_s"] == 199 * 30.0 and hot["bytes"] == 2000
+
+
+def test_key_filter_does_not_change_results(spark, sf001):
+    from gatewarden.settings import DEFAULTS
+    from gatewarden.sources.tables import TableSet
+
+    t = TableSet(sf001)
+    no_filter = DEFAULTS.with_(broadcast_key_limit=0)
+    for report in (forensics.targeted_endpoints, forensics.geo_threat_matrix):
+        a = report(t.alerts(spark), t.raw_logs(spark))
+        b = report(t.alerts(spark), t.raw_logs(spark), settings=no_filter)
+        assert a.collect() == b.collect()
+    a = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark))
+    b = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark), settings=no_filter)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
