@@ -13,14 +13,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. UTC makes timestamps print and cast the same
 # everywhere; adaptive execution coalesces small shuffles and splits skewed
-# join partitions at run time.
+# join partitions at run time. Writes that replace partitions set their
+# overwrite mode themselves.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.compression.codec": "snappy",
 }
 
 
