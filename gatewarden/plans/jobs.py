@@ -176,10 +176,18 @@ class _Replay:
         return message_files(self.spark, self.inbox)
 
     def run(self, start) -> list:
-        """Land the first slice, start the queries, then land and drain the rest."""
+        """Land the first slice, start the queries, then land and drain the rest.
+
+        A query fixes its number of state partitions when it starts; the replay
+        starts its queries with one per task slot, then restores the session."""
         slices = iter(self.replay)
         next(slices)
-        queries = start(self.stream())
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+        try:
+            queries = start(self.stream())
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         try:
             streams.drained(queries)
             for _ in slices:
