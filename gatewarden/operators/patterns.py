@@ -20,8 +20,14 @@ from gatewarden.operators.baseline import guarded_z
 from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
-def _windowed(settings: DetectorSettings):
-    return F.window("event_timestamp", settings.window, settings.slide)
+def _window_start(settings: DetectorSettings):
+    """The sliding window start alone; grouping on one timestamp is cheaper
+    than on the start/end struct, and the end is added afterwards."""
+    return F.window("event_timestamp", settings.window, settings.slide).start.alias("window_start")
+
+
+def _window_end(settings: DetectorSettings):
+    return (F.col("window_start") + F.expr(f"INTERVAL {settings.window_seconds} SECONDS")).alias("window_end")
 
 
 def distributed_login_failures(
@@ -37,10 +43,10 @@ def distributed_login_failures(
     """
     per_client = (
         logs.where(F.col("status_code") == 401)
-        .groupBy(_windowed(settings).alias("w"), "endpoint", "client_ip")
+        .groupBy(_window_start(settings), "endpoint", "client_ip")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_endpoint = per_client.groupBy("w", "endpoint").agg(
+    per_endpoint = per_client.groupBy("window_start", "endpoint").agg(
         F.sum("n").alias("failed_logins"),
         F.count(F.lit(1)).alias("distinct_clients"),
         F.max("n").alias("max_client_failures"),
@@ -50,8 +56,8 @@ def distributed_login_failures(
         & (F.col("max_client_failures") <= settings.failed_logins)
         & (F.col("distinct_clients") >= min_clients)
     ).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        "window_start",
+        _window_end(settings),
         "endpoint",
         "failed_logins",
         "distinct_clients",
@@ -62,7 +68,7 @@ def distributed_login_failures(
 def endpoint_error_spikes(logs: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Windows in which an endpoint, over all its clients, served more than the
     minimum volume with a 5xx share above the error rate (compared exactly)."""
-    per_endpoint = logs.groupBy(_windowed(settings).alias("w"), "endpoint").agg(
+    per_endpoint = logs.groupBy(_window_start(settings), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") >= 500).alias("errors_5xx"),
         F.count_distinct("client_ip").alias("clients"),
@@ -72,8 +78,8 @@ def endpoint_error_spikes(logs: DataFrame, settings: DetectorSettings = DEFAULTS
         (F.col("requests") > settings.error_min_requests)
         & (F.col("errors_5xx").cast("decimal(20,0)") > F.col("requests") * rate)
     ).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        "window_start",
+        _window_end(settings),
         "endpoint",
         "requests",
         "errors_5xx",

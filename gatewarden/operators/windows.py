@@ -55,19 +55,30 @@ def metric_aggregates():
 
 
 def window_metrics(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Five measures per (window, client_ip). Works on a stream too, where the
-    caller adds the watermark first."""
-    return (
-        events.groupBy(_window(settings).alias("w"), "client_ip")
-        .agg(*metric_aggregates())
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "client_ip",
-            "total_requests",
-            "failed_logins",
-            "error_5xx_count",
-            "avg_response_time",
-            "total_bytes",
+    """Five measures per (window, client_ip). On a stream the caller adds the
+    watermark first.
+
+    Tables are grouped by the window start alone, a single timestamp, which
+    makes shuffle rows smaller and hashing cheaper than the start/end struct;
+    the end is added after the aggregate. Streams keep the struct, which
+    carries the watermark that lets the state store evict closed windows.
+    """
+    if events.isStreaming:
+        grouped = events.groupBy(_window(settings).alias("w"), "client_ip").agg(*metric_aggregates())
+        start, end = F.col("w.start"), F.col("w.end")
+    else:
+        grouped = events.groupBy(_window(settings).start.alias("window_start"), "client_ip").agg(
+            *metric_aggregates()
         )
+        start = F.col("window_start")
+        end = start + F.expr(f"INTERVAL {settings.window_seconds} SECONDS")
+    return grouped.select(
+        start.alias("window_start"),
+        end.alias("window_end"),
+        "client_ip",
+        "total_requests",
+        "failed_logins",
+        "error_5xx_count",
+        "avg_response_time",
+        "total_bytes",
     )
