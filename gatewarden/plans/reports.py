@@ -283,32 +283,44 @@ def normalize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.normalize_features(windows.window_metrics(t.raw_logs(spark)), stats.feature_ranges(t.baseline(spark)))
 
 
-def trained_forest(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> forest.ForestArrays:
+def trained_forest(
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
+) -> forest.ForestArrays:
+    """The forest stored at `model_path` (see `jobs.iforest_fit`), or one
+    trained now on the folder's baseline when no path is given."""
+    if model_path:
+        return forest.load_forest(forest.read_model(spark, model_path))
     model = forest.fit_forest(_tables(spark, tables_dir).baseline(spark), settings)
     return forest.load_forest(model)
 
 
-def iforest_score(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    trained = trained_forest(spark, tables_dir, settings)
+def iforest_score(
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
+) -> DataFrame:
+    trained = trained_forest(spark, tables_dir, settings, model_path)
     return forest.score_windows(window_metrics(spark, tables_dir, settings), trained)
 
 
-def iforest_decision(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    return forest.decide(iforest_score(spark, tables_dir, settings), settings)
+def iforest_decision(
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
+) -> DataFrame:
+    return forest.decide(iforest_score(spark, tables_dir, settings, model_path), settings)
 
 
 def iforest_contamination_cut(
-    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
 ) -> DataFrame:
     t = _tables(spark, tables_dir)
-    trained = trained_forest(spark, tables_dir, settings)
+    trained = trained_forest(spark, tables_dir, settings, model_path)
     scored = forest.score_windows(window_metrics(spark, tables_dir, settings), trained)
     return forest.flag_by_cut(scored, forest.contamination_cut(t.baseline(spark), trained, settings))
 
 
-def hybrid_classify(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def hybrid_classify(
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
+) -> DataFrame:
     from gatewarden.operators.hybrid import hybrid_classify as classify
 
-    trained = trained_forest(spark, tables_dir, settings)
+    trained = trained_forest(spark, tables_dir, settings, model_path)
     return classify(window_metrics(spark, tables_dir, settings), trained, settings)
 

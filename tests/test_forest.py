@@ -140,3 +140,13 @@ def test_hybrid_equals_its_parts(spark, sf001):
         assert (r.attack_type, r.severity) == expected[:2]
         assert r.anomaly_score == pytest.approx(expected[2])
     assert (merged["attack_type"] == "STATISTICAL_ANOMALY").any()
+
+
+def test_stored_model_scores_like_a_fresh_fit(spark, sf001, scratch):
+    from gatewarden.plans import jobs
+
+    forest.save_model(forest.fit_forest(TableSet(sf001).baseline(spark)), scratch + "/model")
+    stored = reports.iforest_score(spark, sf001, model_path=scratch + "/model")
+    fresh = reports.iforest_score(spark, sf001)
+    assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
+    assert jobs.iforest_fit(spark, sf001).count() == forest.read_model(spark, scratch + "/model").count()
