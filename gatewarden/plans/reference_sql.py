@@ -539,3 +539,10 @@ SELECT *, CASE WHEN baseline_stddev = 0 THEN 0.0 ELSE (mean_requests - baseline_
          AS is_drifting
 FROM j
 """
+
+HEAVY_HITTER_CLIENTS_SQL = """
+WITH k AS (SELECT decode(key) AS client_key FROM gateway_messages WHERE key IS NOT NULL),
+c AS (SELECT client_key, count(*) AS est_count FROM k GROUP BY client_key),
+n AS (SELECT count(*) AS n FROM k)
+SELECT client_key, est_count FROM c, n WHERE est_count > n * 0.01
+"""
