@@ -56,8 +56,9 @@ def _eligible_windows(spark, tables):
     return ev, ev["event_timestamp"].max() - DELAY
 
 
-@pytest.mark.parametrize("stop_after", [None, 3])
-def test_stream_alerts_equal_batch_where_promised(spark, sf001, scratch, stop_after):
+@pytest.mark.parametrize("folder,stop_after", [("sf0.01", None), ("sf0.01", 3), ("odd", 2)])
+def test_stream_alerts_equal_batch_where_promised(spark, data_dir, scratch, folder, stop_after):
+    sf001 = os.path.join(data_dir, folder)
     paths = _run(
         spark,
         sf001,
@@ -93,8 +94,9 @@ def test_stream_alerts_equal_batch_where_promised(spark, sf001, scratch, stop_af
     assert letters == reports.dead_letters(spark, sf001).count()
 
 
-@pytest.mark.parametrize("stop_after", [None, 2])
-def test_stream_ingest_equals_batch(spark, sf001, scratch, stop_after):
+@pytest.mark.parametrize("folder,stop_after", [("sf0.01", None), ("sf0.01", 2), ("odd", 1)])
+def test_stream_ingest_equals_batch(spark, data_dir, scratch, folder, stop_after):
+    sf001 = os.path.join(data_dir, folder)
     paths = _run(
         spark,
         sf001,
