@@ -150,3 +150,10 @@ def test_stored_model_scores_like_a_fresh_fit(spark, sf001, scratch):
     fresh = reports.iforest_score(spark, sf001)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
     assert jobs.iforest_fit(spark, sf001).count() == forest.read_model(spark, scratch + "/model").count()
+
+
+def test_empty_baseline_gives_an_empty_model(spark, baseline_df):
+    empty = forest.fit_forest(baseline_df.limit(0))
+    assert empty.count() == 0
+    with pytest.raises(ValueError):
+        forest.load_forest(empty)
