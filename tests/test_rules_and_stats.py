@@ -179,3 +179,15 @@ def test_key_filter_does_not_change_results(spark, sf001):
     a = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark))
     b = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark), settings=no_filter)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_duplicate_search_gives_the_same_groups_either_way(spark, sf001):
+    from gatewarden.operators import traffic
+    from gatewarden.settings import DEFAULTS
+    from gatewarden.sources.tables import TableSet
+
+    messages = TableSet(sf001).messages(spark)
+    a = traffic.duplicate_deliveries(messages)
+    b = traffic.duplicate_deliveries(messages, DEFAULTS.with_(broadcast_key_limit=0))
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
