@@ -288,6 +288,32 @@ def start_late_event_counter(
     return _trigger(writer, trigger).start()
 
 
+def start_pipeline(
+    messages: DataFrame,
+    paths: StreamPaths,
+    settings: DetectorSettings = DEFAULTS,
+    trigger: dict | None = None,
+    console_updates: bool = False,
+) -> list[StreamingQuery]:
+    """The whole detector from one message stream: the request log, the dead
+    letters and the final alert per window, each a query with its own
+    checkpoint; optionally the update-mode alert rows on the console.
+
+    `trigger` is passed to every query, for example {"processingTime": "10
+    seconds"} for steady micro-batches or {"availableNow": True} to drain what
+    has arrived and stop.
+    """
+    use_rocksdb_state(messages.sparkSession)
+    queries = [
+        start_raw_log_ingest(messages, paths, trigger),
+        start_dead_letters(messages, paths, trigger),
+        start_alert_table(messages, paths, settings, trigger),
+    ]
+    if console_updates:
+        queries.append(start_alert_updates(messages, paths, settings, sink="console", trigger=trigger))
+    return queries
+
+
 def drained(queries: list[StreamingQuery]) -> None:
     """Let every query process all data landed so far."""
     for q in queries:

@@ -254,3 +254,23 @@ def test_last_update_equals_batch(spark, sf001, scratch):
         assert key in have, key
         assert have[key].total_requests == want[key].total_requests
         assert have[key].attack_type == want[key].attack_type
+
+
+def test_pipeline_drains_with_available_now(spark, sf001, scratch):
+    """The whole detector over landed records with an availableNow trigger:
+    each query drains what has landed and stops; a second run adds nothing."""
+    paths = _paths(scratch)
+    replay = TableReplay(TableSet(sf001).messages(spark), scratch + "/inbox", 1)
+    replay.land(0)
+    for _ in range(2):
+        queries = streams.start_pipeline(
+            message_files(spark, scratch + "/inbox"), paths, trigger={"availableNow": True}
+        )
+        for q in queries:
+            q.awaitTermination(600)
+    stored = paths.warehouse.raw_logs(spark)
+    assert stored.count() == reports.valid_events(spark, sf001).count()
+    assert paths.warehouse.dead_letters(spark).count() == reports.dead_letters(spark, sf001).count()
+    alerts = paths.warehouse.alerts(spark)
+    assert alerts.count() > 0
+    assert alerts.groupBy("window_start", "client_ip").count().where("count > 1").count() == 0
