@@ -20,6 +20,7 @@ from gatewarden.operators import baseline as stats
 from gatewarden.operators import forest as iforest
 from gatewarden.operators import ingest, rules, windows
 from gatewarden.schemas import ALERT_COLUMNS, RAW_LOG_COLUMNS
+from gatewarden.session import checkpoint_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, JSON_TIMESTAMPS, RAW_LOGS, Warehouse
 
@@ -173,7 +174,11 @@ def start_z_scores(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Each closed window's z-score against the quiet-week baseline, held as a
-    static table and joined to every micro-batch."""
+    static table and joined to every micro-batch. The statistics are written
+    to the checkpoint folder once, so micro-batches read a small table instead
+    of aggregating the baseline again each time."""
+    checkpoint_root(messages.sparkSession)
+    baseline_stats = baseline_stats.checkpoint(eager=True)
     metrics = windows.window_metrics(watermarked_events(messages, settings), settings)
     scored = stats.z_score(metrics, baseline_stats)
     writer = (

@@ -157,3 +157,28 @@ def test_empty_baseline_gives_an_empty_model(spark, baseline_df):
     assert empty.count() == 0
     with pytest.raises(ValueError):
         forest.load_forest(empty)
+
+
+def test_attack_shapes_outrank_a_quiet_baseline(spark):
+    # A made-up quiet baseline: 500 windows of uniform integers.
+    rng = np.random.default_rng(7)
+    rows = [
+        (i, None, "c", int(rng.integers(5, 35)), int(rng.integers(0, 2)), 0, int(rng.integers(20, 250)),
+         int(rng.integers(500, 50_000)))
+        for i in range(500)
+    ]
+    base = spark.createDataFrame(
+        rows,
+        "baseline_id long, window_start timestamp, client_ip string, total_requests long, failed_logins long, "
+        "error_5xx_count long, avg_response_time int, total_bytes long",
+    )
+    trained = forest.load_forest(forest.fit_forest(base))
+    centre = trained.score(np.array([[20.0, 0, 0, 135, 25_000]]))[0]
+    shapes = np.array([
+        [140.0, 0, 0, 55, 140_000],          # flood
+        [35.0, 35, 0, 25, 8_960],            # credential guessing
+        [60.0, 0, 0, 2_750, 188_743_680],    # expensive endpoint
+        [1.0, 0, 0, 1_900, 18_400_000],      # large transfer
+        [500.0, 50, 50, 4_000, 200_000_000], # everything extreme
+    ])
+    assert (trained.score(shapes) > centre).all()
