@@ -3,7 +3,8 @@ rolling z-score.
 
 All three verdicts derive from the same window measures: the rules and the
 forest score are projections and the rolling z-score is one window function,
-so the measures are computed once and never joined back to themselves.
+so the measures are computed once and never joined back to themselves. The
+window function sorts one client's window rows, at most one per slide.
 """
 
 from __future__ import annotations
