@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatewarden.functions.timecols import parse_iso_instant, utc_day
 from gatewarden.schemas import RAW_LOG_COLUMNS, WIRE_EVENT, WIRE_FIELDS
@@ -24,6 +25,11 @@ INVALID_TIMESTAMP = "invalid_timestamp"
 
 _PAYLOAD = "_payload"
 
+# Wire fields each use needs. Fields outside the parse schema are skipped by
+# the JSON reader instead of being converted, which saves the long user agents.
+VALIDATION_FIELDS = ("timestamp", "client_ip", "endpoint")
+DETECTION_FIELDS = VALIDATION_FIELDS + ("status_code", "response_time_ms", "bytes_sent")
+
 
 def decoded_payload(value="value") -> Column:
     """The record value as text (UTF-8), null when the record has no value."""
@@ -38,21 +44,31 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
-def _decode(messages: DataFrame, keep: tuple[str, ...], with_time: bool) -> DataFrame:
-    """Parse each value once.
+def _decode(
+    messages: DataFrame,
+    keep: tuple[str, ...],
+    with_time: bool,
+    fields: tuple[str, ...] = tuple(WIRE_FIELDS),
+    payload: bool = True,
+) -> DataFrame:
+    """Parse each value once, reading only `fields`.
 
     `from_json` runs in its own projection. The fields then leave a one-row
     `inline`, which the optimizer cannot push filters below, so a later
     validity filter reads parsed columns instead of parsing the text again for
-    each predicate.
+    each predicate. The decoded text is carried as `_payload` only when
+    `payload` is set (dead letters need it).
     """
-    payload = decoded_payload("value")
-    parsed = messages.select(*keep, payload.alias(_PAYLOAD), F.from_json(payload, WIRE_EVENT).alias("_wire"))
+    text = decoded_payload("value")
+    schema = T.StructType([f for f in WIRE_EVENT.fields if f.name in fields])
+    carried = [text.alias(_PAYLOAD)] if payload else []
+    parsed = messages.select(*keep, *carried, F.from_json(text, schema).alias("_wire"))
     wire = F.col("_wire")
-    fields = [F.col(_PAYLOAD), *[wire.getField(f).alias(f) for f in WIRE_FIELDS]]
+    out = [F.col(_PAYLOAD)] if payload else []
+    out += [wire.getField(f.name).alias(f.name) for f in schema.fields]
     if with_time:
-        fields.append(parse_iso_instant(wire.getField("timestamp")).alias("event_timestamp"))
-    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+        out.append(parse_iso_instant(wire.getField("timestamp")).alias("event_timestamp"))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
@@ -84,9 +100,20 @@ def validate(parsed_with_time: DataFrame) -> DataFrame:
     return parsed_with_time.withColumn("is_valid", is_valid())
 
 
-def prepare(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Parse, derive event time and flag validity, parsing each value once."""
-    return validate(_decode(messages, keep, with_time=True))
+def prepare(
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("msg_id",),
+    fields: tuple[str, ...] = tuple(WIRE_FIELDS),
+    payload: bool = True,
+) -> DataFrame:
+    """Parse, derive event time and flag validity, parsing each value once.
+
+    `fields` limits the wire fields read (they must include the validation
+    fields); `payload` keeps the decoded text for dead letters."""
+    missing = set(VALIDATION_FIELDS) - set(fields)
+    if missing:
+        raise ValueError(f"validation needs the fields {sorted(missing)}")
+    return validate(_decode(messages, keep, with_time=True, fields=fields, payload=payload))
 
 
 def valid_events(prepared: DataFrame) -> DataFrame:
@@ -94,6 +121,7 @@ def valid_events(prepared: DataFrame) -> DataFrame:
     return prepared.where("is_valid").drop("is_valid", _PAYLOAD)
 
 
+
 def invalid_events(prepared: DataFrame) -> DataFrame:
     """Records that failed validation, with their parsed fields and the flag."""
     return prepared.where(~F.col("is_valid")).drop(_PAYLOAD)

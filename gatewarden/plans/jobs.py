@@ -44,12 +44,17 @@ def ingest_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rather than caching the parsed set, which at scale would not fit."""
     messages = _tables(spark, tables_dir).messages(spark)
     wh = _warehouse(spark, "ingest")
-    prepared = ingest.prepare(messages, keep=("msg_id", "arrival_ts"))
-    wh.append_raw_logs(ingest.stored_events(ingest.valid_events(prepared)))
-    wh.append_dead_letters(ingest.dead_letters(prepared))
+    wh.append_raw_logs(ingest.stored_events(ingest.valid_events(ingest.prepare(messages, payload=False))))
+    wh.append_dead_letters(_rejects(messages))
     return wh.raw_logs(spark)
 
 
+def _rejects(messages: DataFrame) -> DataFrame:
+    """Dead letters, parsing only the fields validation reads."""
+    prepared = ingest.prepare(messages, keep=("msg_id", "arrival_ts"), fields=ingest.VALIDATION_FIELDS)
+    return ingest.dead_letters(prepared)
+
+
 def detect_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Classify every window of the stored request log and append the attack
     windows to the ORC alert table."""
@@ -64,9 +69,9 @@ def detect_message_alerts(spark: SparkSession, tables_dir: str, settings: Detect
     duplicate and far-future events count like any other."""
     messages = _tables(spark, tables_dir).messages(spark)
     wh = _warehouse(spark, "detect-messages")
-    prepared = ingest.prepare(messages, keep=("msg_id", "arrival_ts"))
-    wh.append_dead_letters(ingest.dead_letters(prepared))
-    metrics = windows.window_metrics(ingest.valid_events(prepared), settings)
+    wh.append_dead_letters(_rejects(messages))
+    valid = ingest.valid_events(ingest.prepare(messages, fields=ingest.DETECTION_FIELDS, payload=False))
+    metrics = windows.window_metrics(valid, settings)
     wh.append_alerts(rules.alerts(rules.classify_windows(metrics, settings)))
     return wh.alerts(spark)
 
@@ -134,8 +139,7 @@ def sql_query(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_SQL
     t = _tables(spark, tables_dir)
     t.raw_logs(spark).createOrReplaceTempView("raw_api_logs")
     t.alerts(spark).createOrReplaceTempView("threat_alerts")
-    prepared = ingest.prepare(t.messages(spark), keep=("msg_id", "arrival_ts"))
-    ingest.dead_letters(prepared).createOrReplaceTempView("dead_letter_events")
+    _rejects(t.messages(spark)).createOrReplaceTempView("dead_letter_events")
     return spark.sql(statement, args or {})
 
 
@@ -148,8 +152,7 @@ def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = ingest.prepare(_tables(spark, tables_dir).messages(spark), keep=("msg_id", "arrival_ts"))
-    return topics.encode_dead_letters(ingest.dead_letters(prepared))
+    return topics.encode_dead_letters(_rejects(_tables(spark, tables_dir).messages(spark)))
 
 
 def iforest_fit(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:

@@ -52,7 +52,9 @@ def invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.dead_letters(prepared_messages(spark, tables_dir), keep=("msg_id",))
+    messages = _tables(spark, tables_dir).messages(spark)
+    prepared = ingest.prepare(messages, keep=("msg_id", "arrival_ts"), fields=ingest.VALIDATION_FIELDS)
+    return ingest.dead_letters(prepared, keep=("msg_id",))
 
 
 def partition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +64,9 @@ def partition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Alerts of the valid broker records (parse, validate, window, classify),
-    without writing them."""
-    valid = ingest.valid_events(prepared_messages(spark, tables_dir))
+    without writing them. Only the six wire fields detection uses are parsed."""
+    messages = _tables(spark, tables_dir).messages(spark)
+    valid = ingest.valid_events(ingest.prepare(messages, fields=ingest.DETECTION_FIELDS, payload=False))
     metrics = windows.window_metrics(valid, settings)
     return rules.alerts(rules.classify_windows(metrics, settings))
 

@@ -50,13 +50,16 @@ class StreamPaths:
         return f"{self.checkpoints.rstrip('/')}/{name}"
 
 
-def prepared_stream(messages: DataFrame) -> DataFrame:
-    return ingest.prepare(messages, keep=("msg_id", "arrival_ts"))
+def prepared_stream(
+    messages: DataFrame, fields: tuple[str, ...] = tuple(ingest.WIRE_FIELDS), payload: bool = True
+) -> DataFrame:
+    return ingest.prepare(messages, keep=("msg_id", "arrival_ts"), fields=fields, payload=payload)
 
 
 def watermarked_events(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Valid events with the event-time watermark that bounds window state."""
-    valid = ingest.valid_events(prepared_stream(messages))
+    """Valid events with the event-time watermark that bounds window state;
+    only the wire fields detection uses are parsed."""
+    valid = ingest.valid_events(prepared_stream(messages, ingest.DETECTION_FIELDS, payload=False))
     return valid.withWatermark("event_timestamp", settings.watermark_delay)
 
 
@@ -66,7 +69,7 @@ def _trigger(writer, trigger: dict | None):
 
 def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Append rejected records to the dead-letter table (JSON lines)."""
-    letters = ingest.dead_letters(prepared_stream(messages))
+    letters = ingest.dead_letters(prepared_stream(messages, ingest.VALIDATION_FIELDS))
     writer = (
         letters.writeStream.format("json")
         .options(**JSON_TIMESTAMPS)
@@ -80,7 +83,7 @@ def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict |
 def start_raw_log_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Append valid events to the dt-partitioned Parquet request log. No
     watermark applies: late and far-future events are stored like any other."""
-    stored = ingest.stored_events(ingest.valid_events(prepared_stream(messages)))
+    stored = ingest.stored_events(ingest.valid_events(prepared_stream(messages, payload=False)))
     writer = (
         stored.select(*RAW_LOG_COLUMNS)
         .writeStream.format("parquet")
@@ -212,7 +215,7 @@ def start_forest_scores(
 def start_running_totals(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Records read, valid events and dead letters, kept in state across
     restarts and rewritten after every micro-batch."""
-    prepared = prepared_stream(messages)
+    prepared = prepared_stream(messages, ingest.VALIDATION_FIELDS, payload=False)
     totals = prepared.agg(
         F.count(F.lit(1)).alias("records_read"),
         F.count_if(F.col("is_valid")).alias("valid_events"),
