@@ -123,7 +123,7 @@ def test_running_totals_survive_restart(spark, sf001, scratch):
 
 
 def test_request_rate_counts_closed_buckets(spark, sf001, scratch):
-    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_request_rate(s, p)])
+    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_request_rate(s, p)], stop_after=2)
     got = spark.read.parquet(paths.warehouse.path("request_rate")).toPandas()
     ev, final_wm = _eligible_windows(spark, sf001)
     ev["bucket"] = ev["event_timestamp"].dt.floor("10s")
@@ -215,7 +215,7 @@ def test_stream_z_scores_equal_batch(spark, sf001, scratch):
     from gatewarden.operators import baseline, windows
 
     stats = baseline.baseline_stats(TableSet(sf001).baseline(spark))
-    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_z_scores(s, stats, p)])
+    paths = _run(spark, sf001, scratch, lambda s, p: [streams.start_z_scores(s, stats, p)], stop_after=3)
     got = spark.read.parquet(paths.warehouse.path("window_z_scores")).toPandas()
     batch = baseline.z_score(windows.window_metrics(reports.valid_events(spark, sf001)), stats).toPandas()
     want = {(r.window_start, r.client_ip): r for r in batch.itertuples()}
