@@ -107,13 +107,15 @@ def publish(records: DataFrame, bootstrap: str, topic: str) -> None:
     )
 
 
-def publish_stream(records: DataFrame, bootstrap: str, topic: str, checkpoint: str, mode: str = "append"):
+def publish_stream(
+    records: DataFrame, bootstrap: str, topic: str, checkpoint: str, mode: str = "append", trigger: dict | None = None
+):
     """Start a stream writing (key, value) records to a topic."""
-    return (
+    writer = (
         records.writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
         .outputMode(mode)
-        .start()
     )
+    return (writer.trigger(**trigger) if trigger else writer).start()

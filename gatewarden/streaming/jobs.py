@@ -22,6 +22,7 @@ from gatewarden.operators import ingest, rules, windows
 from gatewarden.schemas import ALERT_COLUMNS, RAW_LOG_COLUMNS
 from gatewarden.session import checkpoint_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
+from gatewarden.sources import topics
 from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, JSON_TIMESTAMPS, RAW_LOGS, Warehouse
 
 
@@ -150,6 +151,34 @@ def start_alert_updates(
     return _trigger(writer, trigger).start()
 
 
+def start_alert_topic(
+    messages: DataFrame,
+    paths: StreamPaths,
+    bootstrap: str,
+    topic: str = "threat-alerts",
+    settings: DetectorSettings = DEFAULTS,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish every update of an alert window to the alert topic, keyed by
+    client IP, as a dashboard or responder would consume it."""
+    records = topics.encode_alerts(alert_update_stream(messages, settings))
+    return topics.publish_stream(
+        records, bootstrap, topic, paths.checkpoint("alert_topic"), mode="update", trigger=trigger
+    )
+
+
+def start_dead_letter_topic(
+    messages: DataFrame,
+    paths: StreamPaths,
+    bootstrap: str,
+    topic: str = "dead-letter-events",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish rejected records to the dead-letter topic, without a key."""
+    records = topics.encode_dead_letters(ingest.dead_letters(prepared_stream(messages, ingest.VALIDATION_FIELDS)))
+    return topics.publish_stream(records, bootstrap, topic, paths.checkpoint("dead_letter_topic"), trigger=trigger)
+
+
 def start_request_rate(
     messages: DataFrame, paths: StreamPaths, settings: DetectorSettings = DEFAULTS, trigger: dict | None = None
 ) -> StreamingQuery:
