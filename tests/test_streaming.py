@@ -274,3 +274,27 @@ def test_pipeline_drains_with_available_now(spark, sf001, scratch):
     alerts = paths.warehouse.alerts(spark)
     assert alerts.count() > 0
     assert alerts.groupBy("window_start", "client_ip").count().where("count > 1").count() == 0
+
+
+def test_alert_topic_records_decode_on_a_stream(spark, sf001, scratch):
+    """The records the alert-topic stream publishes, captured with the memory
+    sink in place of a broker."""
+    import json
+
+    from gatewarden.sources import topics
+
+    replay = TableReplay(TableSet(sf001).messages(spark), scratch + "/inbox", 1)
+    replay.land(0)
+    records = topics.encode_alerts(streams.alert_update_stream(message_files(spark, scratch + "/inbox")))
+    q = (
+        records.writeStream.format("memory").queryName("alert_topic_records").outputMode("update")
+        .option("checkpointLocation", scratch + "/ckpt").start()
+    )
+    q.processAllAvailable()
+    q.stop()
+    rows = spark.sql("SELECT key, value FROM alert_topic_records").collect()
+    assert rows
+    for r in rows:
+        v = json.loads(r["value"])
+        assert v["client_ip"] == r["key"] and v["attack_type"] != "NONE"
+        assert v["window_start"].endswith("+00:00")
