@@ -546,3 +546,9 @@ c AS (SELECT client_key, count(*) AS est_count FROM k GROUP BY client_key),
 n AS (SELECT count(*) AS n FROM k)
 SELECT client_key, est_count FROM c, n WHERE est_count > n * 0.01
 """
+
+# The ad-hoc SQL runner's default statement, restated for DuckDB.
+SQL_QUERY_SQL = """
+SELECT attack_type, severity, count(*) AS alerts, CAST(sum(total_requests) AS BIGINT) AS volume
+FROM threat_alerts GROUP BY attack_type, severity ORDER BY volume DESC, attack_type, severity
+"""

@@ -53,6 +53,7 @@ CASES = {
     "normalize_features": (reports.normalize_features, reference_sql.NORMALIZE_FEATURES_SQL, False),
     "merge_alert_updates": (jobs.merge_alert_updates, reference_sql.MERGE_ALERT_UPDATES_SQL, False),
     "duplicate_deliveries": (reports.duplicate_deliveries, reference_sql.DUPLICATE_DELIVERIES_SQL, False),
+    "sql_query": (jobs.sql_query, reference_sql.SQL_QUERY_SQL, True),
     "heavy_hitter_clients": (reports.heavy_hitter_clients, reference_sql.HEAVY_HITTER_CLIENTS_SQL, False),
     "parse_messages": (reports.parse_messages, reference_sql.PARSE_MESSAGES_SQL, False),
     "event_time": (reports.event_time, reference_sql.EVENT_TIME_SQL, False),
