@@ -107,6 +107,7 @@ def test_rolling_z_needs_two_prior_windows(spark):
 
 @pytest.fixture()
 def fanout(spark):
+    # Made-up alerts and log rows for clients A to D.
     alerts = spark.createDataFrame(
         [("A", "DDoS_ATTACK", 120), ("A", "DDoS_ATTACK", 130), ("B", "BRUTE_FORCE", 20), ("C", "ENDPOINT_ABUSE", 60)],
         "client_ip string, attack_type string, total_requests long",

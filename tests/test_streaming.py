@@ -146,6 +146,7 @@ def test_late_events_follow_the_watermark(spark, scratch):
     watermark has not closed, and closed windows are written once."""
     paths = _paths(scratch)
     inbox = scratch + "/inbox"
+    # Made-up requests from clients a, b, p and ok, one list per micro-batch.
     batches = [
         [(_at(0, 5), "a")],
         [(_at(0, 6), "a")],
