@@ -1,6 +1,11 @@
 """Run one report or job from the command line.
 
-    spark-submit --py-files gatewarden.zip -m gatewarden REPORT TABLES_DIR [--out PATH] [--show N]
+    python -m gatewarden REPORT TABLES_DIR [--out PATH] [--show N]
+
+On a cluster, ship the package and submit this file:
+
+    zip -r gatewarden.zip gatewarden
+    spark-submit --py-files gatewarden.zip gatewarden/__main__.py REPORT TABLES_DIR --out PATH
 
 REPORT is a function of `gatewarden.plans.reports` or `gatewarden.plans.jobs`.
 With --out the result is written as Parquet to PATH; otherwise the first N rows
