@@ -132,7 +132,9 @@ def critical_today(spark: SparkSession, tables_dir: str, day: str | None = None)
     return forensics.critical_alerts(read_partition(spark, t.path("threat_alerts"), ALERT, day))
 
 
-def sql_query(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
+def sql_query(
+    spark: SparkSession, tables_dir: str, statement: str = DEFAULT_SQL, args: dict | None = None
+) -> DataFrame:
     """Run an ad-hoc SQL statement over `raw_api_logs`, `threat_alerts` and
     `dead_letter_events` (the rejects of the broker records), with named
     parameters bound by Spark rather than pasted into the text."""
@@ -144,14 +146,17 @@ def sql_query(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_SQL
 
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored request events as keyed JSON records for the request topic."""
     return topics.encode_events(_tables(spark, tables_dir).raw_logs(spark))
 
 
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored alerts as keyed JSON records for the alert topic."""
     return topics.encode_alerts(_tables(spark, tables_dir).alerts(spark))
 
 
 def publish_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters as JSON records for the dead-letter topic."""
     return topics.encode_dead_letters(_rejects(_tables(spark, tables_dir).messages(spark)))
 
 
@@ -203,30 +208,35 @@ class _Replay:
 
 
 def stream_ingest_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the broker records into the request log and dead letters, with checkpoints."""
     r = _Replay(spark, tables_dir, "stream-ingest")
     r.run(lambda s: [streams.start_raw_log_ingest(s, r.paths), streams.start_dead_letters(s, r.paths)])
     return r.paths.warehouse.raw_logs(spark)
 
 
 def stream_detect_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream the broker records to one final alert per closed window, with dead letters."""
     r = _Replay(spark, tables_dir, "stream-detect")
     r.run(lambda s: [streams.start_alert_table(s, r.paths, settings), streams.start_dead_letters(s, r.paths)])
     return r.paths.warehouse.alerts(spark)
 
 
 def stream_alert_updates(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream every update of an alert window, as update mode emits it."""
     r = _Replay(spark, tables_dir, "stream-updates")
     r.run(lambda s: [streams.start_alert_updates(s, r.paths, settings)])
     return spark.read.parquet(r.paths.warehouse.path("alert_updates"))
 
 
 def stream_request_rate(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream request counts per 10-second bucket, each written once when closed."""
     r = _Replay(spark, tables_dir, "stream-rate")
     r.run(lambda s: [streams.start_request_rate(s, r.paths, settings)])
     return spark.read.schema("bucket_start timestamp, req_count long").parquet(r.paths.warehouse.path("request_rate"))
 
 
 def stream_z_score(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream each closed window's z-score against the quiet-week baseline."""
     baseline = stats.baseline_stats(_tables(spark, tables_dir).baseline(spark))
     r = _Replay(spark, tables_dir, "stream-z")
     r.run(lambda s: [streams.start_z_scores(s, baseline, r.paths, settings)])
@@ -244,6 +254,7 @@ def stream_iforest_score(spark: SparkSession, tables_dir: str, settings: Detecto
 
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream records read, valid events and dead letters, kept across restarts."""
     r = _Replay(spark, tables_dir, "stream-totals")
     r.run(lambda s: [streams.start_running_totals(s, r.paths)])
     return spark.read.parquet(r.paths.warehouse.path("running_totals")).select(
@@ -256,7 +267,12 @@ def late_event_drops(spark: SparkSession, tables_dir: str, settings: DetectorSet
     because the watermark had passed all their windows, and window memberships
     read and dropped. Runs beside the alert stream, over the same micro-batches."""
     r = _Replay(spark, tables_dir, "stream-late")
-    r.run(lambda s: [streams.start_alert_table(s, r.paths, settings), streams.start_late_event_counter(s, r.paths, settings)])
+    r.run(
+        lambda s: [
+            streams.start_alert_table(s, r.paths, settings),
+            streams.start_late_event_counter(s, r.paths, settings),
+        ]
+    )
     counts = spark.read.schema(streams.LATE_COUNTS).parquet(r.paths.warehouse.path("late_events"))
     return (
         counts.groupBy("watermark_ms")
