@@ -23,6 +23,7 @@ from gatewarden.plans import jobs, reports
 
 
 def available() -> dict:
+    """Reports and jobs that take (spark, tables_dir), by name."""
     found = {}
     for module in (reports, jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -33,6 +34,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one report or job, show or write its result."""
     runnable = available()
     parser = argparse.ArgumentParser(prog="gatewarden", description=__doc__.split("\n")[0])
     parser.add_argument("report", choices=sorted(runnable))

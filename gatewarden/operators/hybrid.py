@@ -20,6 +20,8 @@ from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
 def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Rule attack types first, then ML_ANOMALY above the forest cut, then
+    STATISTICAL_ANOMALY above the rolling z multiplier, else NONE."""
     classified = rules.classify_windows(metrics, settings)
     prior = Window.partitionBy("client_ip").orderBy("window_start").rowsBetween(-settings.z_samples, -1)
     scored = classified.select(

@@ -97,6 +97,7 @@ def is_valid() -> Column:
 
 
 def validate(parsed_with_time: DataFrame) -> DataFrame:
+    """Add the `is_valid` flag."""
     return parsed_with_time.withColumn("is_valid", is_valid())
 
 

@@ -119,7 +119,9 @@ def attacker_summary_filtered(
     return attacker_summary(rows)
 
 
-def large_payload_events(logs: DataFrame, settings: DetectorSettings = DEFAULTS, threshold: int | None = None) -> DataFrame:
+def large_payload_events(
+    logs: DataFrame, settings: DetectorSettings = DEFAULTS, threshold: int | None = None
+) -> DataFrame:
     """Single requests whose response exceeded the payload threshold."""
     limit = settings.payload_bytes if threshold is None else threshold
     return logs.where(F.col("bytes_sent") > limit)

@@ -72,6 +72,7 @@ def detect(metrics: DataFrame, flag: str, settings: DetectorSettings = DEFAULTS)
 
 
 def with_flags(metrics: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Window measures with all five rule flags."""
     return metrics.select("*", *[make(settings).alias(name) for name, make in FLAGS.items()])
 
 

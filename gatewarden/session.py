@@ -24,12 +24,14 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the settings the jobs rely on to a session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """The session's warehouse folder, where jobs write tables."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -13,6 +13,7 @@ from decimal import Decimal
 @dataclass(frozen=True)
 class DetectorSettings:
     # Sliding windows: length, slide and how far event time may lag the newest event.
+    """Window, rule, statistics and forest parameters shared by batch and stream jobs."""
     window: str = "60 seconds"
     slide: str = "10 seconds"
     watermark_delay: str = "10 minutes"
@@ -50,6 +51,7 @@ class DetectorSettings:
     broadcast_key_limit: int = 2_000_000
 
     def with_(self, **changes) -> "DetectorSettings":
+        """A copy with some parameters changed."""
         return replace(self, **changes)
 
     @property

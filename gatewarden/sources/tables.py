@@ -81,9 +81,11 @@ class TableSet:
     fmt: str = "parquet"
 
     def path(self, name: str) -> str:
+        """Where a table of this folder is stored."""
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read a table; the row-heavy ones are spread when their scan is small."""
         table = read_table(spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
         return spread_small_scan(table) if name in ROW_HEAVY else table
 

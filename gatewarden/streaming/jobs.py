@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatewarden.functions.timecols import floor_timestamp
 from gatewarden.operators import baseline as stats
 from gatewarden.operators import forest as iforest
 from gatewarden.operators import ingest, rules, windows
@@ -54,6 +53,7 @@ class StreamPaths:
 def prepared_stream(
     messages: DataFrame, fields: tuple[str, ...] = tuple(ingest.WIRE_FIELDS), payload: bool = True
 ) -> DataFrame:
+    """Parse, time and validate a message stream, reading only `fields`."""
     return ingest.prepare(messages, keep=("msg_id", "arrival_ts"), fields=fields, payload=payload)
 
 
@@ -315,6 +315,7 @@ def late_event_counts(messages: DataFrame, settings: DetectorSettings = DEFAULTS
 def start_late_event_counter(
     messages: DataFrame, paths: StreamPaths, settings: DetectorSettings = DEFAULTS, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Write the late-event counts of every micro-batch to Parquet."""
     writer = (
         late_event_counts(messages, settings)
         .writeStream.format("parquet")
@@ -372,7 +373,3 @@ def watermark_drops(query: StreamingQuery) -> list[dict]:
             }
         )
     return out
-
-
-def rate_bucket(ts: str = "event_timestamp", settings: DetectorSettings = DEFAULTS):
-    return floor_timestamp(ts, settings.rate_bucket_seconds)
