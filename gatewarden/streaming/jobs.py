@@ -68,9 +68,38 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
+BATCH_COUNTERS = "batch_counters"
+
+
+def with_batch_counters(prepared: DataFrame) -> DataFrame:
+    """Attach per-micro-batch counters (records, valid, rejected) that Spark
+    computes inside the query and reports in each batch's progress under
+    `observedMetrics`; no extra pass over the data."""
+    return prepared.observe(
+        BATCH_COUNTERS,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("is_valid")).alias("valid"),
+        F.count_if(~F.col("is_valid")).alias("rejected"),
+    )
+
+
+def batch_counters(query: StreamingQuery) -> list[dict]:
+    """The counters of each recent micro-batch of a query started with them."""
+    out = []
+    for p in query.recentProgress:
+        metrics = p.observedMetrics if hasattr(p, "observedMetrics") else p.get("observedMetrics", {})
+        row = (metrics or {}).get(BATCH_COUNTERS)
+        if row is not None:
+            values = row.asDict() if hasattr(row, "asDict") else dict(row)
+            out.append({"batch_id": p.batchId if hasattr(p, "batchId") else p["batchId"], **values})
+    return out
+
+
 def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
-    """Append rejected records to the dead-letter table (JSON lines)."""
-    letters = ingest.dead_letters(prepared_stream(messages, ingest.VALIDATION_FIELDS))
+    """Append rejected records to the dead-letter table (JSON lines). Each
+    micro-batch also reports its record, valid and rejected counts."""
+    prepared = with_batch_counters(prepared_stream(messages, ingest.VALIDATION_FIELDS))
+    letters = ingest.dead_letters(prepared)
     writer = (
         letters.writeStream.format("json")
         .options(**JSON_TIMESTAMPS)

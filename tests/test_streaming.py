@@ -299,3 +299,19 @@ def test_alert_topic_records_decode_on_a_stream(spark, sf001, scratch):
         v = json.loads(r["value"])
         assert v["client_ip"] == r["key"] and v["attack_type"] != "NONE"
         assert v["window_start"].endswith("+00:00")
+
+
+def test_dead_letter_stream_reports_batch_counters(spark, sf001, scratch):
+    queries = []
+
+    def start(s, p):
+        queries.append(streams.start_dead_letters(s, p))
+        return queries[-1:]
+
+    _run(spark, sf001, scratch, start, slices=3)
+    counters = streams.batch_counters(queries[-1])
+    assert counters
+    total = sum(c["records"] for c in counters)
+    assert total == TableSet(sf001).messages(spark).count()
+    assert sum(c["rejected"] for c in counters) == reports.dead_letters(spark, sf001).count()
+    assert all(c["valid"] + c["rejected"] == c["records"] for c in counters)
