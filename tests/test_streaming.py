@@ -199,17 +199,17 @@ def _eligible_keys(spark, tables, keys):
     """Keys (window_start, client_ip) whose window closed by the final
     watermark and whose events all arrived before the watermark passed it."""
     ev, final_wm = _eligible_windows(spark, tables)
-    by_client = {k: g for k, g in ev.groupby("client_ip")}
-    out = set()
-    for start, client in keys:
-        end = start + pd.Timedelta(seconds=60)
-        if end > final_wm:
-            continue
-        events = by_client[client]
-        inside = events[(events.event_timestamp >= start) & (events.event_timestamp < end)]
-        if (inside["B"].isna() | (inside["B"] < end)).all():
-            out.add((start, client))
-    return out
+    slide = pd.Timedelta(seconds=10)
+    base = ev["event_timestamp"].dt.floor("10s")
+    before_all = pd.Timestamp("1900-01-01")
+    memberships = pd.concat(
+        pd.DataFrame({"window_start": base - i * slide, "client_ip": ev["client_ip"], "B": ev["B"].fillna(before_all)})
+        for i in range(6)
+    )
+    latest_b = memberships.groupby(["window_start", "client_ip"])["B"].max()
+    ends = latest_b.index.get_level_values("window_start") + pd.Timedelta(seconds=60)
+    eligible = set(latest_b[(latest_b.to_numpy() < ends) & (ends <= final_wm)].index)
+    return {k for k in keys if k in eligible}
 
 
 def test_stream_z_scores_equal_batch(spark, sf001, scratch):
