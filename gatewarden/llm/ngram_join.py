@@ -11,9 +11,11 @@ Steps, each a Spark job over all documents:
 
 1. Documents with the same set form one class and are handled once.
 2. Shingles found in one class only can't be shared. A class with more than m
-   of them links to nothing. Counting those in a fixed slice of the hash space
-   settles most classes cheaply, and never wrongly.
-3. The rest are ordered by frequency and matched by their adaptive prefixes.
+   of them links to nothing. Counting those in a fixed part of the hash space
+   settles most classes cheaply, and never wrongly. Twice, since shingles shared
+   with settled classes only count as unshared from then on.
+3. The rest are matched by their adaptive prefixes. The global order begins with
+   that part of the hash space, so that large documents need no other shingles.
    Shingles in more than `longest_posting` classes are not expanded into pairs;
    the classes whose base prefix reaches such shingles meet through them.
 4. Matched classes form groups, cut into blocks of bounded size. Every pair of
@@ -38,6 +40,7 @@ from gatewarden.llm.words import hash_words, list_column, shingle_sets, text_blo
 
 BLOCK_ROWS = 256
 COLUMNS_AT_ONCE = 1 << 14
+PARTS = 1024  # the hash space is cut into so many parts by a shingle's lowest bits
 
 
 def class_key(shingles: np.ndarray) -> int:
@@ -45,93 +48,90 @@ def class_key(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def fingerprint(width: int, share: float):
-    """Per document: its number of shingles, its class and its shingles in the lowest `share` of the hash space."""
-    limit = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
+def fingerprint(width: int, percent: int, most: int, parts: int):
+    """Per document: its number of shingles, its class and a sample of its shingles.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            sets = shingle_sets(hash_words(block.column("text")), width)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([class_key(s) for s in sets], pa.int64()),
-                    list_column([s[: np.searchsorted(s, limit, side="right")] for s in sets], pa.int64()),
-                ],
-                names=["doc_id", "n_shingles", "class", "slice"],
-            )
-
-    return run
-
-
-def full_sets(width: int):
-    """Per document: its class and all its shingles."""
+    The sample is all shingles in the first `parts` parts of the hash space. If
+    these are too few for the longest prefix, it is the whole set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = shingle_sets(hash_words(block.column("text")), width)
+            samples = []
+            for found in sets:
+                sample = found[(found & np.uint64(PARTS - 1)) < parts]
+                samples.append(sample if len(sample) >= len(found) * (100 - percent) // 100 + most else found)
             yield pa.RecordBatch.from_arrays(
-                [block.column("class"), pa.array([class_key(s) for s in sets], pa.int64()), list_column(sets, pa.int64())],
-                names=["class", "found", "shingles"],
+                [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([class_key(s) for s in sets], pa.int64()), list_column(samples, pa.int64())],
+                names=["doc_id", "size", "class", "sample"],
             )
 
     return run
 
 
-def choose_matches(frequencies: np.ndarray, lone: int, missing: int, most: int, longest: int, weight: float) -> int:
+def choose_matches(frequencies: np.ndarray, missing: int, most: int, longest: int, weight: float) -> int:
     """How many matches to ask for: the k with the least estimated cost.
 
-    `frequencies` are those of the shared shingles in ascending order; `lone`
-    unshared ones precede them. A prefix of missing + k shingles reads the
-    postings of its shared ones. At most a k-th of the rows read can be
-    documents with k matches; each of them costs `weight` rows to compare.
+    `frequencies` are those of a document's shingles in the global order. A
+    prefix of missing + k shingles reads the postings of those that are shared.
+    At most a k-th of the rows read can be documents with k matches; each of
+    them costs `weight` rows to compare.
     """
-    usable = int(np.searchsorted(frequencies, longest, side="right"))
-    top = min(most, lone + usable - missing)
+    long = np.flatnonzero(frequencies > longest)
+    top = min(most, (int(long[0]) if len(long) else len(frequencies)) - missing)
     if top <= 1:
         return 1
     matches = np.arange(1, top + 1)
-    read = np.concatenate([[0], np.cumsum(frequencies)])[np.maximum(matches + missing - lone, 0)]
+    read = np.cumsum(np.where(frequencies > 1, frequencies, 0))[matches + missing - 1]
     return int(np.argmin(read + weight * read / matches)) + 1
 
 
-def prefixes(percent: int, most: int, longest: int, weight: float):
+def prefixes(percent: int, most: int, longest: int, weight: float, parts: int):
     """Per class: a row for each shared shingle of its adaptive prefix, with the
     least k whose prefix holds it as its level."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {"class": [], "size": [], "matches": [], "shingle": [], "level": [], "common": []}
-            for key, size, shared in zip(batch.column("class").to_pylist(), batch.column("size").to_pylist(), batch.column("shared")):
-                frequencies = shared.values.field(0).to_numpy()
-                lone, missing = size - len(frequencies), size * (100 - percent) // 100
-                if lone > missing:
+            columns = (batch.column(name).to_pylist() for name in ("class", "size", "first", "rest"))
+            for key, size, first, rest, shared in zip(*columns, batch.column("shared")):
+                late, frequency, shingle = (shared.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                missing, early = size * (100 - percent) // 100, int((late == 0).sum())
+                if first - early > missing:
                     continue
-                k = choose_matches(frequencies, lone, missing, most, longest, weight)
-                taken = missing + k - lone
-                out["class"].append(np.full(taken, key))
-                out["size"].append(np.full(taken, size))
-                out["matches"].append(np.full(taken, k))
-                out["shingle"].append(shared.values.field(1).to_numpy()[:taken])
-                out["level"].append(np.maximum(np.arange(lone + 1, lone + taken + 1) - missing, 1))
-                out["common"].append(frequencies[:taken] > longest)
+                # shingles of one class only come first in their part of the order
+                lone = [np.ones(first - early, np.int64), np.ones(rest - (len(late) - early), np.int64)]
+                frequencies = np.concatenate([lone[0], frequency[:early], lone[1], frequency[early:]])
+                shingles = np.concatenate([lone[0], shingle[:early], lone[1], shingle[early:]])
+                k = choose_matches(frequencies, missing, most, longest, weight)
+                taken = np.flatnonzero(frequencies[: missing + k] > 1)
+                out["class"].append(np.full(len(taken), key))
+                out["size"].append(np.full(len(taken), size))
+                out["matches"].append(np.full(len(taken), k))
+                out["shingle"].append(shingles[taken])
+                out["level"].append(np.maximum(taken + 1 - missing, 1))
+                out["common"].append(frequencies[taken] > longest)
             if out["class"]:
                 yield pa.RecordBatch.from_pydict({name: np.concatenate(parts) for name, parts in out.items()})
 
     return run
 
 
-def compare_block(percent: int):
+def compare_block(width: int, percent: int):
     """Exact links among the classes of one pair of blocks, as a spanning forest."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        keys = table.column("class").to_numpy()
-        lists = table.column("shingles").combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+        sets = {}
+        for block in text_blocks(table.to_batches()):
+            for key, found in zip(block.column("class").to_pylist(), shingle_sets(hash_words(block.column("text")), width)):
+                if class_key(found) == key:  # else another row has the same doc_id
+                    sets[key] = found
+        if len(sets) < 2:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        keys, sizes = np.array(list(sets), dtype=np.int64), np.array([len(s) for s in sets.values()])
         owner = np.repeat(np.arange(len(keys)), sizes)
-        _, column, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        _, column, count = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
         wanted = count[column] > 1
         owner, column = owner[wanted], (np.cumsum(count > 1) - 1)[column[wanted]]
         order = np.argsort(column, kind="stable")
@@ -155,14 +155,27 @@ def compare_block(percent: int):
     return run
 
 
-def candidate_links(sets: DataFrame, percent: int, most: int, longest: int, weight: float) -> DataFrame:
+def drop_lone(samples: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Leave out classes with too many shingles that no other class has.
+
+    Counts only shingles that every class samples.
+    """
+    tokens = samples.select("class", F.explode("sample").alias("shingle")).where(f"shingle & {PARTS - 1} < {parts}")
+    owners = tokens.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).where("class = last")
+    lone = owners.groupBy("class").agg(F.count("*").alias("lone"))
+    return samples.join(lone, "class", "left").where(f"coalesce(lone, 0) <= size * {100 - percent} div 100").drop("lone")
+
+
+def candidate_links(samples: DataFrame, percent: int, most: int, longest: int, weight: float, parts: int) -> DataFrame:
     """Pairs (a, b) of classes that connect every class with all that it may link to."""
-    tokens = sets.select("class", F.explode("shingles").alias("shingle"))
+    tokens = samples.select("class", F.explode("sample").alias("shingle"))
     often = tokens.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = tokens.join(often, "shingle").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
-    sized = shared.join(sets.select("class", F.size("shingles").cast("long").alias("size")), "class")
+    late = F.when(F.expr(f"shingle & {PARTS - 1} < {parts}"), 0).otherwise(1).alias("late")
+    shared = tokens.join(often, "shingle").groupBy("class").agg(F.sort_array(F.collect_list(F.struct(late, "frequency", "shingle"))).alias("shared"))
+    first = F.size(F.filter("sample", lambda s: s.bitwiseAND(F.lit(PARTS - 1)) < parts)).alias("first")
+    counted = samples.select("class", "size", first, (F.size("sample") - first).alias("rest"))
     schema = "class long, size long, matches long, shingle long, level long, common boolean"
-    postings = stored(sized.select("class", "size", "shared").mapInArrow(prefixes(percent, most, longest, weight), schema))
+    postings = stored(counted.join(shared, "class").mapInArrow(prefixes(percent, most, longest, weight, parts), schema))
 
     left, right = (postings.where("not common").select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "matches", "level"))) for side in "ab")
     needed = F.least("matches_a", "matches_b")
@@ -175,13 +188,14 @@ def candidate_links(sets: DataFrame, percent: int, most: int, longest: int, weig
     return matched.union(common.join(hubs, "shingle").select(F.col("class").alias("a"), "b"))
 
 
-def exact_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links within groups (node, component) of classes, compared block by block."""
+def exact_links(documents: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within groups (class, doc_id, component) of classes, compared block by block."""
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = spread.select(F.col("node").alias("class"), "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return tasks.join(sets, "class").groupBy("component", "i", "j").applyInArrow(compare_block(percent), "a long, b long")
+    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    texts = documents.join(stored(groups.select("doc_id")), "doc_id", "left_semi").join(placed, "doc_id")
+    spread = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tasks = spread.select("class", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return tasks.groupBy("component", "i", "j").applyInArrow(compare_block(width, percent), "a long, b long")
 
 
 def near_duplicates(
@@ -202,25 +216,22 @@ def near_duplicates(
     component_id and links to nothing. Repeated rows are returned as often as given.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    share = min(1.0, 1.8 * (100 - percent) / 100)
-    schema = "doc_id long, n_shingles long, class long, slice array<long>"
-    marked = stored(documents.mapInArrow(fingerprint(width, share), schema))
-
-    known = marked.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    parts = known.select("class", F.explode("slice").alias("shingle"))
-    owners = parts.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).where("class = last")
-    lone = owners.groupBy("class").agg(F.count("*").alias("lone"))
-    open_classes = stored(classes.join(lone, "class", "left").where(f"coalesce(lone, 0) <= size * {100 - percent} div 100").select("class", "doc_id"))
-
-    texts = documents.join(open_classes, "doc_id").select("class", "text")
-    sets = texts.mapInArrow(full_sets(width), "class long, found long, shingles array<long>")
-    sets = stored(sets.where("class = found").select("class", "shingles").dropDuplicates(["class"]))
-    groups = connected_components(candidate_links(sets, percent, most_matches, longest_posting, comparison_weight))
-    joined = connected_components(exact_links(sets, groups, percent)).withColumnRenamed("node", "class")
+    parts = min(PARTS, PARTS * 18 * (100 - percent) // 1000 + 1)
+    schema = "doc_id long, size long, class long, sample array<long>"
+    marked = stored(documents.mapInArrow(fingerprint(width, percent, most_matches, parts), schema))
+
+    known = marked.where("size > 0 and doc_id is not null")
+    classes = stored(known.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")))
+    # the first pass sees all copies of a class, which share their fingerprint
+    unsettled = drop_lone(known.select("class", "size", "sample"), percent, parts)
+    samples = stored(unsettled.dropDuplicates(["class"]))
+    samples = stored(drop_lone(samples, percent, parts))
+    candidates = candidate_links(samples, percent, most_matches, longest_posting, comparison_weight, parts)
+    groups = connected_components(candidates).withColumnRenamed("node", "class").join(classes.select("class", "doc_id"), "class")
+    joined = connected_components(exact_links(documents, stored(groups), width, percent)).withColumnRenamed("node", "class")
 
     members = classes.join(joined, "class", "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
     firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = members.join(firsts, "component").select("class", "component_id")
-    own = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("doc_id"))
-    return marked.select("doc_id", "n_shingles", "class").join(labels, "class", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    own = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("component_id")).otherwise(F.col("doc_id"))
+    return marked.select("doc_id", "size", "class").join(labels, "class", "left").select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
