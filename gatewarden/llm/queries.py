@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatewarden.llm import ngram_join
+from gatewarden.llm import lm_scoring, ngram_join, packing, quality_rules, secret_scan, sharding
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +16,33 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return ngram_join.near_duplicates(read(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under word frequencies and under a byte model,
+    both learned from four fifths of the documents."""
+    return lm_scoring.score_documents(read(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials or random strings."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return secret_scan.with_secrets(documents).select("doc_id", *(column.alias(name) for name, column in secret_scan.secret_digest().items()))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048."""
+    return packing.pack_documents(read(spark, tables_dir, "documents"), capacity=2048, end_id=1)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether it is worth keeping."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A uniform random place for every document in 40 shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(rows, shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
