@@ -4,7 +4,8 @@ The model is a trie of byte contexts. Each context predicts the bytes seen after
 it and an escape to the next shorter context, with half a count for the escape
 from each distinct successor (method D). A byte reached through escapes is
 predicted among those that the longer context did not offer, since these would
-have been coded there (symbol exclusion). A text's score is the log10
+have been coded there (symbol exclusion). For the same reason a shorter context
+counts a byte once for each longer context that it followed (update exclusion). A text's score is the log10
 probability of its lower-cased bytes and an end mark.
 
 The corpus is counted by Spark. Because a trained model no longer changes, the
@@ -64,11 +65,13 @@ class Trie:
     @cached_property
     def levels(self) -> list[dict[str, np.ndarray]]:
         """Per context length 0 to ORDER: strings (context and successor) and contexts."""
+        seen = [(self.strings, self.counts)]
+        for length in range(ORDER, 0, -1):
+            strings, counts = np.unique(seen[-1][0] & np.uint64((1 << 8 * length) - 1), return_counts=True)
+            seen.append((strings, counts.astype(np.float64)))
         levels = []
-        for length in range(ORDER + 1):
+        for length, (strings, counts) in enumerate(reversed(seen)):
             mask = np.uint64((1 << 8 * (length + 1)) - 1)
-            strings, at = np.unique(self.strings & mask, return_inverse=True)
-            counts = np.bincount(at, weights=self.counts, minlength=len(strings))
             contexts, own = np.unique(strings >> np.uint64(8), return_inverse=True)
             level = {"strings": strings, "counts": counts, "contexts": contexts, "total": np.bincount(own, weights=counts, minlength=len(contexts)), "kinds": np.bincount(own, minlength=len(contexts)).astype(np.float64)}
             if length:  # how much of the shorter context this one excludes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewarden.llm import lm_scoring, ngram_join, packing, quality_rules, secret_scan, sharding
+from gatewarden.llm import lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_output, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,25 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.with_secrets(documents).select("doc_id", *(column.alias(name) for name, column in secret_scan.secret_digest().items()))
 
 
+def domain_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that clean, poor and toxic text make up
+    90%, 8% and 2% of all tokens."""
+    domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
+    labels = read(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
+    return mixing.mixing_rates(read(spark, tables_dir, "documents"), labels, [0.9, 0.08, 0.02])
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are poor and which are toxic, predicted from labelled ones."""
+    labels = read(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    return toxicity.classify(read(spark, tables_dir, "documents"), labels, ["poor", "toxic"])
+
+
+def token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids with segment bounds and positions."""
+    return token_output.token_rows(read(spark, tables_dir, "documents"), capacity=2048)
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048."""
     return packing.pack_documents(read(spark, tables_dir, "documents"), capacity=2048, end_id=1)

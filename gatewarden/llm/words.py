@@ -78,12 +78,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             first = last
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text."""
+def hash_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> Words:
+    """Hash every word of every text; `breaks` tells for each byte value whether it separates words."""
     data, at = text_bytes(texts)
     if len(data) == 0:
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64))
-    inside = ~WHITE[data]
+    inside = ~breaks[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
