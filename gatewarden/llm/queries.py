@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewarden.llm import lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_output, toxicity
+from gatewarden.llm import embedding_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_output, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +30,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.with_secrets(documents).select("doc_id", *(column.alias(name) for name, column in secret_scan.secret_digest().items()))
 
 
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return embedding_dedup.near_duplicates(read(spark, tables_dir, "embeddings"), least=0.95)
+
+
 def domain_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that clean, poor and toxic text make up
     90%, 8% and 2% of all tokens."""

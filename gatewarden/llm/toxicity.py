@@ -67,7 +67,7 @@ class LinearModel:
         """Probabilities of the category."""
         return sigmoid(row_sums(self.words[features], bounds) + dense @ self.dense + self.bias)
 
-    def fit(self, features: np.ndarray, bounds: np.ndarray, dense: np.ndarray, truth: np.ndarray, rows: np.ndarray, passes: int = 400, step: float = 0.3) -> LinearModel:
+    def fit(self, features: np.ndarray, bounds: np.ndarray, dense: np.ndarray, truth: np.ndarray, rows: np.ndarray, passes: int = 100, step: float = 0.3) -> LinearModel:
         """Train on the given rows by full-batch gradient steps scaled per feature.
 
         Rare words that tell a category apart get large steps (AdaGrad), common
