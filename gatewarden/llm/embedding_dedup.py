@@ -25,8 +25,8 @@ from gatewarden.llm.components import connected_components
 from gatewarden.llm.tables import stored
 
 BLOCK_ROWS = 4096
-LEAF_ROWS = 64
-SLACK = 1e-9  # distances carry rounding errors; comparisons of cosines decide
+TRIAL_ROWS = 64
+SLACK = 1e-2  # trees use single precision; exact comparisons decide
 
 
 class Level:
@@ -42,33 +42,33 @@ def cover(vectors: np.ndarray, within: np.ndarray, radius: float) -> tuple[np.nd
     `within` numbers the parent node of each vector; nodes have centres of their
     own. Returns indices of centres and each vector's centre among these.
     """
-    owner, centres = np.full(len(vectors), -1), []
     least = 1 - radius * radius / 2  # the cosine at that distance
     order = np.argsort(within, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(within[order])) + 1):
-        while len(rows):
-            # as many candidates at once as keep the work in matrix products
-            trial = rows[: LEAF_ROWS]
+    groups = np.split(order, np.flatnonzero(np.diff(within[order])) + 1)
+    centres = [int(rows[0]) for rows in groups if len(rows) == 1]
+    owner = np.full(len(vectors), -1)
+    owner[centres] = np.arange(len(centres))
+    for rows in groups:
+        while len(rows) > 1 or (len(rows) and owner[rows[0]] < 0):
+            trial = rows[:TRIAL_ROWS]  # candidates tried at once, as one matrix product
             near = vectors[rows] @ vectors[trial].T >= least
             apart = np.zeros(len(trial), dtype=bool)
             for k in range(len(trial)):
                 apart[k] = not (near[k, :k] & apart[:k]).any()
-            chosen = trial[apart]
-            first = near[:, apart].argmax(axis=1)
-            taken = near[:, apart].any(axis=1)
-            taken[: len(trial)] = True
-            owner[rows[taken]] = len(centres) + first[taken]
-            centres.extend(chosen.tolist())
+            near = near[:, apart]
+            near[np.flatnonzero(apart), np.arange(near.shape[1])] = True  # whatever rounding says
+            taken = near.any(axis=1)
+            owner[rows[taken]] = len(centres) + near[taken].argmax(axis=1)
+            centres.extend(trial[apart].tolist())
             rows = rows[~taken]
     return np.array(centres, dtype=np.int64), owner
 
 
 def cover_tree(vectors: np.ndarray, smallest: float) -> list[Level]:
-    """Levels with radii 2, 1, 1/2 and so on down to `smallest`, then the vectors themselves."""
-    count = len(vectors)
-    levels = [Level(np.zeros(1, dtype=np.int64), np.zeros(count, dtype=np.int64), np.full(1, 2.0))]
+    """Levels with radii 2, 1, 1/2 and so on, down to `smallest`."""
+    levels = [Level(np.zeros(1, dtype=np.int64), np.zeros(len(vectors), dtype=np.int64), np.full(1, 2.0))]
     radius = 1.0
-    while radius >= smallest and len(levels[-1].centres) < count / 2:
+    while radius >= smallest:
         centres, owner = cover(vectors, levels[-1].owner, radius)
         cosine = np.einsum("ij,ij->i", vectors, vectors[centres[owner]])
         reach = np.zeros(len(centres))
@@ -79,39 +79,45 @@ def cover_tree(vectors: np.ndarray, smallest: float) -> list[Level]:
 
 
 def close_nodes(left: np.ndarray, right: np.ndarray, a: list[Level], b: list[Level], distance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes on the lowest common level that may hold a pair within `distance`."""
-    pairs = np.zeros((1, 2), dtype=np.int64)
-    for above_a, above_b, level_a, level_b in zip(a, b, a[1:], b[1:]):
-        parents = [above_a.owner[level_a.centres], above_b.owner[level_b.centres]]
-        allowed = np.zeros((len(above_a.centres), len(above_b.centres)), dtype=bool)
-        allowed[pairs[:, 0], pairs[:, 1]] = True
-        found = []
-        for first in range(0, len(level_a.centres), 512):
-            rows = slice(first, first + 512)
-            apart = np.sqrt(np.maximum(2 - 2 * left[level_a.centres[rows]] @ right[level_b.centres].T, 0))
-            near = apart <= level_a.reach[rows, None] + level_b.reach[None, :] + distance + SLACK
-            near &= allowed[np.ix_(parents[0][rows], parents[1])]
-            found.append(np.argwhere(near) + [first, 0])
-        pairs = np.concatenate(found)
-    return pairs[:, 0], pairs[:, 1]
+    """Pairs of nodes on the lowest level that may hold a pair within `distance`.
+
+    Descends both trees at once and only compares children of nodes that are
+    still together. Levels with hardly fewer nodes than the next are passed over.
+    """
+    allowed, above_a, above_b = np.ones((1, 1), dtype=bool), a[0], b[0]
+    for depth in range(1, len(a)):
+        level_a, level_b = a[depth], b[depth]
+        if depth + 1 < len(a) and 4 * len(level_a.centres) > len(a[-1].centres):
+            continue
+        parents_a, parents_b = above_a.owner[level_a.centres], above_b.owner[level_b.centres]
+        near = np.zeros((len(level_a.centres), len(level_b.centres)), dtype=bool)
+        order = np.argsort(parents_a, kind="stable")
+        for children in np.split(order, np.flatnonzero(np.diff(parents_a[order])) + 1):
+            others = np.flatnonzero(allowed[parents_a[children[0]]][parents_b])
+            for first in range(0, len(children) if len(others) else 0, 512):
+                rows = children[first : first + 512]
+                bound = (level_a.reach[rows, None] + level_b.reach[None, others] + (distance + SLACK)).astype(np.float32)
+                near[np.ix_(rows, others)] = 2 - 2 * (left[level_a.centres[rows]] @ right[level_b.centres[others]].T) <= bound * bound
+        allowed, above_a, above_b = near, level_a, level_b
+    return np.nonzero(allowed)
 
 
 def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Exact pairs (rows of left, rows of right) with a cosine of at least `least`."""
     distance = float(np.sqrt(2 - 2 * least))
-    a, b = cover_tree(left, distance / 2), cover_tree(right, distance / 2)
-    depth = min(len(a), len(b))
-    nodes_a, nodes_b = close_nodes(left, right, a[:depth], b[:depth], distance)
-    owner_a, owner_b = a[depth - 1].owner, b[depth - 1].owner
-    order_b = np.argsort(owner_b, kind="stable")
-    starts_b = np.searchsorted(owner_b[order_b], np.arange(len(b[depth - 1].centres) + 1))
-    order_a = np.argsort(owner_a, kind="stable")
-    starts_a = np.searchsorted(owner_a[order_a], np.arange(len(a[depth - 1].centres) + 1))
+    rough_left, rough_right = left.astype(np.float32), right.astype(np.float32)
+    a = cover_tree(rough_left, distance / 2)
+    b = a if left is right else cover_tree(rough_right, distance / 2)
+    nodes_a, nodes_b = close_nodes(rough_left, rough_right, a, b, distance)
+    members_a, members_b = ((np.argsort(t[-1].owner, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(t[-1].owner))])) for t in (a, b))
+    if left is right:  # a vector alone in its node meets only itself there
+        alone = (nodes_a == nodes_b) & (np.diff(members_a[1])[nodes_a] == 1)
+        nodes_a, nodes_b = nodes_a[~alone], nodes_b[~alone]
     found_a, found_b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    cuts = np.flatnonzero(np.diff(nodes_a)) + 1
-    for group in np.split(np.arange(len(nodes_a)), cuts) if len(nodes_a) else []:
-        rows = order_a[starts_a[nodes_a[group[0]]] : starts_a[nodes_a[group[0]] + 1]]
-        others = np.concatenate([order_b[starts_b[n] : starts_b[n + 1]] for n in nodes_b[group]])
+    for group in np.split(np.arange(len(nodes_a)), np.flatnonzero(np.diff(nodes_a)) + 1) if len(nodes_a) else []:
+        node = nodes_a[group[0]]
+        rows = members_a[0][members_a[1][node] : members_a[1][node + 1]]
+        others = np.concatenate([members_b[0][members_b[1][n] : members_b[1][n + 1]] for n in nodes_b[group]])
         i, j = np.nonzero(left[rows] @ right[others].T >= least)
         found_a.append(rows[i])
         found_b.append(others[j])
@@ -132,7 +138,8 @@ def compare_blocks(least: float):
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         if not len(left) or not len(right):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        a, b = links_between(vectors[left], vectors[right], least)
+        first = vectors[left]
+        a, b = links_between(first, first if i == j else vectors[right], least)
         a, b = left[a], right[b]
         a, b = a[a != b], b[a != b]
         # within one block every pair is found from both sides

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
-import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 END = b"\xff"
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""")
-MOST_WORDS = 1 << 19  # remembered per Python worker
+MOST_WORDS = 1 << 20  # remembered per Python worker
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,17 +57,18 @@ class WordTokenizer:
         else:
             text = unicodedata.normalize("NFC", text).lower() if not text.isascii() else text.lower()
             ids = [i for piece in PIECE.findall(text) for i in self.merges._encode_single_piece(piece.encode() + END)]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        words = (data if b"<|" in data else data.lower()).split()  # special tokens keep their case
         known = self.known
         try:
             return b"".join([known[word] for word in words])
         except KeyError:
             if len(known) > MOST_WORDS:
                 known.clear()
-            for word in set(words) - known.keys():
+            for word in {word for word in words if word not in known}:
                 known[word] = self.word(word)
             return b"".join([known[word] for word in words])
 
