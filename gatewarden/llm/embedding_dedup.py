@@ -185,6 +185,9 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     placed = usable.join(sizes, "size").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = spread.select("vec_id", "vector", "size", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    # comparing takes far longer than reading, so partitions follow the number of block pairs, not their bytes
+    pairs = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0] or 1
+    tasks = tasks.repartition(int(min(2 * pairs, 100_000)), "size", "i", "j")
     found = stored(tasks.groupBy("size", "i", "j").applyInArrow(compare_blocks(least), "a long, b long, n long"))
 
     counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))

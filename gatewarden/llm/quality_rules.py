@@ -35,12 +35,12 @@ def covered_words(runs: Column) -> Column:
     Sorts the runs with their places, in which equal neighbours are repeats, and
     merges the places of these from left to right, counting each word once.
     """
-    placed = F.array_sort(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+    placed = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
 
     def merge(placed: Column) -> Column:
         repeats = F.filter(placed, lambda item, i: item["run"].eqNullSafe(F.get(placed, i + 1)["run"]) | item["run"].eqNullSafe(F.get(placed, i - 1)["run"]))
         merged = F.aggregate(
-            F.array_sort(F.transform(repeats, lambda item: item["at"])),
+            F.sort_array(F.transform(repeats, lambda item: item["at"])),
             F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
             lambda state, at: F.struct((state["words"] + at + WINDOW - F.greatest(at, state["end"])).alias("words"), (at + WINDOW).alias("end")),
         )
@@ -76,7 +76,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         {
             "n_words": F.size("_hashes").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_hashes")),
+            "n_repeat_words": bound(F.col("_hashes"), repeated_words),
         }
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -88,10 +88,10 @@ def document_lines(documents: DataFrame) -> DataFrame:
     hash and number of words. Equal texts have the same `copy`."""
     text = F.coalesce("text", F.lit(""))
     lines = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.explode(F.split(text, "\n")).alias("raw"))
-    # case, digits and spacing don't tell boilerplate lines apart
-    normal = F.trim(F.regexp_replace(F.regexp_replace(F.lower("raw"), "[0-9]+", "0"), SPACE, " "))
+    # neither case nor surrounding white space tells boilerplate lines apart
+    normal = F.btrim(F.lower("raw"), F.lit(" \t\n\u000b\f\r"))
     lines = lines.select("doc_id", "host", "copy", normal.alias("normal")).where("normal <> ''")
-    spaces = F.length("normal") - F.length(F.translate("normal", " ", ""))
+    spaces = F.length("normal") - F.length(F.replace("normal", F.lit(" "), F.lit("")))
     return lines.select("doc_id", "host", "copy", F.xxhash64("normal").alias("line"), (spaces + 1).cast("long").alias("n"))
 
 
