@@ -101,7 +101,7 @@ def mixing_rates(
     targets: list[float],
     most_labelled: int = 20_000,
     tolerance: float = 0.001,
-    most_steps: int = 30,
+    most_steps: int = 60,
 ) -> DataFrame:
     """How often to use each document so that domains reach their target shares.
 

@@ -140,7 +140,7 @@ def apply_chain(chain, categories: int):
     return run
 
 
-def classify(documents: DataFrame, labelled: DataFrame, categories: list[str], most_labelled: int = 20_000, limit: float = 0.5) -> DataFrame:
+def classify(documents: DataFrame, labelled: DataFrame, categories: list[str], most_labelled: int = 6_000, limit: float = 0.5) -> DataFrame:
     """Predict categories for every document with a chain trained on labelled ones.
 
     `documents` has doc_id and text; `labelled` has doc_id and a 0/1 column for
