@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gatewarden.llm.tables import stored
 
 BUCKETS = 4096
+STEP = 1.7
 
 
 def word_buckets(documents: DataFrame, *keep: str) -> DataFrame:
@@ -76,7 +77,7 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float, most_s
     """The rate column that brings domain totals to the target shares.
 
     Minimises the squared gaps between expected and wanted tokens, each relative to the
-    domain's present tokens. With that scale, steps of size one never overshoot.
+    domain's present tokens. With that scale, steps shorter than 2 converge.
     """
     domains = range(len(targets))
 
@@ -87,7 +88,7 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float, most_s
     present, gaps = totals(F.lit(1.0)), []
     reached, whole = present, sum(present)
     for _ in range(most_steps if whole else 0):
-        gap = [(reached[k] - targets[k] * whole) / max(present[k], 1e-9 * whole) for k in domains]
+        gap = [STEP * (reached[k] - targets[k] * whole) / max(present[k], 1e-9 * whole) for k in domains]
         if max(abs(reached[k] - targets[k] * whole) for k in domains) <= tolerance * whole:
             break
         gaps.append(gap)
@@ -101,7 +102,7 @@ def mixing_rates(
     targets: list[float],
     most_labelled: int = 20_000,
     tolerance: float = 0.001,
-    most_steps: int = 60,
+    most_steps: int = 30,
 ) -> DataFrame:
     """How often to use each document so that domains reach their target shares.
 
