@@ -39,14 +39,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that clean, poor and toxic text reach their target shares.
 
-    Rates are scaled so that every document that is mainly clean is used at least once.
+    Every document that is mainly clean is used at least once.
     """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
-    rates = mixing.mixing_rates(docs, labels.select("doc_id", domain.alias("domain")), TARGET_SHARES)
-    rates = stored(rates)
-    least = rates.where(F.get("shares", F.lit(0)) >= 0.5).agg(F.min("rate")).first()[0] or 1.0
-    return mixing.resample(docs, rates.withColumn("rate", F.col("rate") / least))
+    rates = mixing.mixing_rates(docs, labels.select("doc_id", domain.alias("domain")), TARGET_SHARES, kept=[0], size=1.25)
+    return mixing.resample(docs, rates)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,97 +9,121 @@ The fit is a projected gradient descent over all documents. In each step Spark
 sums the expected tokens per domain, a few numbers, and every document moves its
 rate against the gap between these sums and the targets, but not below zero. A
 rate therefore follows from the gaps so far, and no rates need to be stored
-between steps.
+between steps. Nothing is shuffled but these sums.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewarden.llm.quality_rules import words
 from gatewarden.llm.tables import stored
 
 BUCKETS = 4096
-STEP = 1.7
 
 
-def word_buckets(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row for each word of each text, with the word's hash bucket from 0."""
-    word = F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), "[\\x20\\x09-\\x0D]+")).alias("word")
-    return documents.select(*keep, word).where("word <> ''").select(*keep, F.pmod(F.hash("word"), F.lit(BUCKETS)).alias("bucket"))
+def word_buckets(text: str = "text") -> Column:
+    """A text's words as hash buckets from 0."""
+    return F.transform(words(F.lower(F.coalesce(text, F.lit("")))), lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)))
 
 
-def train_domains(labelled: DataFrame, domains: int, most_rows: int) -> tuple[list[float], list[list[float]]]:
+def train_domains(documents: DataFrame, labelled: DataFrame, domains: int, most_rows: int) -> tuple[list[float], list[list[float]]]:
     """Log priors, and log word-bucket probabilities per domain.
 
-    Takes doc_id, text and domain (0 to domains - 1). Learns from the
-    `most_rows` rows with the lowest hash of their doc_id.
+    Learns from the documents of the `most_rows` labels with the lowest hash of
+    their doc_id.
     """
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = stored(sample.select("domain", "text"))
-    rows = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
-    counts = [[0.5] * BUCKETS for _ in range(domains)]
-    for row in word_buckets(sample, "domain").groupBy("domain", "bucket").agg(F.count("*").alias("n")).collect():
-        counts[row["domain"]][row["bucket"]] += row["n"]
-    of = sum(rows.values()) + domains
-    priors = [math.log((rows.get(domain, 0) + 1) / of) for domain in range(domains)]
+    texts = documents.join(sample, "doc_id").select("domain", F.explode(F.concat(F.array(F.lit(-1)), word_buckets())).alias("bucket"))
+    rows, counts = [0] * domains, [[0.5] * BUCKETS for _ in range(domains)]
+    for domain, bucket, n in texts.groupBy("domain", "bucket").agg(F.count("*")).collect():
+        if bucket < 0:  # one such row stands for each document
+            rows[domain] = n
+        else:
+            counts[domain][bucket] += n
+    priors = [math.log((n + 1) / (sum(rows) + domains)) for n in rows]
     return priors, [[math.log(n / sum(bucket)) for n in bucket] for bucket in counts]
 
 
+def evidence(weights: list[float]) -> Column:
+    """The sum of the weights of a document's buckets."""
+    # one text constant, folded when planning, instead of a column for each number
+    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    return F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
+
+
 def memberships(documents: DataFrame, model: tuple[list[float], list[list[float]]]) -> DataFrame:
-    """(doc_id, copy, tokens, shares): a document's words and domain probabilities.
+    """(doc_id, tokens, shares): each document's words and domain probabilities.
 
     The words of one text aren't independent, so their mean evidence counts as
-    that of `sqrt(tokens)` words; this keeps memberships soft.
+    that of `sqrt(tokens)` words; this keeps memberships soft. Texts without
+    words have null shares.
     """
     priors, weights = model
-    documents = documents.select("doc_id", "text").withColumn("copy", F.xxhash64("text"))
-    table = [F.array(*(F.lit(w) for w in domain)) for domain in weights]
-    sums = [F.sum(F.get(weight, F.col("bucket"))).alias(f"s{k}") for k, weight in enumerate(table)]
-    scored = word_buckets(documents, "doc_id", "copy").groupBy("doc_id", "copy").agg(F.count("*").alias("tokens"), *sums)
-    scores = F.array(*(F.lit(prior) + F.col(f"s{k}") / F.sqrt("tokens") for k, prior in enumerate(priors)))
-    powers = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
-    scored = scored.select("doc_id", "copy", "tokens", scores.alias("scores")).withColumn("powers", powers)
+    counted = documents.select("doc_id", word_buckets().alias("buckets"))
+    sums = counted.select("doc_id", F.size("buckets").cast("long").alias("tokens"), F.array(*map(evidence, weights)).alias("sums"))
+    scores = F.array(*(F.lit(prior) + F.get("sums", F.lit(k)) / F.sqrt("tokens") for k, prior in enumerate(priors)))
+    scored = sums.select("doc_id", "tokens", F.when(F.col("tokens") > 0, scores).alias("scores"))
+    powers = scored.select("doc_id", "tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("powers"))
     total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)
-    return scored.withColumn("total", total).select("doc_id", "copy", "tokens", F.transform("powers", lambda p: p / F.col("total")).alias("shares"))
+    return powers.withColumn("total", total).select("doc_id", "tokens", F.transform("powers", lambda p: p / F.col("total")).alias("shares"))
+
+
+def share(domain: int) -> Column:
+    """A document's probability for one domain."""
+    return F.get("shares", F.lit(domain))
+
+
+def least_rate(kept: list[int]) -> Column:
+    """1 for documents that belong mainly to the kept domains, else 0."""
+    return F.when(sum(map(share, kept), F.lit(0.0)) >= 0.5, 1.0).otherwise(0.0)
 
 
-def rate(gaps: list[list[float]]) -> Column:
-    """A document's rate after descending along these gaps from 1."""
-    steps = F.array(*(F.array(*(F.lit(g) for g in gap)) for gap in gaps)) if gaps else F.array().cast("array<array<double>>")
-    along = lambda gap: F.aggregate(F.zip_with("shares", gap, lambda s, g: s * g), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(steps, F.lit(1.0), lambda r, gap: F.greatest(F.lit(0.0), r - along(gap)))
+def descend(steps: list[list[float]], least: Column) -> Column:
+    """A document's rate after moving against these steps from 1, never below `least`."""
+    rate = F.lit(1.0)
+    for step in steps:
+        rate = F.greatest(least, rate - sum((share(k) * F.lit(s) for k, s in enumerate(step)), F.lit(0.0)))
+    return rate
 
 
-def fit_rates(members: DataFrame, targets: list[float], tolerance: float, most_steps: int) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], size: float, least: Column, tolerance: float, most_steps: int) -> Column:
     """The rate column that brings domain totals to the target shares.
 
-    Minimises the squared gaps between expected and wanted tokens, each relative to the
-    domain's present tokens. With that scale, steps shorter than 2 converge.
+    Minimises the squared gaps between expected and wanted tokens, scaled by how
+    much the domains overlap. With that scale one step closes the gaps if no rate
+    is bounded, and no step can overshoot. Ends when the gaps are within the
+    tolerance or a step hardly lessens them, which is the case if bounds keep the
+    targets out of reach.
     """
     domains = range(len(targets))
+    used = members.where("tokens > 0")
 
-    def totals(weight: Column) -> list[float]:
-        sums = [F.coalesce(F.sum(weight * F.col("tokens") * F.get("shares", F.lit(k))), F.lit(0.0)) for k in domains]
-        return [float(x) for x in members.agg(*(s.alias(f"t{k}") for k, s in enumerate(sums))).first()]
+    def totals(*weights: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in used.agg(*(F.sum(weight * F.col("tokens")) for weight in weights)).first()])
 
-    present, gaps = totals(F.lit(1.0)), []
-    reached, whole = present, sum(present)
-    for _ in range(most_steps if whole else 0):
-        gap = [STEP * (reached[k] - targets[k] * whole) / max(present[k], 1e-9 * whole) for k in domains]
-        if max(abs(reached[k] - targets[k] * whole) for k in domains) <= tolerance * whole:
-            break
-        gaps.append(gap)
-        reached = totals(rate(gaps))
-    return rate(gaps)
+    present = totals(*map(share, domains))
+    scale = np.linalg.pinv(totals(*(share(a) * share(b) for a in domains for b in domains)).reshape(len(targets), -1), hermitian=True)
+    wanted = size * present.sum() * np.array(targets)
+    steps, gap, before = [], present - wanted, math.inf
+    while len(steps) < most_steps and np.abs(gap).max() > tolerance * wanted.sum() and gap @ scale @ gap < 0.98 * before:
+        before = gap @ scale @ gap
+        steps.append((scale @ gap).tolist())
+        rate = descend(steps, least)
+        gap = totals(*(rate * share(k) for k in domains)) - wanted
+    return descend(steps, least)
 
 
 def mixing_rates(
     documents: DataFrame,
     labelled: DataFrame,
     targets: list[float],
+    kept: list[int] | None = None,
+    size: float = 1.0,
     most_labelled: int = 20_000,
     tolerance: float = 0.001,
     most_steps: int = 30,
@@ -109,20 +133,20 @@ def mixing_rates(
     `documents` has doc_id and text, `labelled` has doc_id and domain, an integer
     below len(targets); other columns are ignored. `targets` are shares of all
     tokens and sum to one. The classifier learns from at most `most_labelled`
-    labelled documents; the fit uses all documents.
+    labelled documents; the fit uses all documents. The mix has `size` times the
+    present tokens. Documents mainly of the domains in `kept` get rates of at
+    least 1, even where the targets are missed for it; a larger size helps then.
 
     Returns one row for each input row: doc_id, tokens, shares (an array of
-    domain probabilities) and rate, 0 or more, with mean about 1 over tokens.
+    domain probabilities) and rate, 0 or more, with mean about `size` over tokens.
     Null, empty and blank texts have no tokens, null shares and rate 1. Labels
     outside the range, null labels and labels of unknown documents are ignored.
     """
+    documents = documents.select("doc_id", "text")
     known = labelled.select("doc_id", F.col("domain").cast("int").alias("domain")).where(F.col("domain").between(0, len(targets) - 1))
-    examples = documents.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
-    members = stored(memberships(documents.select("doc_id", "text").distinct(), train_domains(examples, len(targets), most_labelled)))
-    rated = members.withColumn("rate", fit_rates(members, targets, tolerance, most_steps)).withColumnRenamed("doc_id", "_id")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("_copy"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("copy"))
-    return rows.join(rated, same, "left").select("doc_id", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), "shares", F.coalesce("rate", F.lit(1.0)).alias("rate"))
+    model = train_domains(documents, known.dropDuplicates(["doc_id"]), len(targets), most_labelled)
+    members = stored(memberships(documents, model))
+    return members.withColumn("rate", F.when(F.col("tokens") > 0, fit_rates(members, targets, size, least_rate(kept or []), tolerance, most_steps)).otherwise(1.0))
 
 
 def resample(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:

@@ -123,6 +123,10 @@ def test_mixing_reaches_its_targets(spark, documents):
     assert len(rates) == documents.count()
     tokens = [sum(r.rate * r.tokens * r.shares[k] for r in rates if r.shares) for k in (0, 1)]
     assert abs(tokens[0] / sum(tokens) - 0.7) < 0.01 and min(r.rate for r in rates) >= 0
+    assert all(r.rate == 1 and r.shares is None for r in rates if r.tokens == 0)
+    kept = mixing.mixing_rates(documents, labels, [0.2, 0.8], kept=[0]).collect()
+    assert all(r.rate >= 1 for r in kept if r.shares and r.shares[0] >= 0.5)
+    assert len(mixing.resample(documents, documents.select("doc_id", (documents.doc_id % 3).alias("rate"))).collect()) == sum(i % 3 for i in range(documents.count()))
 
 
 def test_packing_round_trip(documents, texts):
