@@ -35,10 +35,10 @@ def train_domains(documents: DataFrame, labelled: DataFrame, domains: int, most_
     """Log priors, and log word-bucket probabilities per domain.
 
     Learns from the documents of the `most_rows` labels with the lowest hash of
-    their doc_id.
+    their doc_id; these labels, at most `most_rows` pairs of numbers, are broadcast.
     """
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    texts = documents.join(sample, "doc_id").select("domain", F.explode(F.concat(F.array(F.lit(-1)), word_buckets())).alias("bucket"))
+    texts = documents.join(F.broadcast(sample), "doc_id").select("domain", F.explode(F.concat(F.array(F.lit(-1)), word_buckets())).alias("bucket"))
     rows, counts = [0] * domains, [[0.5] * BUCKETS for _ in range(domains)]
     for domain, bucket, n in texts.groupBy("domain", "bucket").agg(F.count("*")).collect():
         if bucket < 0:  # one such row stands for each document
