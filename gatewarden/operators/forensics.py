@@ -17,25 +17,10 @@ from pyspark.sql import functions as F
 
 from gatewarden.functions import labels
 from gatewarden.functions.timecols import utc_hour
-from gatewarden.settings import DEFAULTS, DetectorSettings
 
 VOLUME_ATTACKS = [labels.DDOS, labels.ENDPOINT_ABUSE]
 
 
-def only_keys(big: DataFrame, keys: DataFrame, key: str, limit: int) -> DataFrame:
-    """Keep the rows of `big` whose `key` appears in `keys`, when that is cheap.
-
-    The distinct keys are counted first. Up to `limit` of them are broadcast
-    and semi-joined, so the big side is filtered where it is scanned, before
-    any shuffle. Above the limit `big` is returned whole: the caller's own join
-    still restricts it, after aggregation has shrunk it.
-    """
-    distinct_keys = keys.select(key).distinct()
-    if distinct_keys.count() <= limit:
-        return big.join(F.broadcast(distinct_keys), key, "left_semi")
-    return big
-
-
 def _rank_attackers(alerts: DataFrame, count_name: str) -> DataFrame:
     return (
         alerts.groupBy("client_ip", "attack_type")
@@ -97,38 +82,40 @@ def critical_alerts(alerts_of_day: DataFrame) -> DataFrame:
     return alerts_of_day.where(F.col("severity") == "CRITICAL")
 
 
-def targeted_endpoints(alerts: DataFrame, logs: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def targeted_endpoints(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Endpoints used by clients with flood or abuse alerts.
 
     Each alert pairs with every log row of its client: attacking_ips counts the
     pairs (not distinct addresses) and total_hits sums the alert's
     total_requests over them. Both sides are folded per client first and the
-    pair counts are recovered by multiplication.
+    pair counts are recovered by multiplication, in decimals, as these grow with
+    the square of the data. A figure too large for a bigint is null; the order
+    still follows the exact one.
     """
+    wide = lambda name: F.col(name).cast("decimal(19,0)")
     per_client = (
         alerts.where(F.col("attack_type").isin(VOLUME_ATTACKS))
         .groupBy("client_ip")
         .agg(F.count(F.lit(1)).alias("n_alerts"), F.sum("total_requests").alias("volume"))
     )
-    logs = only_keys(logs, per_client, "client_ip", settings.broadcast_key_limit)
     per_endpoint = logs.groupBy("client_ip", "endpoint").agg(F.count(F.lit(1)).alias("n_logs"))
     return (
         per_endpoint.join(per_client, "client_ip")
         .groupBy("endpoint")
         .agg(
-            F.sum(F.col("n_logs") * F.col("n_alerts")).alias("attacking_ips"),
-            F.sum(F.col("n_logs") * F.col("volume")).alias("total_hits"),
+            F.sum(wide("n_logs") * wide("n_alerts")).alias("pairs"),
+            F.sum(wide("n_logs") * wide("volume")).alias("hits"),
         )
-        .orderBy(F.desc("total_hits"), "endpoint")
+        .orderBy(F.desc("hits"), "endpoint")
+        .select("endpoint", F.col("pairs").try_cast("bigint").alias("attacking_ips"), F.col("hits").try_cast("bigint").alias("total_hits"))
     )
 
 
-def geo_threat_matrix(alerts: DataFrame, logs: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """Distinct alerted clients per request country and attack type. Both sides
     are made distinct per client first, so the join emits each (client,
     country, type) once and a plain count is the distinct count."""
     types = alerts.select("client_ip", "attack_type").distinct()
-    logs = only_keys(logs, types, "client_ip", settings.broadcast_key_limit)
     countries = logs.select("client_ip", "country").distinct()
     return (
         countries.join(types, "client_ip")
@@ -138,9 +125,7 @@ def geo_threat_matrix(alerts: DataFrame, logs: DataFrame, settings: DetectorSett
     )
 
 
-def alert_window_endpoints(
-    alerts: DataFrame, logs: DataFrame, bucket_seconds: int = 60, settings: DetectorSettings = DEFAULTS
-) -> DataFrame:
+def alert_window_endpoints(alerts: DataFrame, logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per flood or abuse alert window, the client's requests per endpoint inside it.
 
     A range join on time: each alert window is listed under every
@@ -164,7 +149,6 @@ def alert_window_endpoints(
         )
         .where(F.col("window_end") > F.col("window_start"))
     )
-    logs = only_keys(logs, windows, "client_ip", settings.broadcast_key_limit)
     requests = logs.select(
         "client_ip",
         "endpoint",

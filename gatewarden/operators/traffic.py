@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewarden.functions.timecols import floor_timestamp, utc_day
-from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
 def endpoint_health(logs: DataFrame) -> DataFrame:
@@ -79,16 +78,13 @@ def heavy_hitter_clients(messages: DataFrame, phi: float = 0.01) -> DataFrame:
     )
 
 
-def duplicate_deliveries(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Records delivered more than once, grouped by byte-exact (key, value).
 
-    Values are large, so they are not shuffled whole when it can be avoided:
-    a 64-bit hash of (key, value) and the lengths find the repeated groups with
-    a shuffle of a few bytes per record. When there are at most
-    `broadcast_key_limit` such groups they are broadcast and only their records
-    are grouped on their exact bytes, which also separates any hash
-    collisions; with more, every record is grouped on its bytes in a single
-    shuffle. A null key or value matches only a null.
+    A 64-bit hash of (key, value) and the lengths find the repeated groups with a
+    shuffle of a few bytes per record. Only the records of these groups are then
+    grouped on their exact bytes, which also separates any hash collisions. A
+    null key or value matches only a null.
     """
     fingerprint = [
         F.xxhash64("key", "value").alias("h"),
@@ -97,12 +93,9 @@ def duplicate_deliveries(messages: DataFrame, settings: DetectorSettings = DEFAU
     ]
     hashed = messages.select("*", *fingerprint)
     repeated = hashed.groupBy("h", "kl", "vl").count().where(F.col("count") > 1).drop("count")
-    if repeated.count() <= settings.broadcast_key_limit:
-        candidates = hashed.join(F.broadcast(repeated), ["h", "kl", "vl"], "left_semi")
-    else:
-        candidates = messages
     return (
-        candidates.groupBy("key", "value")
+        hashed.join(repeated, ["h", "kl", "vl"], "left_semi")
+        .groupBy("key", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("msg_id").alias("first_msg_id"),

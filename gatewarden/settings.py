@@ -45,11 +45,6 @@ class DetectorSettings:
     seed: int = 42
     anomaly_cut: float = 0.65
 
-    # Largest key set (for example alerted client addresses) broadcast to
-    # filter the request log before it is aggregated; beyond it the log is
-    # aggregated whole and joined without the filter.
-    broadcast_key_limit: int = 2_000_000
-
     def with_(self, **changes) -> "DetectorSettings":
         """A copy with some parameters changed."""
         return replace(self, **changes)

@@ -27,9 +27,6 @@ EVENTS = T.StructType(
     ]
 )
 
-# Tables whose rows carry heavy per-row work (JSON parsing, six windows per row).
-ROW_HEAVY = {"gateway_messages", "raw_api_logs"}
-
 TABLE_SCHEMAS = {
     "gateway_messages": schemas.MESSAGES,
     "raw_api_logs": schemas.RAW_LOG,
@@ -57,21 +54,6 @@ def read_partition(
     return read_table(spark, path, schema, fmt).where(F.col("dt") == F.lit(day))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task
-    slots (a table of a few row groups) so per-row work such as JSON parsing
-    uses every core. A large table already yields far more partitions than
-    slots and is left as it is, without a shuffle."""
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a SparkContext (Spark Connect) plan as they are
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 @dataclass(frozen=True)
 class TableSet:
     """The tables of one folder, each stored as `<name>.parquet`."""
@@ -85,9 +67,8 @@ class TableSet:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a table; the row-heavy ones are spread when their scan is small."""
-        table = read_table(spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
-        return spread_small_scan(table) if name in ROW_HEAVY else table
+        """Read a table with its declared schema."""
+        return read_table(spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
 
     def messages(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "gateway_messages")

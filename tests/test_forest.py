@@ -182,3 +182,13 @@ def test_attack_shapes_outrank_a_quiet_baseline(spark):
         [500.0, 50, 50, 4_000, 200_000_000], # everything extreme
     ])
     assert (trained.score(shapes) > centre).all()
+
+
+def test_trees_draw_from_the_whole_baseline(spark):
+    rows = spark.range(40_000).selectExpr("id as baseline_id", "id as total_requests", *(f"0L as {c}" for c in forest.METRIC_COLUMNS if c != "total_requests"))
+    sample, size = forest.training_sample(rows)
+    per_tree = sample.groupBy("tree_id").count().collect()
+    assert size == 256 and len(per_tree) == 100 and {r["count"] for r in per_tree} == {256}
+    # independent draws use 40,000 * (1 - (1 - 256 / 40,000) ** 100) rows, about 18,950
+    assert abs(sample.select("total_requests").distinct().count() - 18_950) < 500
+    assert "WindowGroupLimit" in sample._jdf.queryExecution().toString()

@@ -167,28 +167,20 @@ def test_sessions_split_only_on_gaps_longer_than_the_timeout(spark):
     assert hot["duration_s"] == 199 * 30.0 and hot["bytes"] == 2000
 
 
-def test_key_filter_does_not_change_results(spark, sf001):
-    from gatewarden.settings import DEFAULTS
-    from gatewarden.sources.tables import TableSet
+def test_totals_beyond_a_bigint_do_not_fail(spark):
+    alerts = spark.createDataFrame([("a", "DDoS_ATTACK", 2**62), ("b", "DDoS_ATTACK", 5)], "client_ip string, attack_type string, total_requests long")
+    logs = spark.createDataFrame([("a", "/x")] * 4 + [("b", "/y")], "client_ip string, endpoint string")
+    assert [tuple(r) for r in forensics.targeted_endpoints(alerts, logs).collect()] == [("/x", 4, None), ("/y", 1, 5)]
 
-    t = TableSet(sf001)
-    no_filter = DEFAULTS.with_(broadcast_key_limit=0)
-    for report in (forensics.targeted_endpoints, forensics.geo_threat_matrix):
-        a = report(t.alerts(spark), t.raw_logs(spark))
-        b = report(t.alerts(spark), t.raw_logs(spark), settings=no_filter)
-        assert a.collect() == b.collect()
-    a = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark))
-    b = forensics.alert_window_endpoints(t.alerts(spark), t.raw_logs(spark), settings=no_filter)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
+def test_duplicate_search_equals_a_count_of_bytes(spark, sf001):
+    from collections import Counter
 
-def test_duplicate_search_gives_the_same_groups_either_way(spark, sf001):
     from gatewarden.operators import traffic
-    from gatewarden.settings import DEFAULTS
     from gatewarden.sources.tables import TableSet
 
     messages = TableSet(sf001).messages(spark)
-    a = traffic.duplicate_deliveries(messages)
-    b = traffic.duplicate_deliveries(messages, DEFAULTS.with_(broadcast_key_limit=0))
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    text = lambda raw: None if raw is None else bytes(raw).decode()
+    counts = Counter((text(r.key), text(r.value)) for r in messages.select("key", "value").collect())
+    found = {(r.key, r.value): r.copies for r in traffic.duplicate_deliveries(messages).collect()}
+    assert found and found == {pair: n for pair, n in counts.items() if n > 1}
