@@ -25,6 +25,9 @@ INVALID_TIMESTAMP = "invalid_timestamp"
 
 _PAYLOAD = "_payload"
 
+# Spark's JSON reader accepts single-quoted strings unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Wire fields each use needs. Fields outside the parse schema are skipped by
 # the JSON reader instead of being converted, which saves the long user agents.
 VALIDATION_FIELDS = ("timestamp", "client_ip", "endpoint")
@@ -41,7 +44,7 @@ def is_json_object(text) -> Column:
     """True when the text is one JSON object; false for arrays, scalars, `null`,
     empty, truncated or otherwise unparsable text and for null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.from_json(c, "map<string,string>", STRICT_JSON).isNotNull()
 
 
 def _decode(
@@ -62,7 +65,7 @@ def _decode(
     text = decoded_payload("value")
     schema = T.StructType([f for f in WIRE_EVENT.fields if f.name in fields])
     carried = [text.alias(_PAYLOAD)] if payload else []
-    parsed = messages.select(*keep, *carried, F.from_json(text, schema).alias("_wire"))
+    parsed = messages.select(*keep, *carried, F.from_json(text, schema, STRICT_JSON).alias("_wire"))
     wire = F.col("_wire")
     out = [F.col(_PAYLOAD)] if payload else []
     out += [wire.getField(f.name).alias(f.name) for f in schema.fields]

@@ -178,3 +178,11 @@ def test_wrong_types_null_only_their_field(spark):
         assert r["status_code"] is None
         assert r["bytes_sent"] == 5
         assert r["client_ip"] == "a"
+
+
+def test_text_that_is_not_json_is_malformed(spark):
+    # made-up records: single quotes, and a raw line break inside a string
+    good = '{"timestamp": "2026-03-02T00:00:00+00:00", "client_ip": "a", "endpoint": "/x"}'
+    texts = [good, good.replace('"', "'"), good.replace("/x", "/\nx"), "{}", "[1]", "null", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r[0] for r in rows.orderBy("i").select(ingest.is_json_object("text")).collect()] == [True, False, False, True, False, False, False]
