@@ -6,15 +6,23 @@
 - Dead letters: JSON lines, so payloads with newlines, quotes or delimiters
   survive intact.
 
+Batch jobs and streams share these tables. Each write is a load of its own: a
+`load_id` partition below the day, or a folder for dead letters. A stream names
+its loads after the micro-batch, so a retried batch replaces what it wrote before,
+and replacing a day replaces all of its loads.
+
 Readers declare schemas, so `dt` stays text and nothing is inferred.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewarden import schemas
@@ -24,6 +32,9 @@ from gatewarden.sources.tables import read_partition, read_table
 RAW_LOGS = "raw_api_logs"
 ALERTS = "threat_alerts"
 DEAD_LETTERS = "dead_letter_events"
+LOAD = "load_id"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # the folder value of a null dt
+DAYS_AT_ONCE = 8
 
 # JSON lines keep instants to the microsecond; Spark's default keeps milliseconds.
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -44,63 +55,79 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _add(self, rows: DataFrame, table: str, fmt: str, load: str | None) -> None:
+        """Store rows as one load, replacing an earlier load of the same name."""
+        (
+            rows.withColumn(LOAD, F.lit(load or new_load()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dt", LOAD)
+            .format(fmt)
+            .save(self.path(table))
+        )
+
     # Request log.
 
-    def append_raw_logs(self, events: DataFrame) -> None:
-        events.select(*schemas.RAW_LOG_COLUMNS).write.mode("append").partitionBy("dt").parquet(
-            self.path(RAW_LOGS)
-        )
+    def append_raw_logs(self, events: DataFrame, load: str | None = None) -> None:
+        self._add(events.select(*schemas.RAW_LOG_COLUMNS), RAW_LOGS, "parquet", load)
 
     def raw_logs(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path(RAW_LOGS), schemas.RAW_LOG)
+        return read_table(spark, self.path(RAW_LOGS), schemas.RAW_LOG).select(*schemas.RAW_LOG.names)
 
     def raw_log_day(self, spark: SparkSession, day: str) -> DataFrame:
-        return read_partition(spark, self.path(RAW_LOGS), schemas.RAW_LOG, day)
+        return read_partition(spark, self.path(RAW_LOGS), schemas.RAW_LOG, day).select(*schemas.RAW_LOG.names)
 
     # Alerts.
 
-    def append_alerts(self, alerts: DataFrame) -> None:
+    def append_alerts(self, alerts: DataFrame, load: str | None = None) -> None:
         """Append alerts. Alerts come out of a shuffle already, so a rebalance
         on `dt` is cheap and gives a few well-sized files per day instead of
         one per task and day; adaptive execution splits a day that is large."""
-        _by_day(alerts.select(*schemas.ALERT_COLUMNS)).write.mode("append").partitionBy("dt").orc(self.path(ALERTS))
+        self._add(_by_day(alerts.select(*schemas.ALERT_COLUMNS)), ALERTS, "orc", load)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path(ALERTS), schemas.ALERT, "orc")
+        return read_table(spark, self.path(ALERTS), schemas.ALERT, "orc").select(*schemas.ALERT.names)
 
     def alert_day(self, spark: SparkSession, day: str) -> DataFrame:
-        return read_partition(spark, self.path(ALERTS), schemas.ALERT, day, "orc")
+        return read_partition(spark, self.path(ALERTS), schemas.ALERT, day, "orc").select(*schemas.ALERT.names)
 
     def replace_alert_days(self, spark: SparkSession, alerts: DataFrame, first: str, last: str) -> None:
         """Make the dt partitions first..last hold exactly `alerts` rows of those
         days; other partitions are untouched. Days with no rows end up empty."""
-        days = days_between(first, last)
-        rows = alerts.where(F.col("dt").isin(days)).select(*schemas.ALERT_COLUMNS)
-        # Lineage is cut so the overwrite never reads the folders it replaces.
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
-        present = {r["dt"] for r in rows.select("dt").distinct().collect()}
-        (
-            _by_day(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt")
-            .orc(self.path(ALERTS))
-        )
-        empty = spark.createDataFrame([], schemas.ALERT).drop("dt")
-        for day in days:
-            if day not in present:
-                empty.write.mode("overwrite").orc(f"{self.path(ALERTS)}/dt={day}")
+        self._replace_days(spark, alerts, days_between(first, last))
+
+    def _replace_days(self, spark: SparkSession, alerts: DataFrame, days: list[str]) -> None:
+        """Replace all loads of these days. The rows are stored elsewhere first,
+        so they may come from the table itself; each day then reads its own folder."""
+        staged = f"{checkpoint_root(spark)}/alert-days-{uuid.uuid4().hex}"
+        rows = alerts.where(_day().isin(days)).select(*schemas.ALERT_COLUMNS)
+        _by_day(rows).write.partitionBy("dt").orc(staged)
+        ready, load = read_table(spark, staged, schemas.ALERT, "orc"), new_load()
+
+        def replace(day: str) -> None:
+            (
+                ready.where(_day() == day)
+                .drop("dt")
+                .withColumn(LOAD, F.lit(load))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy(LOAD)
+                .orc(f"{self.path(ALERTS)}/dt={day}")
+            )
+
+        with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+            list(pool.map(replace, days))
 
     # Dead letters.
 
-    def append_dead_letters(self, letters: DataFrame) -> None:
-        letters.select(*schemas.DEAD_LETTER_COLUMNS).write.mode("append").options(**JSON_TIMESTAMPS).json(
-            self.path(DEAD_LETTERS)
+    def append_dead_letters(self, letters: DataFrame, load: str | None = None) -> None:
+        letters.select(*schemas.DEAD_LETTER_COLUMNS).write.mode("overwrite").options(**JSON_TIMESTAMPS).json(
+            f"{self.path(DEAD_LETTERS)}/{load or new_load()}"
         )
 
     def dead_letters(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.DEAD_LETTER).options(**JSON_TIMESTAMPS).json(self.path(DEAD_LETTERS))
+        reader = spark.read.schema(schemas.DEAD_LETTER).options(**JSON_TIMESTAMPS, recursiveFileLookup="true")
+        return reader.json(self.path(DEAD_LETTERS))
 
     # Catalog.
 
@@ -112,32 +139,46 @@ class Warehouse:
 
     def register_tables(self, spark: SparkSession, database: str = "api_security") -> None:
         """Create the database and the three external tables if missing, then
-        pick up partitions written by jobs. Running it again changes nothing."""
+        pick up partitions written by jobs. Running it again changes no file."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{RAW_LOGS} ({_ddl(schemas.RAW_LOG)}) "
-            f"USING parquet PARTITIONED BY (dt) LOCATION '{self.path(RAW_LOGS)}'"
+            f"CREATE TABLE IF NOT EXISTS {database}.{RAW_LOGS} ({_ddl(schemas.RAW_LOG)}, {LOAD} string) "
+            f"USING parquet PARTITIONED BY (dt, {LOAD}) LOCATION '{self.path(RAW_LOGS)}'"
         )
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{ALERTS} ({_ddl(schemas.ALERT)}) "
-            f"USING orc PARTITIONED BY (dt) LOCATION '{self.path(ALERTS)}'"
+            f"CREATE TABLE IF NOT EXISTS {database}.{ALERTS} ({_ddl(schemas.ALERT)}, {LOAD} string) "
+            f"USING orc PARTITIONED BY (dt, {LOAD}) LOCATION '{self.path(ALERTS)}'"
         )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{DEAD_LETTERS} ({_ddl(schemas.DEAD_LETTER)}) "
-            f"USING json LOCATION '{self.path(DEAD_LETTERS)}'"
+            f"USING json OPTIONS ({_options(JSON_TIMESTAMPS | {'recursiveFileLookup': 'true'})}) "
+            f"LOCATION '{self.path(DEAD_LETTERS)}'"
         )
         for table in (RAW_LOGS, ALERTS):
             spark.catalog.recoverPartitions(f"{database}.{table}")
 
 
+def new_load() -> str:
+    """A name for one write of a batch job."""
+    return f"job-{uuid.uuid4().hex}"
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "dt")
 
 
+def _day() -> Column:
+    return F.coalesce("dt", F.lit(NO_DAY))
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _options(options: dict[str, str]) -> str:
+    return ", ".join(f'{key} "{value}"' for key, value in options.items())
+
+
 def upsert_alerts(spark: SparkSession, warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert alert rows keyed by (window_start, client_ip).
 
@@ -149,20 +190,11 @@ def upsert_alerts(spark: SparkSession, warehouse: Warehouse, updates: DataFrame)
     from gatewarden.operators.forensics import final_alert_updates
 
     updates = updates.select(*schemas.ALERT_COLUMNS)
-    touched = updates.select("dt").distinct()
+    days = [row["day"] for row in updates.select(_day().alias("day")).distinct().collect()]
     try:
-        existing = warehouse.alerts(spark).join(touched, "dt", "left_semi").select(*schemas.ALERT_COLUMNS)
-        merged_input = existing.unionByName(updates)
-    except Exception as err:  # a first upsert into a table that has no files yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        rows = warehouse.alerts(spark).where(_day().isin(days)).select(*schemas.ALERT_COLUMNS).unionByName(updates)
+    except AnalysisException as err:  # a first upsert into a table that has no files yet
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        merged_input = updates
-    checkpoint_root(spark)
-    merged = final_alert_updates(merged_input).checkpoint(eager=True)
-    (
-        _by_day(merged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .orc(warehouse.path(ALERTS))
-    )
+        rows = updates
+    warehouse._replace_days(spark, final_alert_updates(rows), days)

@@ -1,10 +1,10 @@
 """Streaming jobs over a message stream.
 
 Every sink is its own query with its own checkpoint, so a stop or a lost
-executor resumes from the last committed micro-batch. File sinks commit through
-their metadata log, which makes appends exactly-once; `foreachBatch` sinks
-overwrite a folder named by the batch id, so a retried batch replaces its own
-output instead of adding to it.
+executor resumes from the last committed micro-batch. The request log, the alert
+table and the dead letters are shared with batch jobs: each micro-batch is stored
+as a load named after it, so a retried batch replaces its own output instead of
+adding to it. Tables that only one stream writes use Spark's file sinks.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewarden.operators import baseline as stats
 from gatewarden.operators import forest as iforest
 from gatewarden.operators import ingest, rules, windows
-from gatewarden.schemas import ALERT_COLUMNS, RAW_LOG_COLUMNS
 from gatewarden.session import checkpoint_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
-from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, JSON_TIMESTAMPS, RAW_LOGS, Warehouse
+from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, RAW_LOGS, Warehouse
 
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,6 +63,19 @@ def watermarked_events(messages: DataFrame, settings: DetectorSettings = DEFAULT
     return valid.withWatermark("event_timestamp", settings.watermark_delay)
 
 
+def _start_loads(rows: DataFrame, store, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Store each micro-batch with `store(batch, load)`. The load is named by the
+    batch and by the id that Spark keeps in the checkpoint, so a stream begun anew
+    never replaces the loads of an older one."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+        store(batch, f"stream-{query}-{batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(write_batch)
+    return _trigger(writer, trigger).start()
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
@@ -100,29 +112,14 @@ def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict |
     micro-batch also reports its record, valid and rejected counts."""
     prepared = with_batch_counters(prepared_stream(messages, ingest.VALIDATION_FIELDS))
     letters = ingest.dead_letters(prepared)
-    writer = (
-        letters.writeStream.format("json")
-        .options(**JSON_TIMESTAMPS)
-        .option("path", paths.warehouse.path(DEAD_LETTERS))
-        .option("checkpointLocation", paths.checkpoint(DEAD_LETTERS))
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start()
+    return _start_loads(letters, paths.warehouse.append_dead_letters, paths.checkpoint(DEAD_LETTERS), trigger)
 
 
 def start_raw_log_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Append valid events to the dt-partitioned Parquet request log. No
     watermark applies: late and far-future events are stored like any other."""
     stored = ingest.stored_events(ingest.valid_events(prepared_stream(messages, payload=False)))
-    writer = (
-        stored.select(*RAW_LOG_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", paths.warehouse.path(RAW_LOGS))
-        .option("checkpointLocation", paths.checkpoint(RAW_LOGS))
-        .partitionBy("dt")
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start()
+    return _start_loads(stored, paths.warehouse.append_raw_logs, paths.checkpoint(RAW_LOGS), trigger)
 
 
 def alert_stream(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -136,16 +133,7 @@ def start_alert_table(
     messages: DataFrame, paths: StreamPaths, settings: DetectorSettings = DEFAULTS, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each window's final alert once to the ORC alert table."""
-    writer = (
-        alert_stream(messages, settings)
-        .select(*ALERT_COLUMNS)
-        .writeStream.format("orc")
-        .option("path", paths.warehouse.path(ALERTS))
-        .option("checkpointLocation", paths.checkpoint(ALERTS))
-        .partitionBy("dt")
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start()
+    return _start_loads(alert_stream(messages, settings), paths.warehouse.append_alerts, paths.checkpoint(ALERTS), trigger)
 
 
 def alert_update_stream(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from gatewarden.operators import ingest
 from gatewarden.plans import jobs, reports
 from gatewarden.schemas import MESSAGES
 from gatewarden.sources.tables import TableSet
-from gatewarden.sources.warehouse import Warehouse
+from gatewarden.sources.warehouse import Warehouse, upsert_alerts
 from gatewarden.streaming import jobs as streams
 from gatewarden.streaming.sources import TableReplay, message_files
 
@@ -315,3 +315,39 @@ def test_dead_letter_stream_reports_batch_counters(spark, sf001, scratch):
     assert total == TableSet(sf001).messages(spark).count()
     assert sum(c["rejected"] for c in counters) == reports.dead_letters(spark, sf001).count()
     assert all(c["valid"] + c["rejected"] == c["records"] for c in counters)
+
+
+def test_batch_jobs_and_streams_share_the_stored_tables(spark, sf0001, scratch):
+    """Batch loads, then a stream that is restarted, then a backfill and an
+    upsert: every row is read exactly once after each step."""
+    paths = _paths(scratch)
+    wh = paths.warehouse
+    archive, logs = TableSet(sf0001).alerts(spark), TableSet(sf0001).raw_logs(spark)
+    letters = reports.dead_letters(spark, sf0001).drop("msg_id")
+    wh.append_alerts(archive)
+    wh.append_raw_logs(logs)
+    wh.append_dead_letters(letters)
+
+    _run(spark, sf0001, scratch, lambda s, p: [streams.start_raw_log_ingest(s, p), streams.start_dead_letters(s, p), streams.start_alert_table(s, p)], stop_after=2, slices=4)
+    assert wh.raw_logs(spark).count() == logs.count() + reports.valid_events(spark, sf0001).count()
+    assert wh.dead_letters(spark).count() == 2 * letters.count()
+    streamed = wh.alerts(spark).exceptAll(archive).collect()
+    assert streamed and wh.alerts(spark).count() == archive.count() + len(streamed)
+
+    day = streamed[0]["dt"]
+    kept = sorted(map(str, wh.alerts(spark).where(F.col("dt") != day).collect()))
+    wh.replace_alert_days(spark, archive.limit(3).withColumn("dt", F.lit(day)), day, day)
+    assert wh.alerts(spark).where(F.col("dt") == day).count() == 3
+    assert sorted(map(str, wh.alerts(spark).where(F.col("dt") != day).collect())) == kept
+
+    before = wh.alerts(spark).select("window_start", "client_ip").distinct().count()
+    upsert_alerts(spark, wh, wh.alerts(spark))
+    assert wh.alerts(spark).count() == before
+
+
+def test_a_retried_batch_replaces_its_load(spark, sf0001, scratch):
+    wh = Warehouse(scratch)
+    logs = TableSet(sf0001).raw_logs(spark)
+    for _ in range(2):
+        wh.append_raw_logs(logs, "stream-a-0")
+    assert wh.raw_logs(spark).count() == logs.count()
