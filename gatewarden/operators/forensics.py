@@ -125,51 +125,31 @@ def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def alert_window_endpoints(alerts: DataFrame, logs: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def alert_window_endpoints(alerts: DataFrame, logs: DataFrame, slide_seconds: int = 10) -> DataFrame:
     """Per flood or abuse alert window, the client's requests per endpoint inside it.
 
-    A range join on time: each alert window is listed under every
-    `bucket_seconds` bucket it overlaps, each log row under its own bucket, and
-    the equi-join on (client_ip, bucket) is followed by the exact time test.
-    Only the small alert side is expanded.
+    Alert windows start on multiples of the slide and last a number of slides.
+    So requests are counted per client, endpoint and slide first, and only these
+    counts are joined, each to the windows that hold its slide.
     """
-    step = bucket_seconds * 1_000_000
+    step = slide_seconds * 1_000_000
+    slides = F.sequence(F.floor(F.unix_micros("window_start") / step), F.floor((F.unix_micros("window_end") - 1) / step))
     windows = (
-        alerts.where(F.col("attack_type").isin(VOLUME_ATTACKS))
+        alerts.where(F.col("attack_type").isin(VOLUME_ATTACKS) & (F.col("window_end") > F.col("window_start")))
         .select("window_start", "window_end", "client_ip")
         .distinct()
-        .withColumn(
-            "bucket",
-            F.explode(
-                F.sequence(
-                    F.floor(F.unix_micros("window_start") / step),
-                    F.floor((F.unix_micros("window_end") - 1) / step),
-                )
-            ),
-        )
-        .where(F.col("window_end") > F.col("window_start"))
+        .select("window_start", "client_ip", F.explode(slides).alias("slide"))
     )
-    requests = logs.select(
-        "client_ip",
-        "endpoint",
-        "status_code",
-        "bytes_sent",
-        "event_timestamp",
-        F.floor(F.unix_micros("event_timestamp") / step).alias("bucket"),
+    counts = logs.groupBy("client_ip", "endpoint", F.floor(F.unix_micros("event_timestamp") / step).alias("slide")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code") == 401).alias("failed_logins"),
+        F.count_if(F.col("status_code") >= 500).alias("errors_5xx"),
+        F.sum("bytes_sent").alias("bytes"),
     )
     return (
-        requests.join(windows, ["client_ip", "bucket"])
-        .where(
-            (F.col("event_timestamp") >= F.col("window_start"))
-            & (F.col("event_timestamp") < F.col("window_end"))
-        )
+        counts.join(windows, ["client_ip", "slide"])
         .groupBy("window_start", "client_ip", "endpoint")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("status_code") == 401).alias("failed_logins"),
-            F.count_if(F.col("status_code") >= 500).alias("errors_5xx"),
-            F.sum("bytes_sent").alias("bytes"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("requests", "failed_logins", "errors_5xx", "bytes")))
     )
 
 

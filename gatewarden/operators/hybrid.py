@@ -19,9 +19,9 @@ from gatewarden.operators.forest import ForestArrays, forest_score_column
 from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
-def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Rule attack types first, then ML_ANOMALY above the forest cut, then
-    STATISTICAL_ANOMALY above the rolling z multiplier, else NONE."""
+def verdicts(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Each window's rule verdict and whether the forest (`forest_hit`) and the
+    rolling z-score (`z_hit`) flag it."""
     classified = rules.classify_windows(metrics, settings)
     prior = Window.partitionBy("client_ip").orderBy("window_start").rowsBetween(-settings.z_samples, -1)
     scored = classified.select(
@@ -39,10 +39,30 @@ def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: Detector
     z = F.when(F.col("n_prior") < 2, F.lit(0.0)).otherwise(
         guarded_z(F.col("total_requests"), F.col("prior_mean"), F.col("prior_stddev"))
     )
+    return scored.withColumns(
+        {"forest_hit": F.col("forest_score") > F.lit(settings.anomaly_cut), "z_hit": z > F.lit(settings.z_multiplier)}
+    )
+
+
+def alert_agreement(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Per attack type of the rules: its windows, those the rolling z-score and
+    the forest also flag, those that at least one of them flags, and their share."""
+    alerts = verdicts(metrics, forest, settings).where(F.col("attack_type") != labels.NO_ATTACK)
+    counts = alerts.groupBy("attack_type").agg(
+        F.count("*").alias("alert_windows"),
+        F.count_if("z_hit").alias("z_windows"),
+        F.count_if("forest_hit").alias("forest_windows"),
+        F.count_if(F.col("z_hit") | F.col("forest_hit")).alias("agreed_windows"),
+    )
+    return counts.withColumn("agreement", F.col("agreed_windows") / F.col("alert_windows"))
+
+
+def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Rule attack types first, then ML_ANOMALY above the forest cut, then
+    STATISTICAL_ANOMALY above the rolling z multiplier, else NONE."""
     rule_hit = F.col("attack_type") != labels.NO_ATTACK
-    ml_hit = F.col("forest_score") > F.lit(settings.anomaly_cut)
-    z_hit = z > F.lit(settings.z_multiplier)
-    return scored.select(
+    ml_hit, z_hit = F.col("forest_hit"), F.col("z_hit")
+    return verdicts(metrics, forest, settings).select(
         "window_start",
         "client_ip",
         F.when(rule_hit, F.col("attack_type"))

@@ -7,6 +7,7 @@
   its clients, which points at the service rather than at a client.
 - Client sessions: each client's activity split at idle gaps, with volume and
   failure figures per session.
+- Session alerts: which sessions raised alerts, so an attack reads as one episode.
 - Baseline drift: a client's window request counts this period against its
   quiet-week baseline.
 """
@@ -112,12 +113,7 @@ def client_sessions(logs: DataFrame, gap_seconds: int = 300) -> DataFrame:
         F.sum("bytes_sent").alias("bytes"),
     )
     panes = pane_rows.groupBy("client_ip", "pane").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    ordered = Window.partitionBy("client_ip").orderBy("pane")
-    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(ordered))
-    opens = F.when(idle.isNull() | (idle > step), 1).otherwise(0)
-    numbered = panes.withColumn("opens", opens).withColumn(
-        "session", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    numbered = _number_sessions(panes, step)
     sessions = (
         pane_rows.join(numbered.select("client_ip", "pane", "session"), ["client_ip", "pane"])
         .groupBy("client_ip", "session")
@@ -145,6 +141,51 @@ def client_sessions(logs: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
 
+def _number_sessions(panes: DataFrame, step: int) -> DataFrame:
+    """Number each client's sessions: a pane opens one after more than `step` idle microseconds."""
+    ordered = Window.partitionBy("client_ip").orderBy("pane")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(ordered))
+    opens = F.when(idle.isNull() | (idle > step), 1).otherwise(0)
+    return panes.withColumn("opens", opens).withColumn(
+        "session", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def session_alerts(logs: DataFrame, alerts: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Each client session with the number and types of the alert windows it raised.
+
+    `alerts` holds one row per alert window of these logs, shorter than the gap,
+    so all requests of a window lie in one session. A window meets that session
+    through the one or two panes it touches: it has a request in a pane exactly
+    when the pane's first and last requests don't both lie outside it.
+    """
+    step = gap_seconds * 1_000_000
+    panes = logs.groupBy("client_ip", F.floor(F.unix_micros("event_timestamp") / step).alias("pane")).agg(
+        F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"), F.count("*").alias("requests")
+    )
+    numbered = _number_sessions(panes, step)
+    touched = F.sequence(F.floor(F.unix_micros("window_start") / step), F.floor((F.unix_micros("window_end") - 1) / step))
+    raised = (
+        alerts.select("client_ip", "window_start", "window_end", "attack_type", F.explode(touched).alias("pane"))
+        .join(numbered, ["client_ip", "pane"])
+        .where("first < window_end AND last >= window_start")
+        .groupBy("client_ip", "session")
+        .agg(F.count_distinct("window_start").alias("alert_windows"), F.array_sort(F.collect_set("attack_type")).alias("attack_types"))
+    )
+    sessions = numbered.groupBy("client_ip", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests")
+    )
+    return sessions.join(raised, ["client_ip", "session"], "left").select(
+        "client_ip",
+        "session_start",
+        "session_end",
+        "requests",
+        F.col("alert_windows").isNotNull().alias("has_alert"),
+        F.coalesce("alert_windows", F.lit(0).cast("long")).alias("alert_windows"),
+        F.coalesce("attack_types", F.array().cast("array<string>")).alias("attack_types"),
+    )
+
+
 def baseline_drift(metrics: DataFrame, stats: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Per client with windows in `metrics`: its mean window request count
     against the quiet-week baseline mean, in baseline deviations; flagged above

@@ -21,7 +21,7 @@ from gatewarden.session import checkpoint_root, new_run_folder
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
 from gatewarden.sources.tables import read_partition
-from gatewarden.sources.warehouse import Warehouse, upsert_alerts
+from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, RAW_LOGS, Warehouse, upsert_alerts
 from gatewarden.streaming import jobs as streams
 from gatewarden.streaming.sources import TableReplay, message_files
 
@@ -145,19 +145,71 @@ def sql_query(
     return spark.sql(statement, args or {})
 
 
-def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored request events as keyed JSON records for the request topic."""
-    return topics.encode_events(_tables(spark, tables_dir).raw_logs(spark))
+def _published(records: DataFrame, bootstrap: str | None, topic: str) -> DataFrame:
+    if bootstrap:
+        topics.publish(records, bootstrap, topic)
+    return records
 
 
-def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored alerts as keyed JSON records for the alert topic."""
-    return topics.encode_alerts(_tables(spark, tables_dir).alerts(spark))
+def publish_events(
+    spark: SparkSession, tables_dir: str, bootstrap: str | None = None, topic: str = "api-raw-logs"
+) -> DataFrame:
+    """Stored request events as keyed JSON records, sent to the request topic
+    when a broker is given."""
+    return _published(topics.encode_events(_tables(spark, tables_dir).raw_logs(spark)), bootstrap, topic)
+
+
+def publish_alerts(
+    spark: SparkSession, tables_dir: str, bootstrap: str | None = None, topic: str = "threat-alerts"
+) -> DataFrame:
+    """Stored alerts as keyed JSON records, sent to the alert topic when a broker is given."""
+    return _published(topics.encode_alerts(_tables(spark, tables_dir).alerts(spark)), bootstrap, topic)
+
+
+def publish_dead_letters(
+    spark: SparkSession, tables_dir: str, bootstrap: str | None = None, topic: str = "dead-letter-events"
+) -> DataFrame:
+    """Dead letters as JSON records, sent to the dead-letter topic when a broker is given."""
+    return _published(topics.encode_dead_letters(_rejects(_tables(spark, tables_dir).messages(spark))), bootstrap, topic)
 
 
-def publish_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead letters as JSON records for the dead-letter topic."""
-    return topics.encode_dead_letters(_rejects(_tables(spark, tables_dir).messages(spark)))
+def register_tables(spark: SparkSession, tables_dir: str, database: str = "api_security") -> DataFrame:
+    """Store the request log, the alerts and the rejects of the broker records,
+    and register them in the catalog. An external table of an earlier run gives
+    way to the new one; its files stay. Returns each table's days and rows, read
+    by name."""
+    t = _tables(spark, tables_dir)
+    wh = _warehouse(spark, "registered")
+    wh.append_raw_logs(t.raw_logs(spark))
+    wh.append_alerts(t.alerts(spark))
+    wh.append_dead_letters(_rejects(t.messages(spark)))
+    for name in (RAW_LOGS, ALERTS, DEAD_LETTERS):
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            if spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{database}.{name} is not an external table")
+            spark.sql(f"DROP TABLE {database}.{name}")
+    wh.register_tables(spark, database)
+    by_day = [
+        spark.table(f"{database}.{name}").agg(
+            F.lit(name).alias("table_name"), F.lit("dt").alias("partition_column"),
+            F.count_distinct("dt").alias("partitions"), F.count("*").alias("row_count"),
+        )
+        for name in (RAW_LOGS, ALERTS)
+    ]
+    letters = spark.table(f"{database}.{DEAD_LETTERS}").agg(
+        F.lit(DEAD_LETTERS).alias("table_name"), F.lit(None).cast("string").alias("partition_column"),
+        F.lit(0).cast("long").alias("partitions"), F.count("*").alias("row_count"),
+    )
+    return by_day[0].union(by_day[1]).union(letters)
+
+
+def repair_log_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the request log so that rows loaded more than once count once and
+    every request lies in the partition of its own UTC day."""
+    logs = _tables(spark, tables_dir).raw_logs(spark)
+    wh = _warehouse(spark, "repaired-log")
+    wh.append_raw_logs(ingest.partition_date(logs.drop("dt").distinct()))
+    return wh.raw_logs(spark)
 
 
 def iforest_fit(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:

@@ -552,3 +552,37 @@ SQL_QUERY_SQL = """
 SELECT attack_type, severity, count(*) AS alerts, CAST(sum(total_requests) AS BIGINT) AS volume
 FROM threat_alerts GROUP BY attack_type, severity ORDER BY volume DESC, attack_type, severity
 """
+
+SESSION_ALERTS_SQL = f"""
+WITH o AS (
+  SELECT client_ip, event_timestamp AS ts, lag(event_timestamp) OVER (PARTITION BY client_ip ORDER BY event_timestamp) AS prev
+  FROM raw_api_logs),
+g AS (
+  SELECT client_ip, ts, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY client_ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o),
+s AS (
+  SELECT client_ip, sid, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests FROM g GROUP BY client_ip, sid),
+a AS ({DETECT_ALERTS_SQL}),
+m AS (
+  SELECT DISTINCT g.client_ip, g.sid, a.window_start, a.attack_type
+  FROM g JOIN a ON g.client_ip = a.client_ip AND g.ts >= a.window_start AND g.ts < a.window_end),
+c AS (
+  SELECT client_ip, sid, count(*) AS n, list_sort(list(DISTINCT attack_type)) AS types FROM m GROUP BY client_ip, sid)
+SELECT s.client_ip, session_start, session_end, requests, n IS NOT NULL AS has_alert, coalesce(n, 0) AS alert_windows,
+       coalesce(types, CAST([] AS VARCHAR[])) AS attack_types
+FROM s LEFT JOIN c ON s.client_ip = c.client_ip AND s.sid = c.sid
+"""
+
+REPAIR_LOG_PARTITIONS_SQL = """
+SELECT DISTINCT request_id, client_ip, endpoint, http_method, status_code, response_time_ms, bytes_sent, user_agent,
+       country, event_timestamp, strftime(event_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt
+FROM raw_api_logs
+"""
+
+REGISTER_TABLES_SQL = f"""
+SELECT 'raw_api_logs' AS table_name, 'dt' AS partition_column, count(DISTINCT dt) AS partitions, count(*) AS row_count
+FROM raw_api_logs
+UNION ALL SELECT 'threat_alerts', 'dt', count(DISTINCT dt), count(*) FROM threat_alerts
+UNION ALL SELECT 'dead_letter_events', NULL, 0, count(*) FROM ({DEAD_LETTERS_SQL})
+"""

@@ -301,6 +301,12 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.client_sessions(_tables(spark, tables_dir).raw_logs(spark))
 
 
+def session_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client session of the request log with the alerts it raised."""
+    logs = _tables(spark, tables_dir).raw_logs(spark)
+    return patterns.session_alerts(logs, log_alerts(spark, tables_dir))
+
+
 def baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's mean window requests against its quiet-week baseline."""
     t = _tables(spark, tables_dir)
@@ -377,3 +383,12 @@ def hybrid_classify(
     trained = trained_forest(spark, tables_dir, settings, model_path)
     return classify(window_metrics(spark, tables_dir, settings), trained, settings)
 
+
+def alert_precision_by_type(
+    spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS, model_path: str | None = None
+) -> DataFrame:
+    """Per attack type, the share of rule alerts that the forest or the rolling z-score confirms."""
+    from gatewarden.operators.hybrid import alert_agreement
+
+    trained = trained_forest(spark, tables_dir, settings, model_path)
+    return alert_agreement(window_metrics(spark, tables_dir, settings), trained, settings)

@@ -192,3 +192,16 @@ def test_trees_draw_from_the_whole_baseline(spark):
     # independent draws use 40,000 * (1 - (1 - 256 / 40,000) ** 100) rows, about 18,950
     assert abs(sample.select("total_requests").distinct().count() - 18_950) < 500
     assert "WindowGroupLimit" in sample._jdf.queryExecution().toString()
+
+
+def test_alert_agreement_counts_other_verdicts(spark, sf0001):
+    alerts = reports.log_alerts(spark, sf0001).select("window_start", "client_ip", "attack_type")
+    flagged = reports.rolling_z_anomaly(spark, sf0001).select("window_start", "client_ip", "is_z_anomaly")
+    scored = reports.iforest_decision(spark, sf0001).select("window_start", "client_ip", "is_anomaly")
+    wanted = {}
+    for row in alerts.join(flagged, ["window_start", "client_ip"]).join(scored, ["window_start", "client_ip"]).collect():
+        old = wanted.get(row.attack_type, (0, 0, 0, 0))
+        new = (1, row.is_z_anomaly, row.is_anomaly, row.is_z_anomaly or row.is_anomaly)
+        wanted[row.attack_type] = tuple(a + b for a, b in zip(old, new))
+    found = {r.attack_type: tuple(r)[1:5] for r in reports.alert_precision_by_type(spark, sf0001).collect()}
+    assert wanted and found == wanted

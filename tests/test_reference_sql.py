@@ -73,6 +73,9 @@ CASES = {
     ),
     "endpoint_error_spikes": (reports.endpoint_error_spikes, reference_sql.ENDPOINT_ERROR_SPIKES_SQL, False),
     "client_sessions": (reports.client_sessions, reference_sql.CLIENT_SESSIONS_SQL, False),
+    "session_alerts": (reports.session_alerts, reference_sql.SESSION_ALERTS_SQL, False),
+    "repair_log_partitions": (jobs.repair_log_partitions, reference_sql.REPAIR_LOG_PARTITIONS_SQL, False),
+    "register_tables": (jobs.register_tables, reference_sql.REGISTER_TABLES_SQL, False),
     "baseline_drift": (reports.baseline_drift, reference_sql.BASELINE_DRIFT_SQL, False),
     "stream_running_totals": (jobs.stream_running_totals, reference_sql.STREAM_RUNNING_TOTALS_SQL, True),
     "stream_ingest_raw_logs": (jobs.stream_ingest_raw_logs, reference_sql.STREAM_INGEST_RAW_LOGS_SQL, False),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gatewarden.operators import ingest
 from gatewarden.plans import jobs, reports
 from gatewarden.schemas import MESSAGES, WIRE_FIELDS
+from gatewarden.sources import topics
 from gatewarden.sources.tables import TableSet
 
 
@@ -46,3 +47,20 @@ def test_dead_letters_decode_exactly(spark, sf001):
         for r in jobs.publish_dead_letters(spark, sf001).collect()
     )
     assert decoded == letters
+
+
+def test_publish_jobs_send_their_records(spark, sf0001, monkeypatch):
+    """The writer is replaced, as no broker is at hand."""
+    sent = {}
+    monkeypatch.setattr(topics, "publish", lambda records, bootstrap, topic: sent.update({topic: (bootstrap, records.count())}))
+    expected = {}
+    for job, topic in ((jobs.publish_events, "api-raw-logs"), (jobs.publish_alerts, "threat-alerts"), (jobs.publish_dead_letters, "dead-letter-events")):
+        expected[topic] = ("broker:9092", job(spark, sf0001, "broker:9092").count())
+    assert sent == expected and all(n for _, n in sent.values())
+
+
+def test_broker_records_have_the_landed_columns(spark):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    rows = spark.createDataFrame([(b"k", b"{}", "t", 2, 7, None, 0)], schema)
+    row = topics.broker_records(rows).first()
+    assert row.msg_id == 2 * 2**40 + 7 and (row.topic_partition, row.topic_offset, row.arrival_ts) == (2, 7, None)
