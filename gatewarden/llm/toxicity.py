@@ -10,6 +10,7 @@ link to its category can't be chance, so that it doesn't learn rare words by hea
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -129,6 +130,19 @@ def train_chain(texts: pa.Array, truth: np.ndarray) -> Chain:
     return Chain(models)
 
 
+def train_on_sample(categories: list[str]):
+    """One pickled chain from all rows of a bounded sample; none from no rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            sample = pa.Table.from_batches(batches).combine_chunks()
+            truth = np.column_stack([sample.column(name).to_numpy().astype(float) for name in categories])
+            yield pa.RecordBatch.from_pydict({"chain": [pickle.dumps(train_chain(sample.column("text"), truth))]})
+
+    return run
+
+
 def apply_chain(chain, categories: int):
     """Per document: a probability for each category."""
 
@@ -144,8 +158,8 @@ def classify(documents: DataFrame, labelled: DataFrame, categories: list[str], m
     """Predict categories for every document with a chain trained on labelled ones.
 
     `documents` has doc_id and text; `labelled` has doc_id and a 0/1 column for
-    each category, in chain order; other columns are ignored. Trains on the at
-    most `most_labelled` labelled documents with the lowest hash of their doc_id.
+    each category, in chain order; other columns are ignored. Trains on the
+    documents of the at most `most_labelled` labels with the lowest hash of their doc_id.
 
     Returns one row for each input row: doc_id and, per category, its probability
     `<name>_score` and the flag `<name>`, set from `limit` on. Texts without
@@ -154,9 +168,12 @@ def classify(documents: DataFrame, labelled: DataFrame, categories: list[str], m
     """
     known = labelled.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
     texts = documents.select("doc_id", "text")
-    sample = texts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).toArrow()
-    truth = np.column_stack([sample.column(name).to_numpy().astype(float) for name in categories])
-    chain = train_chain(sample.column("text"), truth) if len(truth) else Chain([LinearModel(k) for k in range(len(categories))])
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = F.broadcast(known.orderBy(*order).limit(most_labelled))  # bounded: a few numbers for each label
+    sample = texts.join(chosen, "doc_id").orderBy(*order).limit(most_labelled)
+    # trained in one task, since the driver has less memory to spare
+    trained = sample.select("text", *categories).mapInArrow(train_on_sample(categories), "chain binary").collect()
+    chain = pickle.loads(trained[0]["chain"]) if trained else Chain([LinearModel(k) for k in range(len(categories))])
     model = documents.sparkSession.sparkContext.broadcast(chain)
     kind = dict(texts.dtypes)["doc_id"]
     scored = texts.mapInArrow(apply_chain(model, len(categories)), f"doc_id {kind}, chances array<double>")
