@@ -93,6 +93,16 @@ def test_byte_model_is_a_distribution():
         assert abs((10 ** trie.score(following)).sum() - 1) < 1e-9
 
 
+def test_model_keeps_rare_strings(documents, texts):
+    import pyarrow as pa
+
+    training = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
+    whole = lm_scoring.Trie(*np.unique(lm_scoring.byte_strings(pa.array(training))[0], return_counts=True))
+    for most_strings in (50, 1 << 21):
+        found = {r.doc_id: r.score for r in lm_scoring.score_documents(documents, most_strings=most_strings).collect()}
+        assert all(abs(found[i] - whole.score(lm_scoring.byte_strings(pa.array([t], pa.string()))[0]).sum()) < 1e-6 for i, t in enumerate(texts))
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "aZ3kQ9xV7bT2mN8cR5wY1pL6"
     rows = [(1, f"see {key} here", 1), (2, 'é api_key = "abc123def" end', 2), (3, None, 3), (4, "internationalisation of names", 4), (5, "d41d8cd98f00b204e9800998ecf8427e", 5)]
