@@ -83,14 +83,20 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", failed).drop("_hashes", "_lines")
 
 
+def normal_line(line: Column) -> Column:
+    """A line as it is compared: case, digits and spacing don't tell boilerplate apart."""
+    # single spaces, which are most, are left as they are
+    spaced = F.regexp_replace(line, "[\\x09-\\x0D][\\x20\\x09-\\x0D]*|\\x20[\\x20\\x09-\\x0D]+", " ")
+    return F.trim(F.regexp_replace(F.lower(spaced), "[0-9]+", "0"))
+
+
 def document_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, host, copy, line, n) for every line with a word: its normalised
     hash and number of words. Equal texts have the same `copy`."""
     text = F.coalesce("text", F.lit(""))
     lines = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.explode(F.split(text, "\n")).alias("raw"))
-    # neither case nor surrounding white space tells boilerplate lines apart
-    normal = F.btrim(F.lower("raw"), F.lit(" \t\n\u000b\f\r"))
-    lines = lines.select("doc_id", "host", "copy", normal.alias("normal")).where("normal <> ''")
+    filled = lines.where(F.btrim("raw", F.lit(" \t\n\u000b\f\r")) != "")
+    lines = filled.select("doc_id", "host", "copy", normal_line(F.col("raw")).alias("normal"))
     spaces = F.length("normal") - F.length(F.replace("normal", F.lit(" "), F.lit("")))
     return lines.select("doc_id", "host", "copy", F.xxhash64("normal").alias("line"), (spaces + 1).cast("long").alias("n"))
 

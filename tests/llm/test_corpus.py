@@ -188,6 +188,12 @@ def test_quality_measures_equal_brute_force(spark):
     assert found[10].lost_words == 2 and found[10].kept and not found[2].kept
 
 
+def test_numbered_and_spaced_lines_are_one(spark):
+    rows = [(i, f"{prose(i)}\n Page {i}  of\t{'  ' * (i % 3)}30 ", "h") for i in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.lost_words for r in quality_rules.judge(documents, at_least=5).collect()} == {4}
+
+
 def test_shards_have_exact_sizes(spark):
     rows = spark.range(1003).selectExpr("id as doc_id", "'same' as shard")
     placed = sharding.shuffle_into_shards(rows, shards=40).collect()
