@@ -17,10 +17,14 @@ from gatewarden.llm.tables import stored
 TARGET_SHARES = [0.9, 0.08, 0.02]
 
 
-def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that fail the quality rules."""
-    verdicts = quality_rules.judge(docs).where("not kept").select("doc_id")
-    return docs.join(verdicts, "doc_id", "left_anti").select(*docs.columns)
+def count_chars(docs: DataFrame) -> DataFrame:
+    """Set n_chars anew after texts have changed."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out boilerplate lines, and documents that fail the quality rules."""
+    return count_chars(quality_rules.clean(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,8 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials by a mark; all documents stay."""
-    masked = secret_scan.redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return count_chars(secret_scan.redact(docs)).select(*docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 STAGES = [
-    ("quality rules", drop_poor_documents),
+    ("quality rules", drop_poor_text),
     ("near copies", drop_near_copies),
     ("secrets", mask_secrets),
     ("mixing", mix_domains),

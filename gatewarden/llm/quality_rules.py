@@ -110,7 +110,19 @@ def boilerplate_lines(lines: DataFrame, most_percent: int, at_least: int) -> Dat
     return counts.join(sizes, "host").where(F.col("texts") * 100 > F.col("of") * most_percent).select("host", "line")
 
 
-def judge(documents: DataFrame, most_percent: int = 5, at_least: int = 20, least_words: int = 10, least_percent: int = 30) -> DataFrame:
+def judged(documents: DataFrame, most_percent: int = 5, at_least: int = 20, least_words: int = 10, least_percent: int = 30) -> DataFrame:
+    """All columns of documents and of `judge`, and lost_lines: the normalised hashes of removed lines, or null."""
+    lines = document_lines(documents)
+    boilerplate = stored(boilerplate_lines(lines, most_percent, at_least))
+    lost = lines.join(boilerplate, ["host", "line"]).groupBy("doc_id", "copy").agg(F.sum("n").alias("lost_words"), F.collect_set("line").alias("lost_lines"))
+    measured = text_measures(documents.withColumn("copy", F.xxhash64("text")))
+    left = F.col("n_words") - F.col("lost_words")
+    depleted = (F.col("lost_words") > 0) & ((left < least_words) | (100 * left < least_percent * F.col("n_words")))
+    found = measured.join(lost, ["doc_id", "copy"], "left").withColumn("lost_words", F.coalesce("lost_words", F.lit(0).cast("long")))
+    return found.withColumn("kept", ~F.col("base_failed") & ~depleted)
+
+
+def judge(documents: DataFrame, **limits: int) -> DataFrame:
     """Measure and judge every document.
 
     Takes doc_id, text and source, the host; other columns are ignored. Returns
@@ -119,20 +131,24 @@ def judge(documents: DataFrame, most_percent: int = 5, at_least: int = 20, least
     n_repeat_words, base_failed (fewer than 10 words, or over a fifth of them in
     repeated runs), lost_words (in removed lines) and kept.
 
-    A line is removed if over `most_percent` % of its host's texts, and over
-    `at_least`, hold it. Copies of one text count once, so a text isn't rejected for
+    A line is removed if over `most_percent` % (5) of its host's texts, and over
+    `at_least` (20), hold it. Copies of one text count once, so a text isn't rejected for
     being copied. A document is rejected if that leaves fewer than
-    `least_words` words or under `least_percent` % of them. Null and empty texts
+    `least_words` (10) words or under `least_percent` % (30) of them. Null and empty texts
     have no words and fail; a null source is a host of its own; documents that
     share a doc_id share their lost words.
     """
-    documents = documents.select("doc_id", "text", "source")
-    lines = document_lines(documents)
-    boilerplate = stored(boilerplate_lines(lines, most_percent, at_least))
-    lost = lines.join(boilerplate, ["host", "line"]).groupBy("doc_id", "copy").agg(F.sum("n").alias("lost_words"))
-    measured = text_measures(documents.withColumn("copy", F.xxhash64("text"))).drop("text", "source")
-    left = F.col("n_words") - F.col("lost_words")
-    depleted = (F.col("lost_words") > 0) & ((left < least_words) | (100 * left < least_percent * F.col("n_words")))
-    judged = measured.join(lost, ["doc_id", "copy"], "left").withColumn("lost_words", F.coalesce("lost_words", F.lit(0).cast("long")))
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost_words"]
-    return judged.select(*columns, (~F.col("base_failed") & ~depleted).alias("kept"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost_words", "kept"]
+    return judged(documents.select("doc_id", "text", "source"), **limits).select(*columns)
+
+
+def clean(documents: DataFrame, **limits: int) -> DataFrame:
+    """The documents that `judge` keeps, without the lines that it removes.
+
+    Other columns, and texts without such lines, stay as they are.
+    """
+    rows = documents.select("doc_id", "text", "source", F.struct(*(F.col(name) for name in documents.columns if name != "text")).alias("others"))
+    good = judged(rows, **limits).where("kept")
+    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(normal_line(line))))
+    text = F.when(F.col("lost_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    return good.select(*(text.alias(name) if name == "text" else F.col("others")[name].alias(name) for name in documents.columns))

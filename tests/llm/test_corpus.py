@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gatewarden.llm import embedding_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_output, toxicity
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sol", "ve", "dar", "pi", "no"]
@@ -194,6 +195,14 @@ def test_numbered_and_spaced_lines_are_one(spark):
     assert {r.lost_words for r in quality_rules.judge(documents, at_least=5).collect()} == {4}
 
 
+def test_pipeline_removes_boilerplate_lines(spark):
+    rows = [(i, f"{prose(i)}\nPage {i}  of 30\n\n{prose(i + 100)}", "en", "h", 1) for i in range(30)] + [(90, "too short", "en", "h", 9), (91, prose(91), "en", None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    found = {r.doc_id: r for r in corpus_pipeline.drop_poor_text(spark, documents, "").collect()}
+    wanted = {i: f"{prose(i)}\n\n{prose(i + 100)}" for i in range(30)} | {91: prose(91)}
+    assert {i: (r.text, r.n_chars) for i, r in found.items()} == {i: (text, len(text)) for i, text in wanted.items()}
+
+
 def test_shards_have_exact_sizes(spark):
     rows = spark.range(1003).selectExpr("id as doc_id", "'same' as shard")
     placed = sharding.shuffle_into_shards(rows, shards=40).collect()
