@@ -5,7 +5,7 @@ Three patterns find secrets by their form: assignments to a name such as
 token-efficiency test finds random strings by what they are: a tokenizer's
 vocabulary has long tokens for the pieces that texts repeat, so ordinary words
 have many characters per token and random strings have few. Digests of the usual
-lengths, UUIDs, plain words, numbers, paths and host names are excluded.
+lengths, UUIDs, numbers, paths and alphabets are excluded.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "random")
 # A string that could be random: 20 or more characters of base64 or URL-safe base64.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+NAME = "(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[_-](?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*"
+PATH = re.compile(f"/?{NAME}(?:/{NAME})+/?")
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}  # MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512
 # The vocabulary's pattern for splitting texts before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,15 +46,14 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 def is_identifier(text: str) -> bool:
-    """Whether a string is a known kind of digest, identifier, number, word or path.
+    """Whether a string is a known kind of digest, identifier, number, path or alphabet.
 
-    Random keys of 20 or more characters mix digits, capitals and small letters
-    throughout; names have few such changes.
+    Words and names need no rule of their own, as they have long tokens.
     """
     if UUID.fullmatch(text) or (len(text) in DIGEST_LENGTHS and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text)):
         return True
-    kinds = [bool(re.search(kind, text)) for kind in ("[0-9]", "[A-Z]", "[a-z]")]
-    return sum(kinds) < 2 or not kinds[0] or len(re.findall(r"[0-9]+|[A-Z]+|[a-z]+", text)) < len(text) / 5
+    in_order = sum(ord(b) - ord(a) == 1 for a, b in zip(text, text[1:]))
+    return not re.search("[A-Za-z]", text) or PATH.fullmatch(text) is not None or 2 * in_order > len(text)
 
 
 def find_spans(text: str, tokenizer: tiktoken.Encoding, most_per_token: float) -> list[tuple[int, int, str]]:

@@ -114,6 +114,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == {1: "see [SECRET] here", 2: 'é [SECRET]" end', 3: None, 4: rows[3][1], 5: "[SECRET]"}
 
 
+def test_random_letters_are_secrets():
+    tokenizer = secret_scan.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    # made-up keys, then names, paths and numbers
+    for text in ("qZxVkJwPqMzBtRfHgDnC", "XKQJZVWPHGTRMBDFNCLS", "qzxvkjwpqmzbtrfhgdn7"):
+        assert secret_scan.find_spans(text, tokenizer, 2.0) == [(0, 3, 20)]
+    for text in ("AbstractSingletonProxyFactoryBean", "rechtsschutzversicherungsgesellschaften", "src/a/b/c/d/e/f/g/h/i/j", "abcdefghijklmnopqrstuvwxyz", "31415926535897932384626"):
+        assert secret_scan.find_spans(text, tokenizer, 2.0) == []
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))
