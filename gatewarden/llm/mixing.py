@@ -1,8 +1,9 @@
 """Mixing a corpus to target token shares per domain, with DataFrame functions only.
 
-Documents seldom belong wholly to one domain. A naive Bayes classifier over
-hashed words, trained on a table of labelled documents, gives each document a
-probability for every domain. A nonnegative least-squares fit then finds a rate
+Documents seldom belong wholly to one domain. A naive Bayes classifier, trained on
+a table of labelled documents, gives each document a probability for every domain.
+It looks at which hashed words a document holds, and weighs down those whose link to
+a domain may be chance: a few telling words can mark a long text. A nonnegative least-squares fit then finds a rate
 for each document such that the expected tokens of every domain match its target.
 
 The fit is a projected gradient descent over all documents. In each step Spark
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from gatewarden.llm.quality_rules import words
 from gatewarden.llm.tables import stored
 
-BUCKETS = 4096
+BUCKETS = 1 << 16
+EVIDENCE = 8.0  # of the log-likelihood ratio test: a word with this much counts half
 
 
 def word_buckets(text: str = "text") -> Column:
@@ -32,41 +34,55 @@ def word_buckets(text: str = "text") -> Column:
 
 
 def train_domains(documents: DataFrame, labelled: DataFrame, domains: int, most_rows: int) -> tuple[list[float], list[list[float]]]:
-    """Log priors, and log word-bucket probabilities per domain.
+    """Per domain: the log odds of a document without words, and what each word bucket adds.
 
     Learns from the documents of the `most_rows` labels with the lowest hash of
     their doc_id; these labels, at most `most_rows` pairs of numbers, are broadcast.
     """
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    texts = documents.join(F.broadcast(sample), "doc_id").select("domain", F.explode(F.concat(F.array(F.lit(-1)), word_buckets())).alias("bucket"))
-    rows, counts = [0] * domains, [[0.5] * BUCKETS for _ in range(domains)]
+    buckets = F.concat(F.array(F.lit(-1)), F.array_distinct(word_buckets()))
+    texts = documents.join(F.broadcast(sample), "doc_id").select("domain", F.explode(buckets).alias("bucket"))
+    rows, counts = np.zeros((domains, 1)), np.zeros((domains, BUCKETS))
     for domain, bucket, n in texts.groupBy("domain", "bucket").agg(F.count("*")).collect():
         if bucket < 0:  # one such row stands for each document
             rows[domain] = n
         else:
-            counts[domain][bucket] += n
-    priors = [math.log((n + 1) / (sum(rows) + domains)) for n in rows]
-    return priors, [[math.log(n / sum(bucket)) for n in bucket] for bucket in counts]
+            counts[domain, bucket] = n
+    trust = bucket_trust(rows, counts)
+    chance = (counts + 0.5) / (rows + 1)
+    start = np.log((rows[:, 0] + 1) / (rows.sum() + domains)) + (trust * np.log(1 - chance)).sum(axis=1)
+    return start.tolist(), (trust * np.log(chance / (1 - chance))).tolist()
+
+
+def bucket_trust(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per bucket, from 0 to 1: how surely its share of documents differs between domains."""
+    held, share = counts.sum(axis=0), rows / max(rows.sum(), 1)
+
+    def term(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    ratio = 2 * (term(counts, held * share) + term(held - counts, held * (1 - share))).max(axis=0)
+    power = np.maximum(ratio, 0) ** 2
+    return power / (power + EVIDENCE**2)
 
 
 def evidence(weights: list[float]) -> Column:
     """The sum of the weights of a document's buckets."""
     # one text constant, folded when planning, instead of a column for each number
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    table = F.split(F.lit(",".join(f"{weight:.3g}" for weight in weights)), ",").cast("array<double>")
     return F.aggregate("buckets", F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
 
 
 def memberships(documents: DataFrame, model: tuple[list[float], list[list[float]]]) -> DataFrame:
     """(doc_id, tokens, shares): each document's words and domain probabilities.
 
-    The words of one text aren't independent, so their mean evidence counts as
-    that of `sqrt(tokens)` words; this keeps memberships soft. Texts without
-    words have null shares.
+    Texts without words have null shares.
     """
-    priors, weights = model
-    counted = documents.select("doc_id", word_buckets().alias("buckets"))
-    sums = counted.select("doc_id", F.size("buckets").cast("long").alias("tokens"), F.array(*map(evidence, weights)).alias("sums"))
-    scores = F.array(*(F.lit(prior) + F.get("sums", F.lit(k)) / F.sqrt("tokens") for k, prior in enumerate(priors)))
+    starts, weights = model
+    counted = documents.select("doc_id", word_buckets().alias("all"))
+    distinct = counted.select("doc_id", F.size("all").cast("long").alias("tokens"), F.array_distinct("all").alias("buckets"))
+    sums = distinct.select("doc_id", "tokens", F.array(*map(evidence, weights)).alias("sums"))
+    scores = F.array(*(F.lit(start) + F.get("sums", F.lit(k)) for k, start in enumerate(starts)))
     scored = sums.select("doc_id", "tokens", F.when(F.col("tokens") > 0, scores).alias("scores"))
     powers = scored.select("doc_id", "tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("powers"))
     total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)

@@ -149,6 +149,13 @@ def test_mixing_reaches_its_targets(spark, documents):
     assert len(mixing.resample(documents, documents.select("doc_id", (documents.doc_id % 3).alias("rate"))).collect()) == sum(i % 3 for i in range(documents.count()))
 
 
+def test_few_telling_words_mark_a_long_text(spark):
+    rows = [(i, prose(i, 400) + (" vilify scorn" if i % 8 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(300)], "doc_id long, domain int")
+    rates = mixing.mixing_rates(spark.createDataFrame(rows, "doc_id long, text string"), labels, [0.98, 0.02], kept=[0]).collect()
+    assert all((r.shares[1] > 0.5) == (r.doc_id % 8 == 0) for r in rates if r.doc_id >= 300)
+
+
 def test_packing_round_trip(documents, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(documents, capacity=64).collect()
