@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewarden.llm import embedding_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, token_output, toxicity
+from gatewarden.llm import (
+    byte_bpe,
+    embedding_dedup,
+    lm_scoring,
+    mixing,
+    ngram_join,
+    packing,
+    quality_rules,
+    resampling,
+    secret_scan,
+    sharding,
+    spelling,
+    token_output,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +84,21 @@ def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = sharding.shuffle_into_shards(rows, shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much they resemble the benchmark."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), percent=10, least_words=20)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text they decode to."""
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read(spark, tables_dir, "documents")))
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def usual_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the documents with its most frequent near spelling."""
+    return spelling.spelling_groups(read(spark, tables_dir, "documents"))

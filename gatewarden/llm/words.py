@@ -7,7 +7,7 @@ prefix sums, so no step runs once per word in Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,19 @@ def powers(base: int, count: int) -> np.ndarray:
     return _powers[base][:count]
 
 
+class Remembered(dict):
+    """The values of a function for recent keys; once it holds `most`, it forgets them all."""
+
+    def __init__(self, function: Callable, most: int):
+        self.function, self.most = function, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 class Words(NamedTuple):
     """Hashes of all words; those of text i are hashes[bounds[i]:bounds[i + 1]]."""
 
@@ -78,6 +91,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             first = last
 
 
+def each_text(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
+    """A batch's texts as UTF-8; null is empty."""
+    for text in pc.fill_null(batch.column(column).cast(pa.large_binary()), b""):
+        yield text.as_py()
+
+
 def hash_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> Words:
     """Hash every word of every text; `breaks` tells for each byte value whether it separates words."""
     data, at = text_bytes(texts)
@@ -130,3 +149,16 @@ def list_column(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     if values.dtype == np.uint64:
         values = values.view(np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+def split_words(data: bytes, limit: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a text whose separators are all spaces, about `limit` bytes at a time.
+
+    A text of any length needs no more memory than its longest word or `limit`.
+    """
+    first = 0
+    while first < len(data):
+        last = data.find(b" ", first + limit)
+        last = len(data) if last < 0 else last
+        yield data[first:last].split()
+        first = last
