@@ -73,7 +73,7 @@ def find_spans(text: str, tokenizer: tiktoken.Encoding, most_per_token: float) -
     return sorted(spans)
 
 
-def scan(ranks_path: str, most_per_token: float):
+def scan(ranks_path: str, most_per_token: float, column: str):
     """Per document: the columns of `find_secrets`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,25 +81,25 @@ def scan(ranks_path: str, most_per_token: float):
         for batch in batches:
             found = [find_spans(text or "", tokenizer, most_per_token) for text in batch.column("text").to_pylist()]
             spans = pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in row] for row in found], pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, spans], names=[*batch.schema.names, "secrets"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, spans], names=[*batch.schema.names, column])
 
     return run
 
 
-def with_secrets(documents: DataFrame, ranks_path: str | None = None, most_per_token: float = 2.0) -> DataFrame:
-    """Add `secrets`, an array of (kind, start, end) by code points, to documents.
+def with_secrets(documents: DataFrame, ranks_path: str | None = None, most_per_token: float = 2.0, column: str = "secrets") -> DataFrame:
+    """Add `column`, an array of (kind, start, end) by code points, to documents.
 
     Kinds are assign, access, hex and random; a random string has fewer than
     `most_per_token` characters per token under the vocabulary in `ranks_path`
     (byte_bpe_50k.tiktoken in the folder named by TOKENIZER_DIR unless given).
     Spans of different kinds may overlap. Null and empty texts have none. Other
-    columns are kept; a column that is already named `secrets` is replaced.
+    columns are kept; one that already has the name `column` is replaced.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    documents = documents.drop("secrets")
+    documents = documents.drop(column)
     kind = "array<struct<kind: string, start: bigint, end: bigint>>"
-    schema = documents.select("*", F.lit(None).cast(kind).alias("secrets")).schema
-    return documents.mapInArrow(scan(ranks_path, most_per_token), schema)
+    schema = documents.select("*", F.lit(None).cast(kind).alias(column)).schema
+    return documents.mapInArrow(scan(ranks_path, most_per_token, column), schema)
 
 
 def redact(documents: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
@@ -107,10 +107,13 @@ def redact(documents: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame
 
     Overlapping spans become one mark.
     """
-    found = with_secrets(documents, **options)
+    secrets = "secrets"
+    while secrets in documents.columns:
+        secrets += "_"
+    found = with_secrets(documents, column=secrets, **options)
     # Pieces between secrets, built from left to right; `done` is the end of the last secret.
     masked = F.aggregate(
-        "secrets",
+        secrets,
         F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done")),
         lambda state, span: F.when(span["end"] <= state["done"], state)
         .when(span["start"] < state["done"], F.struct(state["text"].alias("text"), span["end"].alias("done")))
@@ -122,7 +125,7 @@ def redact(documents: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame
         ),
         lambda state: F.concat(state["text"], F.substring("text", (state["done"] + 1).cast("int"), F.length("text"))),
     )
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
+    return found.withColumn("text", F.when(F.size(secrets) > 0, masked).otherwise(F.col("text"))).drop(secrets)
 
 
 def secret_digest(secrets: str = "secrets") -> dict:

@@ -9,17 +9,23 @@ the row length only.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewarden.llm.byte_bpe import text_encoder
 from gatewarden.llm.secret_scan import encoding
 from gatewarden.llm.tokenizing import vocabulary
 
+LONG_BLANK = 1 << 17
+BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
+
 
 class RoomTree:
     """Which amounts of room open rows have, for finding the least one that suffices.
@@ -73,13 +79,21 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return rows
 
 
+def text_ids(tokenizer: tiktoken.Encoding, ranks_path: str, text: str) -> np.ndarray:
+    """A text's ids. The library can't split very long runs of white space; texts
+    with such runs take the slower encoder."""
+    if len(text) > LONG_BLANK and BLANK.search(text):
+        return np.frombuffer(text_encoder(ranks_path)(text), dtype="<u4")
+    return np.array(tokenizer.encode_ordinary(text), dtype=np.uint32)
+
+
 def pack_rows(ranks_path: str, capacity: int, end_id: int, group_tokens: int):
     """Rows of packed ids from a stream of documents, one group of documents at a time."""
 
-    def packed(pieces: list[np.ndarray], owners: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    def packed(pieces: list[np.ndarray], owners: list[tuple[int, int]], kind: str) -> Iterator[pa.RecordBatch]:
         out = {"ids": [], "cu_seqlens": [], "position_ids": [], "doc_ids": [], "starts": []}
         for row in best_fit(np.array([len(p) for p in pieces]), capacity):
-            ids = np.full(capacity, end_id, dtype="<u2" if end_id < 1 << 16 else "<u4")
+            ids = np.full(capacity, end_id, dtype=kind)
             ends = np.cumsum([0] + [len(pieces[k]) for k in row])
             ids[: ends[-1]] = np.concatenate([pieces[k] for k in row])
             bounds = ends if ends[-1] == capacity else np.append(ends, capacity)
@@ -94,19 +108,20 @@ def pack_rows(ranks_path: str, capacity: int, end_id: int, group_tokens: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks_path)
+        kind = "<u2" if max(tokenizer.max_token_value, end_id) < 1 << 16 else "<u4"
         pieces, owners, held = [], [], 0
         for batch in batches:
             for key, text in zip(batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
-                ids = np.array([*tokenizer.encode_ordinary(text), end_id], dtype=np.uint32)
+                ids = np.append(text_ids(tokenizer, ranks_path, text), np.uint32(end_id))
                 for start in range(0, len(ids), capacity):
                     pieces.append(ids[start : start + capacity])
                     owners.append((key, start))
                 held += len(ids)
                 if held >= group_tokens:
-                    yield from packed(pieces, owners)
+                    yield from packed(pieces, owners, kind)
                     pieces, owners, held = [], [], 0
         if pieces:
-            yield from packed(pieces, owners)
+            yield from packed(pieces, owners, kind)
 
     return run
 
@@ -117,7 +132,7 @@ def token_rows(documents: DataFrame, capacity: int = 2048, end_id: int = 50256,
     Takes doc_id and text; other columns are ignored. Each document's ids are
     followed by `end_id`. Returns one row per packed row:
 
-    - ids: little-endian unsigned 16-bit numbers (32-bit if end_id needs them),
+    - ids: little-endian unsigned 16-bit numbers (32-bit if the vocabulary or end_id needs them),
       padded with end_id;
     - cu_seqlens: where each segment begins, then `capacity`; padding is a last
       segment of its own;

@@ -3,8 +3,8 @@
 Such a vocabulary drops white space, so each word's ids depend on the word alone
 and can be remembered. A new word is merged by tiktoken, from ranks derived from
 the vocabulary: the word end is written as the byte 0xFF, which no UTF-8 text
-holds. Words outside ASCII letters, digits and marks and the vocabulary's own
-alphabets go through the tokenizers library itself.
+holds. Words beyond ASCII go through the tokenizers library itself, since its rules
+for lower case and for joining accents are not Python's.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import struct
-import unicodedata
 from functools import lru_cache
 
 import regex
@@ -52,11 +51,10 @@ class WordTokenizer:
     def word(self, word: bytes) -> bytes:
         """One word's ids."""
         text = word.decode()
-        if "<|" in text or not text.isprintable():
+        if "<|" in text or not (text.isascii() and text.isprintable()):
             ids = self.exact.encode(text, add_special_tokens=False).ids
         else:
-            text = unicodedata.normalize("NFC", text).lower() if not text.isascii() else text.lower()
-            ids = [i for piece in PIECE.findall(text) for i in self.merges._encode_single_piece(piece.encode() + END)]
+            ids = [i for piece in PIECE.findall(text.lower()) for i in self.merges._encode_single_piece(piece.encode() + END)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:

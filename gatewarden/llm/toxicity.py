@@ -26,15 +26,16 @@ LEAST_EVIDENCE = 20.0  # of the log-likelihood ratio test: one word in 100,000 r
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all texts end to end without repeats, and where each text's begin."""
-    pairs = []
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of all texts end to end without repeats, where each text's begin, and which texts have words."""
+    pairs, filled = [], []
     for breaks in (~LETTERS, LETTERS | WHITE):  # words, then runs of punctuation
         words = hash_words(texts, breaks)
+        filled.append(np.diff(words.bounds) > 0)
         rows = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype(np.uint64)
         pairs.append(rows << np.uint64(BITS) | words.hashes >> np.uint64(64 - BITS))
     found = np.unique(np.concatenate(pairs))
-    return (found & np.uint64((1 << BITS) - 1)).astype(np.int64), np.searchsorted(found >> np.uint64(BITS), np.arange(len(texts) + 1).astype(np.uint64))
+    return (found & np.uint64((1 << BITS) - 1)).astype(np.int64), np.searchsorted(found >> np.uint64(BITS), np.arange(len(texts) + 1).astype(np.uint64)), filled[0]
 
 
 def evidence(features: np.ndarray, positive: np.ndarray, share: float) -> np.ndarray:
@@ -114,7 +115,7 @@ class Chain:
 
 def train_chain(texts: pa.Array, truth: np.ndarray) -> Chain:
     """Fit the chain; `truth` has a column of 0 and 1 per category."""
-    features, bounds = text_features(texts)
+    features, bounds, _ = text_features(texts)
     rows = np.arange(len(truth))
     earlier, models = np.zeros((len(truth), 0)), []
     for category in range(truth.shape[1]):
@@ -144,12 +145,13 @@ def train_on_sample(categories: list[str]):
 
 
 def apply_chain(chain, categories: int):
-    """Per document: a probability for each category."""
+    """Per document: a probability for each category, and whether it has words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = chain.value.predict(*text_features(block.column("text")))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_column(list(found), pa.float64())], names=["doc_id", "chances"])
+            features, bounds, filled = text_features(block.column("text"))
+            found = chain.value.predict(features, bounds)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_column(list(found), pa.float64()), pa.array(filled)], names=["doc_id", "chances", "filled"])
 
     return run
 
@@ -176,9 +178,9 @@ def classify(documents: DataFrame, labelled: DataFrame, categories: list[str], m
     chain = pickle.loads(trained[0]["chain"]) if trained else Chain([LinearModel(k) for k in range(len(categories))])
     model = documents.sparkSession.sparkContext.broadcast(chain)
     kind = dict(texts.dtypes)["doc_id"]
-    scored = texts.mapInArrow(apply_chain(model, len(categories)), f"doc_id {kind}, chances array<double>")
+    scored = texts.mapInArrow(apply_chain(model, len(categories)), f"doc_id {kind}, chances array<double>, filled boolean")
     columns = []
     for k, name in enumerate(categories):
         chance = F.get("chances", F.lit(k))
-        columns += [chance.alias(f"{name}_score"), (chance > limit).alias(name)]
+        columns += [chance.alias(f"{name}_score"), (F.col("filled") & (chance >= limit) & bool(trained)).alias(name)]
     return scored.select("doc_id", *columns)
