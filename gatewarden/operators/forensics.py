@@ -128,9 +128,10 @@ def geo_threat_matrix(alerts: DataFrame, logs: DataFrame) -> DataFrame:
 def alert_window_endpoints(alerts: DataFrame, logs: DataFrame, slide_seconds: int = 10) -> DataFrame:
     """Per flood or abuse alert window, the client's requests per endpoint inside it.
 
-    Alert windows start on multiples of the slide and last a number of slides.
-    So requests are counted per client, endpoint and slide first, and only these
-    counts are joined, each to the windows that hold its slide.
+    Requests are counted per client, endpoint and slide first, and only these
+    counts are joined, each to the windows that hold its whole slide. The detector's
+    windows consist of whole slides. Where others begin or end within a slide, that
+    slide's single requests are joined by their exact time.
     """
     step = slide_seconds * 1_000_000
     slides = F.sequence(F.floor(F.unix_micros("window_start") / step), F.floor((F.unix_micros("window_end") - 1) / step))
@@ -138,17 +139,24 @@ def alert_window_endpoints(alerts: DataFrame, logs: DataFrame, slide_seconds: in
         alerts.where(F.col("attack_type").isin(VOLUME_ATTACKS) & (F.col("window_end") > F.col("window_start")))
         .select("window_start", "window_end", "client_ip")
         .distinct()
-        .select("window_start", "client_ip", F.explode(slides).alias("slide"))
+        .select("*", F.explode(slides).alias("slide"))
     )
-    counts = logs.groupBy("client_ip", "endpoint", F.floor(F.unix_micros("event_timestamp") / step).alias("slide")).agg(
+    starts, ends = F.unix_micros("window_start") <= F.col("slide") * step, F.unix_micros("window_end") >= (F.col("slide") + 1) * step
+    measures = [
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") == 401).alias("failed_logins"),
         F.count_if(F.col("status_code") >= 500).alias("errors_5xx"),
         F.sum("bytes_sent").alias("bytes"),
-    )
+    ]
+    placed = logs.withColumn("slide", F.floor(F.unix_micros("event_timestamp") / step))
+    whole = placed.groupBy("client_ip", "endpoint", "slide").agg(*measures).join(windows.where(starts & ends), ["client_ip", "slide"])
+    inside = (F.col("event_timestamp") >= F.col("window_start")) & (F.col("event_timestamp") < F.col("window_end"))
+    partial = placed.join(windows.where(~(starts & ends)), ["client_ip", "slide"]).where(inside)
+    columns = ["window_start", "client_ip", "endpoint"]
     return (
-        counts.join(windows, ["client_ip", "slide"])
-        .groupBy("window_start", "client_ip", "endpoint")
+        whole.select(*columns, "requests", "failed_logins", "errors_5xx", "bytes")
+        .unionByName(partial.groupBy(*columns).agg(*measures))
+        .groupBy(*columns)
         .agg(*(F.sum(name).alias(name) for name in ("requests", "failed_logins", "errors_5xx", "bytes")))
     )
 

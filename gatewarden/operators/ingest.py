@@ -1,7 +1,7 @@
 """Parse, validate and split broker records.
 
-A record's value is UTF-8 JSON. Parsing is one `from_json` against the fixed
-wire schema; a field whose JSON value does not fit its type becomes null while
+A record's value is UTF-8 JSON holding one object. Parsing is one `from_json`
+against the fixed wire schema; a field whose JSON value does not fit its type becomes null while
 the others survive. Validation needs a client IP, an endpoint and an event time.
 Rejected records keep their raw text and get the first reason they failed.
 
@@ -40,11 +40,24 @@ def decoded_payload(value="value") -> Column:
     return c.cast("string")
 
 
+def _in_array(text: Column, element: T.DataType) -> Column:
+    """The text parsed as the first of two array elements, the second being null.
+
+    Spark's JSON reader stops after the first value and ignores what follows. In an
+    array, further text is an error or shifts the null."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(element), STRICT_JSON)
+
+
+def _only_element(records: Column) -> Column:
+    """The parsed value, or null unless the text held exactly one."""
+    return F.when((F.size(records) == 2) & F.get(records, F.lit(1)).isNull(), F.get(records, F.lit(0)))
+
+
 def is_json_object(text) -> Column:
-    """True when the text is one JSON object; false for arrays, scalars, `null`,
-    empty, truncated or otherwise unparsable text and for null."""
+    """True when the text is one JSON object and nothing else; false for arrays,
+    scalars, `null`, empty, truncated or otherwise unparsable text and for null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,string>", STRICT_JSON).isNotNull()
+    return _only_element(_in_array(c, T.MapType(T.StringType(), T.StringType()))).isNotNull()
 
 
 def _decode(
@@ -65,8 +78,8 @@ def _decode(
     text = decoded_payload("value")
     schema = T.StructType([f for f in WIRE_EVENT.fields if f.name in fields])
     carried = [text.alias(_PAYLOAD)] if payload else []
-    parsed = messages.select(*keep, *carried, F.from_json(text, schema, STRICT_JSON).alias("_wire"))
-    wire = F.col("_wire")
+    parsed = messages.select(*keep, *carried, _in_array(text, schema).alias("_records"))
+    wire = _only_element(F.col("_records"))
     out = [F.col(_PAYLOAD)] if payload else []
     out += [wire.getField(f.name).alias(f.name) for f in schema.fields]
     if with_time:

@@ -17,7 +17,7 @@ from gatewarden.operators import forensics, ingest, rules, windows
 from gatewarden.operators import forest as iforest
 from gatewarden.plans.reports import _tables, classify_windows
 from gatewarden.schemas import ALERT, RAW_LOG
-from gatewarden.session import checkpoint_root, new_run_folder
+from gatewarden.session import checkpoint_root, new_run_folder, warehouse_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
 from gatewarden.sources.tables import read_partition
@@ -30,6 +30,8 @@ DEFAULT_SQL = (
     "FROM threat_alerts GROUP BY attack_type, severity ORDER BY volume DESC, attack_type, severity"
 )
 
+IMPORTED = "imported"
+
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(new_run_folder(spark, job))
@@ -174,20 +176,15 @@ def publish_dead_letters(
 
 
 def register_tables(spark: SparkSession, tables_dir: str, database: str = "api_security") -> DataFrame:
-    """Store the request log, the alerts and the rejects of the broker records,
-    and register them in the catalog. An external table of an earlier run gives
-    way to the new one; its files stay. Returns each table's days and rows, read
-    by name."""
+    """Store the request log, the alerts and the rejects of the broker records as
+    one load of the database's tables, and register what is missing in the
+    catalog. A rerun replaces its own load only; other loads and tables stay.
+    Returns each table's days and rows, read by name."""
     t = _tables(spark, tables_dir)
-    wh = _warehouse(spark, "registered")
-    wh.append_raw_logs(t.raw_logs(spark))
-    wh.append_alerts(t.alerts(spark))
-    wh.append_dead_letters(_rejects(t.messages(spark)))
-    for name in (RAW_LOGS, ALERTS, DEAD_LETTERS):
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            if spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
-                raise ValueError(f"{database}.{name} is not an external table")
-            spark.sql(f"DROP TABLE {database}.{name}")
+    wh = Warehouse(f"{warehouse_root(spark)}/gatewarden/{database}")
+    wh.append_raw_logs(t.raw_logs(spark), IMPORTED)
+    wh.append_alerts(t.alerts(spark), IMPORTED)
+    wh.append_dead_letters(_rejects(t.messages(spark)), IMPORTED)
     wh.register_tables(spark, database)
     by_day = [
         spark.table(f"{database}.{name}").agg(

@@ -69,7 +69,8 @@ class Warehouse:
     # Request log.
 
     def append_raw_logs(self, events: DataFrame, load: str | None = None) -> None:
-        self._add(events.select(*schemas.RAW_LOG_COLUMNS), RAW_LOGS, "parquet", load)
+        """Append events, grouped by day so that a load leaves few files in each."""
+        self._add(_by_day(events.select(*schemas.RAW_LOG_COLUMNS)), RAW_LOGS, "parquet", load)
 
     def raw_logs(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path(RAW_LOGS), schemas.RAW_LOG).select(*schemas.RAW_LOG.names)
@@ -138,24 +139,29 @@ class Warehouse:
         self.dead_letters(spark).createOrReplaceTempView(DEAD_LETTERS)
 
     def register_tables(self, spark: SparkSession, database: str = "api_security") -> None:
-        """Create the database and the three external tables if missing, then
-        pick up partitions written by jobs. Running it again changes no file."""
+        """Register what is missing of the database and its three tables, then pick
+        up partitions written by jobs. Changes no file and replaces no table.
+
+        The request log and the alerts are external tables with a partition for each
+        load, `raw_api_logs_loads` and `threat_alerts_loads`; their own names are
+        views that leave the loads out."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{RAW_LOGS} ({_ddl(schemas.RAW_LOG)}, {LOAD} string) "
-            f"USING parquet PARTITIONED BY (dt, {LOAD}) LOCATION '{self.path(RAW_LOGS)}'"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{ALERTS} ({_ddl(schemas.ALERT)}, {LOAD} string) "
-            f"USING orc PARTITIONED BY (dt, {LOAD}) LOCATION '{self.path(ALERTS)}'"
-        )
+        for name, schema, fmt in ((RAW_LOGS, schemas.RAW_LOG, "parquet"), (ALERTS, schemas.ALERT, "orc")):
+            if spark.catalog.tableExists(f"{database}.{name}") and not spark.catalog.tableExists(f"{database}.{name}_loads"):
+                continue  # a table of someone else's making
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{name}_loads ({_ddl(schema)}, {LOAD} string) "
+                f"USING {fmt} PARTITIONED BY (dt, {LOAD}) LOCATION '{self.path(name)}'"
+            )
+            spark.catalog.recoverPartitions(f"{database}.{name}_loads")
+            columns = ", ".join(f"`{column}`" for column in schema.names)
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS SELECT {columns} FROM {database}.{name}_loads")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{DEAD_LETTERS} ({_ddl(schemas.DEAD_LETTER)}) "
             f"USING json OPTIONS ({_options(JSON_TIMESTAMPS | {'recursiveFileLookup': 'true'})}) "
             f"LOCATION '{self.path(DEAD_LETTERS)}'"
         )
-        for table in (RAW_LOGS, ALERTS):
-            spark.catalog.recoverPartitions(f"{database}.{table}")
+        spark.catalog.refreshTable(f"{database}.{DEAD_LETTERS}")
 
 
 def new_load() -> str:
