@@ -1,47 +1,33 @@
 """Hybrid classification: rules first, then the isolation forest, then the
 rolling z-score.
 
-All three verdicts derive from the same window measures: the rules and the
-forest score are projections and the rolling z-score is one window function,
-so the measures are computed once and never joined back to themselves. The
-window function sorts one client's window rows, at most one per slide.
+The rules and the forest score are projections of the window measures. The rolling
+z-score also needs each client's previous windows: from a table they come with
+`baseline.with_prior_windows`, on a stream from state (`streaming.verdicts`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewarden.functions import labels
 from gatewarden.operators import rules
-from gatewarden.operators.baseline import guarded_z
+from gatewarden.operators.baseline import PRIOR, prior_z, with_prior_windows
 from gatewarden.operators.forest import ForestArrays, forest_score_column
 from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
+def scored(known: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Windows with the statistics of their previous windows, judged by the rules,
+    and whether the forest (`forest_hit`) and the rolling z-score (`z_hit`) flag them."""
+    flags = {"forest_hit": F.col("forest_score") > settings.anomaly_cut, "z_hit": prior_z() > settings.z_multiplier}
+    return rules.classify_windows(known, settings, keep=PRIOR).withColumn("forest_score", forest_score_column(forest)).withColumns(flags)
+
+
 def verdicts(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """Each window's rule verdict and whether the forest (`forest_hit`) and the
-    rolling z-score (`z_hit`) flag it."""
-    classified = rules.classify_windows(metrics, settings)
-    prior = Window.partitionBy("client_ip").orderBy("window_start").rowsBetween(-settings.z_samples, -1)
-    scored = classified.select(
-        "window_start",
-        "client_ip",
-        "total_requests",
-        "attack_type",
-        "severity",
-        "anomaly_score",
-        forest_score_column(forest).alias("forest_score"),
-        F.count("total_requests").over(prior).alias("n_prior"),
-        F.avg("total_requests").over(prior).alias("prior_mean"),
-        F.stddev_samp("total_requests").over(prior).alias("prior_stddev"),
-    )
-    z = F.when(F.col("n_prior") < 2, F.lit(0.0)).otherwise(
-        guarded_z(F.col("total_requests"), F.col("prior_mean"), F.col("prior_stddev"))
-    )
-    return scored.withColumns(
-        {"forest_hit": F.col("forest_score") > F.lit(settings.anomaly_cut), "z_hit": z > F.lit(settings.z_multiplier)}
-    )
+    """All three verdicts of each stored window."""
+    return scored(with_prior_windows(metrics, settings), forest, settings)
 
 
 def alert_agreement(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -57,14 +43,13 @@ def alert_agreement(metrics: DataFrame, forest: ForestArrays, settings: Detector
     return counts.withColumn("agreement", F.col("agreed_windows") / F.col("alert_windows"))
 
 
-def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def classify(judged: DataFrame, settings: DetectorSettings = DEFAULTS, keep: list[str] = rules.KEY) -> DataFrame:
     """Rule attack types first, then ML_ANOMALY above the forest cut, then
     STATISTICAL_ANOMALY above the rolling z multiplier, else NONE."""
     rule_hit = F.col("attack_type") != labels.NO_ATTACK
     ml_hit, z_hit = F.col("forest_hit"), F.col("z_hit")
-    return verdicts(metrics, forest, settings).select(
-        "window_start",
-        "client_ip",
+    return judged.select(
+        *keep,
         F.when(rule_hit, F.col("attack_type"))
         .when(ml_hit, F.lit(labels.ML_ANOMALY))
         .when(z_hit, F.lit(labels.STATISTICAL_ANOMALY))
@@ -76,3 +61,8 @@ def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: Detector
         .otherwise(F.lit(settings.quiet_score))
         .alias("anomaly_score"),
     )
+
+
+def hybrid_classify(metrics: DataFrame, forest: ForestArrays, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """One attack type, severity and score for every stored window."""
+    return classify(verdicts(metrics, forest, settings), settings)

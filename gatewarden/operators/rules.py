@@ -89,12 +89,13 @@ def attack_type_of(flags: dict[str, Column]) -> tuple[Column, Column]:
     return attack.otherwise(F.lit(labels.NO_ATTACK)), severity.otherwise(F.lit("LOW"))
 
 
-def classify_windows(metrics: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def classify_windows(metrics: DataFrame, settings: DetectorSettings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every window with its attack type, severity and rule score (0.95 for an
-    attack, 0.05 for none)."""
+    attack, 0.05 for none). `keep` names further columns to carry through."""
     attack, severity = attack_type_of({name: make(settings) for name, make in FLAGS.items()})
     return metrics.select(
         *METRIC_FIELDS,
+        *keep,
         attack.alias("attack_type"),
         severity.alias("severity"),
         F.when(attack != labels.NO_ATTACK, F.lit(settings.attack_score))

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from gatewarden.operators import baseline as stats
 from gatewarden.operators import forensics, ingest, rules, windows
 from gatewarden.operators import forest as iforest
-from gatewarden.plans.reports import _tables, classify_windows
-from gatewarden.schemas import ALERT, RAW_LOG
+from gatewarden.plans.reports import _tables, classify_windows, trained_forest
+from gatewarden.schemas import ALERT, BASELINE_WINDOWS, RAW_LOG
 from gatewarden.session import checkpoint_root, new_run_folder, warehouse_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources import topics
-from gatewarden.sources.tables import read_partition
+from gatewarden.sources.tables import TableSet, read_partition
 from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, RAW_LOGS, Warehouse, upsert_alerts
 from gatewarden.streaming import jobs as streams
+from gatewarden.streaming.verdicts import start_verdicts
 from gatewarden.streaming.sources import TableReplay, message_files
 
 DEFAULT_SQL = (
@@ -209,6 +210,22 @@ def repair_log_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.raw_logs(spark)
 
 
+def refresh_baseline(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Build a new baseline from the request log: every window that overlaps no
+    attack, neither an archived alert nor a window that a rule flags now. It is
+    stored as `baseline_windows`, which the statistics and the forest can read."""
+    checkpoint_root(spark)
+    t = _tables(spark, tables_dir)
+    classified = classify_windows(spark, tables_dir, settings).checkpoint()  # read twice below
+    columns = ["window_start", "window_end", "client_ip"]
+    attacks = rules.alerts(classified).select(*columns).union(t.alerts(spark).select(*columns))
+    quiet = stats.quiet_windows(classified, attacks, settings)
+    stored = TableSet(new_run_folder(spark, "baseline"))
+    names = [name for name in BASELINE_WINDOWS.names if name != "baseline_id"]
+    quiet.select(F.monotonically_increasing_id().alias("baseline_id"), *names).write.parquet(stored.path("baseline_windows"))
+    return stored.baseline(spark)
+
+
 def iforest_fit(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Train the forest on the quiet-week baseline and store it as Parquet."""
     model = iforest.fit_forest(_tables(spark, tables_dir).baseline(spark), settings)
@@ -270,6 +287,15 @@ def stream_detect_alerts(spark: SparkSession, tables_dir: str, settings: Detecto
     return r.paths.warehouse.alerts(spark)
 
 
+def stream_hybrid_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream the broker records to a verdict on every closed window, by rules, then
+    forest, then rolling z-score; all but NONE also become alerts."""
+    forest = trained_forest(spark, tables_dir, settings)
+    r = _Replay(spark, tables_dir, "stream-hybrid")
+    r.run(lambda s: [start_verdicts(s, forest, r.paths, settings), streams.start_dead_letters(s, r.paths)])
+    return r.paths.warehouse.verdicts(spark)
+
+
 def stream_alert_updates(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Stream every update of an alert window, as update mode emits it."""
     r = _Replay(spark, tables_dir, "stream-updates")

@@ -24,14 +24,17 @@ from datetime import date, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatewarden import schemas
+from gatewarden.functions.timecols import utc_day
 from gatewarden.session import checkpoint_root
 from gatewarden.sources.tables import read_partition, read_table
 
 RAW_LOGS = "raw_api_logs"
 ALERTS = "threat_alerts"
 DEAD_LETTERS = "dead_letter_events"
+VERDICTS = "window_verdicts"
 LOAD = "load_id"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # the folder value of a null dt
 DAYS_AT_ONCE = 8
@@ -92,6 +95,18 @@ class Warehouse:
     def alert_day(self, spark: SparkSession, day: str) -> DataFrame:
         return read_partition(spark, self.path(ALERTS), schemas.ALERT, day, "orc").select(*schemas.ALERT.names)
 
+    # Verdicts on every closed window, attack or not.
+
+    def append_verdicts(self, verdicts: DataFrame, load: str | None = None) -> None:
+        rows = verdicts.withColumn("dt", utc_day("window_start")).select(*schemas.ALERT_COLUMNS)
+        self._add(_by_day(rows), VERDICTS, "parquet", load)
+
+    def verdicts(self, spark: SparkSession, load: str | None = None) -> DataFrame:
+        """All verdicts, or those of one load."""
+        stored = T.StructType([*schemas.ALERT.fields, T.StructField(LOAD, T.StringType())])
+        rows = read_table(spark, self.path(VERDICTS), stored)
+        return (rows.where(F.col(LOAD) == load) if load else rows).select(*schemas.ALERT.names)
+
     def replace_alert_days(self, spark: SparkSession, alerts: DataFrame, first: str, last: str) -> None:
         """Make the dt partitions first..last hold exactly `alerts` rows of those
         days; other partitions are untouched. Days with no rows end up empty."""

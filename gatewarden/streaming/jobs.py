@@ -63,14 +63,17 @@ def watermarked_events(messages: DataFrame, settings: DetectorSettings = DEFAULT
     return valid.withWatermark("event_timestamp", settings.watermark_delay)
 
 
-def _start_loads(rows: DataFrame, store, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_loads(rows: DataFrame, store, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Store each micro-batch with `store(batch, load)`. The load is named by the
     batch and by the id that Spark keeps in the checkpoint, so a stream begun anew
     never replaces the loads of an older one."""
 
+    query = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query = batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
-        store(batch, f"stream-{query}-{batch_id}")
+        if not query:  # Spark writes it when the query starts
+            query.append(batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"])
+        store(batch, f"stream-{query[0]}-{batch_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(write_batch)
     return _trigger(writer, trigger).start()
@@ -112,14 +115,14 @@ def start_dead_letters(messages: DataFrame, paths: StreamPaths, trigger: dict |
     micro-batch also reports its record, valid and rejected counts."""
     prepared = with_batch_counters(prepared_stream(messages, ingest.VALIDATION_FIELDS))
     letters = ingest.dead_letters(prepared)
-    return _start_loads(letters, paths.warehouse.append_dead_letters, paths.checkpoint(DEAD_LETTERS), trigger)
+    return start_loads(letters, paths.warehouse.append_dead_letters, paths.checkpoint(DEAD_LETTERS), trigger)
 
 
 def start_raw_log_ingest(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Append valid events to the dt-partitioned Parquet request log. No
     watermark applies: late and far-future events are stored like any other."""
     stored = ingest.stored_events(ingest.valid_events(prepared_stream(messages, payload=False)))
-    return _start_loads(stored, paths.warehouse.append_raw_logs, paths.checkpoint(RAW_LOGS), trigger)
+    return start_loads(stored, paths.warehouse.append_raw_logs, paths.checkpoint(RAW_LOGS), trigger)
 
 
 def alert_stream(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -133,7 +136,7 @@ def start_alert_table(
     messages: DataFrame, paths: StreamPaths, settings: DetectorSettings = DEFAULTS, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each window's final alert once to the ORC alert table."""
-    return _start_loads(alert_stream(messages, settings), paths.warehouse.append_alerts, paths.checkpoint(ALERTS), trigger)
+    return start_loads(alert_stream(messages, settings), paths.warehouse.append_alerts, paths.checkpoint(ALERTS), trigger)
 
 
 def alert_update_stream(messages: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
