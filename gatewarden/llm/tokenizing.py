@@ -3,8 +3,8 @@
 Such a vocabulary drops white space, so each word's ids depend on the word alone
 and can be remembered. A new word is merged by tiktoken, from ranks derived from
 the vocabulary: the word end is written as the byte 0xFF, which no UTF-8 text
-holds. Words beyond ASCII go through the tokenizers library itself, since its rules
-for lower case and for joining accents are not Python's.
+holds. Words beyond Latin-1 go through the tokenizers library itself, since its
+rules for lower case and for joining accents are not Python's.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 END = b"\xff"
+LAST_LATIN = "\xff"
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""")
 MOST_WORDS = 1 << 20  # remembered per Python worker
 
@@ -51,7 +52,7 @@ class WordTokenizer:
     def word(self, word: bytes) -> bytes:
         """One word's ids."""
         text = word.decode()
-        if "<|" in text or not (text.isascii() and text.isprintable()):
+        if "<|" in text or max(text) > LAST_LATIN or not text.isprintable():
             ids = self.exact.encode(text, add_special_tokens=False).ids
         else:
             ids = [i for piece in PIECE.findall(text.lower()) for i in self.merges._encode_single_piece(piece.encode() + END)]
