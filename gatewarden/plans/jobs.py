@@ -12,8 +12,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewarden.functions import sql as functions
 from gatewarden.operators import baseline as stats
-from gatewarden.operators import forensics, ingest, rules, windows
+from gatewarden.operators import forensics, ingest, redrive, rules, windows
 from gatewarden.operators import forest as iforest
 from gatewarden.plans.reports import _tables, classify_windows, trained_forest
 from gatewarden.schemas import ALERT, BASELINE_WINDOWS, RAW_LOG
@@ -23,14 +24,25 @@ from gatewarden.sources import topics
 from gatewarden.sources.tables import TableSet, read_partition
 from gatewarden.sources.warehouse import ALERTS, DEAD_LETTERS, RAW_LOGS, Warehouse, upsert_alerts
 from gatewarden.streaming import jobs as streams
-from gatewarden.streaming.verdicts import start_verdicts
+from gatewarden.streaming.corrections import correct_alerts, start_log_with_late_events
 from gatewarden.streaming.sources import TableReplay, message_files
+from gatewarden.streaming.verdicts import start_verdicts
 
 DEFAULT_SQL = (
     "SELECT attack_type, severity, count(*) AS alerts, sum(total_requests) AS volume "
     "FROM threat_alerts GROUP BY attack_type, severity ORDER BY volume DESC, attack_type, severity"
 )
 
+RULE_TYPES_SQL = """
+SELECT attack_type, rule_type, severity_of(rule_type) AS rule_severity, count(*) AS alerts, count(DISTINCT evidence) AS evidence_texts
+FROM (
+  SELECT attack_type,
+    attack_type_of(total_requests, failed_logins, error_5xx_count, avg_response_time, total_bytes) AS rule_type,
+    evidence_of(attack_type, total_requests, failed_logins, error_5xx_count, avg_response_time, total_bytes) AS evidence
+  FROM threat_alerts)
+GROUP BY attack_type, rule_type
+"""
+
 IMPORTED = "imported"
 
 
@@ -140,14 +152,25 @@ def sql_query(
 ) -> DataFrame:
     """Run an ad-hoc SQL statement over `raw_api_logs`, `threat_alerts` and
     `dead_letter_events` (the rejects of the broker records), with named
-    parameters bound by Spark rather than pasted into the text."""
+    parameters bound by Spark rather than pasted into the text. Statements can call
+    the detection rules (see `functions.sql`)."""
     t = _tables(spark, tables_dir)
     t.raw_logs(spark).createOrReplaceTempView("raw_api_logs")
     t.alerts(spark).createOrReplaceTempView("threat_alerts")
     _rejects(t.messages(spark)).createOrReplaceTempView("dead_letter_events")
+    functions.register_functions(spark)
     return spark.sql(statement, args or {})
 
 
+def register_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the rules as SQL functions and show them on the alert archive: for
+    each stored attack type and the type its measures give now, the number of rows
+    and of different evidence texts."""
+    functions.register_functions(spark)
+    _tables(spark, tables_dir).alerts(spark).createOrReplaceTempView("threat_alerts")
+    return spark.sql(RULE_TYPES_SQL)
+
+
 def _published(records: DataFrame, bootstrap: str | None, topic: str) -> DataFrame:
     if bootstrap:
         topics.publish(records, bootstrap, topic)
@@ -210,6 +233,19 @@ def repair_log_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.raw_logs(spark)
 
 
+def redrive_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the rejected broker records again more leniently, append what can be
+    recovered to the request log and keep the rest as dead letters. Returns the
+    recovered events with their msg_id."""
+    checkpoint_root(spark)
+    messages = ingest.prepare(_tables(spark, tables_dir).messages(spark), keep=("msg_id", "arrival_ts"), fields=ingest.VALIDATION_FIELDS)
+    recovered, left = redrive.redrive(ingest.dead_letters(messages, keep=("msg_id",)).checkpoint())
+    wh = _warehouse(spark, "redrive")
+    wh.append_raw_logs(recovered)
+    wh.append_dead_letters(left)
+    return recovered
+
+
 def refresh_baseline(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Build a new baseline from the request log: every window that overlaps no
     attack, neither an archived alert nor a window that a rule flags now. It is
@@ -296,6 +332,21 @@ def stream_hybrid_alerts(spark: SparkSession, tables_dir: str, settings: Detecto
     return r.paths.warehouse.verdicts(spark)
 
 
+def correct_late_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Stream the broker records to alerts, keep the events that came too late, and
+    correct the alerts with them. Returns the alerts of all closed windows."""
+    r = _Replay(spark, tables_dir, "correct-late")
+    r.run(
+        lambda s: [
+            streams.start_alert_table(s, r.paths, settings),
+            start_log_with_late_events(s, r.paths, settings),
+            streams.start_dead_letters(s, r.paths),
+        ]
+    )
+    correct_alerts(spark, r.paths.warehouse, settings)
+    return r.paths.warehouse.alerts(spark)
+
+
 def stream_alert_updates(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Stream every update of an alert window, as update mode emits it."""
     r = _Replay(spark, tables_dir, "stream-updates")

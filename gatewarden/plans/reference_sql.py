@@ -586,3 +586,47 @@ FROM raw_api_logs
 UNION ALL SELECT 'threat_alerts', 'dt', count(DISTINCT dt), count(*) FROM threat_alerts
 UNION ALL SELECT 'dead_letter_events', NULL, 0, count(*) FROM ({DEAD_LETTERS_SQL})
 """
+
+RECONCILE_ALERTS_SQL = f"""
+WITH old AS ({MERGE_ALERT_UPDATES_SQL}), new AS ({DETECT_ALERTS_SQL})
+SELECT coalesce(old.window_start, new.window_start) AS window_start, coalesce(old.client_ip, new.client_ip) AS client_ip,
+  CASE WHEN new.client_ip IS NULL THEN 'ARCHIVE_ONLY' WHEN old.client_ip IS NULL THEN 'LOGS_ONLY'
+    WHEN (old.total_requests, old.failed_logins, old.error_5xx_count, old.avg_response_time, old.total_bytes, old.attack_type)
+      IS NOT DISTINCT FROM (new.total_requests, new.failed_logins, new.error_5xx_count, new.avg_response_time, new.total_bytes, new.attack_type)
+    THEN 'SAME' ELSE 'DIFFERENT' END AS status,
+  old.attack_type AS archived_type, new.attack_type AS recomputed_type,
+  old.total_requests AS archived_requests, new.total_requests AS recomputed_requests
+FROM old FULL JOIN new ON old.window_start = new.window_start AND old.client_ip = new.client_ip
+"""
+
+THRESHOLD_BACKTEST_SQL = f"""
+WITH m AS ({WINDOW_METRICS_SQL}),
+f AS (SELECT unnest([0.5, 1.0, 2.0]::DECIMAL(4,1)[]) AS factor),
+judged AS (
+  SELECT 'DDoS_ATTACK' AS attack_type, factor, 100 * factor AS threshold, client_ip, total_requests > 100 * factor AS hit FROM m, f
+  UNION ALL SELECT 'BRUTE_FORCE', factor, 10 * factor, client_ip, failed_logins > 10 * factor FROM m, f
+  UNION ALL SELECT 'ENDPOINT_ABUSE', factor, 50 * factor, client_ip, total_requests > 50 * factor AND avg_response_time > 1000 FROM m, f
+  UNION ALL SELECT 'HTTP_5XX_SPIKE', factor, 0.20 * factor, client_ip, total_requests > 10 AND error_5xx_count * 100 > total_requests * 20 * factor FROM m, f
+  UNION ALL SELECT 'PAYLOAD_EXFILTRATION', factor, 10485760 * factor, client_ip, total_bytes > 10485760 * factor FROM m, f)
+SELECT attack_type, factor::DOUBLE AS factor, threshold::DOUBLE AS threshold,
+  count(*) FILTER (WHERE hit) AS windows, count(DISTINCT client_ip) FILTER (WHERE hit) AS clients
+FROM judged GROUP BY ALL
+"""
+
+REGISTER_FUNCTIONS_SQL = """
+WITH judged AS (
+  SELECT *,
+    CASE WHEN total_requests > 100 THEN 'DDoS_ATTACK' WHEN failed_logins > 10 THEN 'BRUTE_FORCE'
+      WHEN total_requests > 50 AND avg_response_time > 1000 THEN 'ENDPOINT_ABUSE'
+      WHEN total_requests > 10 AND error_5xx_count * 5 > total_requests THEN 'HTTP_5XX_SPIKE'
+      WHEN total_bytes > 10485760 THEN 'PAYLOAD_EXFILTRATION' ELSE 'NONE' END AS rule_type,
+    CASE WHEN total_requests = 0 THEN NULL ELSE CASE attack_type WHEN 'DDoS_ATTACK' THEN total_requests WHEN 'BRUTE_FORCE' THEN failed_logins
+      WHEN 'ENDPOINT_ABUSE' THEN avg_response_time WHEN 'HTTP_5XX_SPIKE' THEN error_5xx_count * 100 // total_requests
+      WHEN 'PAYLOAD_EXFILTRATION' THEN total_bytes // 1048576 END END AS evidence
+  FROM threat_alerts)
+SELECT attack_type, rule_type,
+  CASE rule_type WHEN 'DDoS_ATTACK' THEN 'CRITICAL' WHEN 'BRUTE_FORCE' THEN 'HIGH' WHEN 'ENDPOINT_ABUSE' THEN 'MEDIUM'
+    WHEN 'HTTP_5XX_SPIKE' THEN 'MEDIUM' WHEN 'PAYLOAD_EXFILTRATION' THEN 'HIGH' ELSE 'LOW' END AS rule_severity,
+  count(*) AS alerts, count(DISTINCT evidence) AS evidence_texts
+FROM judged GROUP BY ALL
+"""

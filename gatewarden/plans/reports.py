@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewarden.operators import baseline as stats
-from gatewarden.operators import forensics, forest, ingest, monitoring, patterns, rules, traffic, windows
+from gatewarden.operators import forensics, forest, ingest, monitoring, patterns, reviews, rules, traffic, windows
 from gatewarden.session import configure
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.tables import TableSet
@@ -392,3 +392,14 @@ def alert_precision_by_type(
 
     trained = trained_forest(spark, tables_dir, settings, model_path)
     return alert_agreement(window_metrics(spark, tables_dir, settings), trained, settings)
+
+
+def reconcile_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """The live detector's alert archive compared with alerts recomputed from the request log."""
+    recomputed = rules.alerts(classify_windows(spark, tables_dir, settings))
+    return reviews.reconcile_alerts(_tables(spark, tables_dir).alerts(spark), recomputed)
+
+
+def threshold_backtest(spark: SparkSession, tables_dir: str, factors: tuple[float, ...] = (0.5, 1.0, 2.0)) -> DataFrame:
+    """How many windows and clients each rule would flag at looser and stricter thresholds."""
+    return reviews.threshold_backtest(window_metrics(spark, tables_dir), factors)

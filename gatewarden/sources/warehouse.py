@@ -35,6 +35,7 @@ RAW_LOGS = "raw_api_logs"
 ALERTS = "threat_alerts"
 DEAD_LETTERS = "dead_letter_events"
 VERDICTS = "window_verdicts"
+LATE_EVENTS = "late_requests"
 LOAD = "load_id"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # the folder value of a null dt
 DAYS_AT_ONCE = 8
@@ -69,14 +70,27 @@ class Warehouse:
             .save(self.path(table))
         )
 
+    def _read(self, spark: SparkSession, table: str, schema: T.StructType, load: str | None = None) -> DataFrame:
+        """A Parquet table, or one load of it, whose folders alone are then read."""
+        rows = read_table(spark, self.path(table), T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())]))
+        return (rows.where(F.col(LOAD) == load) if load else rows).select(*schema.names)
+
     # Request log.
 
     def append_raw_logs(self, events: DataFrame, load: str | None = None) -> None:
         """Append events, grouped by day so that a load leaves few files in each."""
         self._add(_by_day(events.select(*schemas.RAW_LOG_COLUMNS)), RAW_LOGS, "parquet", load)
 
-    def raw_logs(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path(RAW_LOGS), schemas.RAW_LOG).select(*schemas.RAW_LOG.names)
+    def raw_logs(self, spark: SparkSession, load: str | None = None) -> DataFrame:
+        """The whole request log, or one load of it."""
+        return self._read(spark, RAW_LOGS, schemas.RAW_LOG, load)
+
+    def append_late_events(self, events: DataFrame, load: str | None = None) -> None:
+        """Keep events that came after one of their windows had closed; the request log has them too."""
+        self._add(_by_day(events.select(*schemas.RAW_LOG_COLUMNS)), LATE_EVENTS, "parquet", load)
+
+    def late_events(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, LATE_EVENTS, schemas.RAW_LOG)
 
     def raw_log_day(self, spark: SparkSession, day: str) -> DataFrame:
         return read_partition(spark, self.path(RAW_LOGS), schemas.RAW_LOG, day).select(*schemas.RAW_LOG.names)
@@ -103,16 +117,14 @@ class Warehouse:
 
     def verdicts(self, spark: SparkSession, load: str | None = None) -> DataFrame:
         """All verdicts, or those of one load."""
-        stored = T.StructType([*schemas.ALERT.fields, T.StructField(LOAD, T.StringType())])
-        rows = read_table(spark, self.path(VERDICTS), stored)
-        return (rows.where(F.col(LOAD) == load) if load else rows).select(*schemas.ALERT.names)
+        return self._read(spark, VERDICTS, schemas.ALERT, load)
 
     def replace_alert_days(self, spark: SparkSession, alerts: DataFrame, first: str, last: str) -> None:
         """Make the dt partitions first..last hold exactly `alerts` rows of those
         days; other partitions are untouched. Days with no rows end up empty."""
-        self._replace_days(spark, alerts, days_between(first, last))
+        self.replace_days(spark, alerts, days_between(first, last))
 
-    def _replace_days(self, spark: SparkSession, alerts: DataFrame, days: list[str]) -> None:
+    def replace_days(self, spark: SparkSession, alerts: DataFrame, days: list[str]) -> None:
         """Replace all loads of these days. The rows are stored elsewhere first,
         so they may come from the table itself; each day then reads its own folder."""
         staged = f"{checkpoint_root(spark)}/alert-days-{uuid.uuid4().hex}"
@@ -218,4 +230,4 @@ def upsert_alerts(spark: SparkSession, warehouse: Warehouse, updates: DataFrame)
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = updates
-    warehouse._replace_days(spark, final_alert_updates(rows), days)
+    warehouse.replace_days(spark, final_alert_updates(rows), days)

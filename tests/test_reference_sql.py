@@ -10,6 +10,9 @@ from tests.support import assert_same, duck, rows_of_duck, rows_of_spark
 
 # (query function, reference SQL, whether the row order is part of the result)
 CASES = {
+    "reconcile_alerts": (reports.reconcile_alerts, reference_sql.RECONCILE_ALERTS_SQL, False),
+    "threshold_backtest": (reports.threshold_backtest, reference_sql.THRESHOLD_BACKTEST_SQL, False),
+    "register_functions": (jobs.register_functions, reference_sql.REGISTER_FUNCTIONS_SQL, False),
     "window_metrics": (reports.window_metrics, reference_sql.WINDOW_METRICS_SQL, False),
     "sliding_window_assign": (reports.sliding_window_assign, reference_sql.SLIDING_WINDOW_ASSIGN_SQL, False),
     "detect_ddos": (reports.detect_ddos, reference_sql.DETECT_DDOS_SQL, False),
