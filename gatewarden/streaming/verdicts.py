@@ -27,27 +27,28 @@ from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.warehouse import VERDICTS
 from gatewarden.streaming.jobs import StreamPaths, start_loads, watermarked_events
 
-# Executors get the processor with its code and need not have this package installed.
+# Executors get these functions with their code and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRIOR = T.StructType().add("n_prior", "long").add("prior_mean", "double").add("prior_stddev", "double")
 
 
-def prior_statistics(counts: np.ndarray, known: int, samples: int) -> pd.DataFrame:
+def prior_statistics(counts: np.ndarray, known: int, samples: int) -> dict[str, np.ndarray]:
     """Number, mean and sample deviation of up to `samples` counts before each one.
 
     The first `known` counts are earlier ones and get no row of their own.
     """
-    rows = []
-    for place in range(known, len(counts)):
-        prior = counts[max(0, place - samples) : place]
-        spread = float(prior.std(ddof=1)) if len(prior) > 1 else None
-        rows.append((len(prior), float(prior.mean()) if len(prior) else None, spread))
-    return pd.DataFrame(rows, columns=PRIOR.names)
+    padded = np.concatenate([np.full(samples, np.nan), counts])
+    prior = np.lib.stride_tricks.sliding_window_view(padded, samples)[known : len(counts)]
+    number = np.minimum(np.arange(known, len(counts)), samples)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = np.nansum(prior, axis=1) / number
+        spread = np.sqrt(np.nansum((prior - mean[:, None]) ** 2, axis=1) / (number - 1))
+    return {"n_prior": number, "prior_mean": mean, "prior_stddev": np.where(number > 1, spread, np.nan)}
 
 
 class PriorWindows(StatefulProcessor):
-    """Adds the statistics of a client's previous windows to its closed ones."""
+    """Adds the statistics of a client's previous windows to those that closed now."""
 
     def __init__(self, samples: int):
         self.samples = samples
@@ -58,10 +59,11 @@ class PriorWindows(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timers) -> Iterator[pd.DataFrame]:
         # Windows close in the order of their ends, so those of a micro-batch follow all earlier ones.
         closed = pd.concat(list(rows)).sort_values("window_start", ignore_index=True)
-        before = list(self.last.get()[0]) if self.last.exists() else []
-        counts = np.array([*before, *closed["total_requests"]], dtype="int64")
-        self.last.update((counts[-self.samples :].tolist(),))
-        yield pd.concat([closed, prior_statistics(counts, len(before), self.samples)], axis=1)
+        before = self.last.get()  # one call to the state server, as each costs a round trip
+        before = list(before[0]) if before else []
+        counts = np.concatenate([before, closed["total_requests"].to_numpy()])
+        self.last.update((counts[-self.samples :].astype("int64").tolist(),))
+        yield closed.assign(**prior_statistics(counts, len(before), self.samples))
 
     def close(self) -> None:
         pass
