@@ -3,6 +3,8 @@
 - Distributed credential guessing: 401s on one endpoint spread over many
   addresses, none of which crosses the per-client brute-force threshold (a
   botnet of one-off addresses).
+- Slow credential guessing: many 401s of one client within a day, never enough of
+  them in one window.
 - Endpoint error spikes: server errors concentrated on an endpoint across all
   its clients, which points at the service rather than at a client.
 - Client sessions: each client's activity split at idle gaps, with volume and
@@ -17,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatewarden.functions.timecols import MICROS_PER_HOUR
 from gatewarden.operators.baseline import guarded_z
+from gatewarden.operators.windows import window_metrics
 from gatewarden.settings import DEFAULTS, DetectorSettings
 
 
@@ -66,6 +70,46 @@ def distributed_login_failures(
     )
 
 
+def slow_login_guessing(logs: DataFrame, span_hours: float = 24, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Clients whose failed logins exceed the brute-force threshold within a long
+    span, though no single window does.
+
+    Returns every client with a failed login: their number, the most within any
+    `span_hours` hours (an instant just that long ago no longer counts), the first
+    instant that reaches it, and the most in one window.
+
+    Each failure adds one when it happens and takes one away a span later, so the
+    number within the span is a running sum. It is summed within each hour, on top of
+    the running sum of whole hours: no task sorts all failures of a busy client.
+    """
+    failures = logs.where(F.col("status_code") == 401)
+    at = F.unix_micros("event_timestamp")
+    changes = F.array(F.struct(at.alias("at"), F.lit(1).alias("step")), F.struct((at + int(span_hours * MICROS_PER_HOUR)).alias("at"), F.lit(-1).alias("step")))
+    steps = (
+        failures.select("client_ip", F.inline(changes))
+        .groupBy("client_ip", "at")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("failures"))
+        .withColumn("hour", F.floor(F.col("at") / MICROS_PER_HOUR))
+    )
+    earlier = Window.partitionBy("client_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = steps.groupBy("client_ip", "hour").agg(F.sum("step").alias("net"))
+    hours = hours.select("client_ip", "hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("client_ip", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = steps.withColumn("so_far", F.sum("step").over(within)).join(hours, ["client_ip", "hour"]).where("failures > 0")
+    peaks = counted.groupBy("client_ip").agg(
+        F.sum("failures").alias("failed_logins"), F.max(F.struct((F.col("before") + F.col("so_far")).alias("n"), (-F.col("at")).alias("first"))).alias("peak")
+    )
+    windows = window_metrics(failures, settings).groupBy("client_ip").agg(F.max("failed_logins").alias("peak_window"))
+    return peaks.join(windows, "client_ip").select(
+        "client_ip",
+        "failed_logins",
+        F.col("peak.n").alias("peak_failures"),
+        F.timestamp_micros(-F.col("peak.first")).alias("peak_end"),
+        "peak_window",
+        ((F.col("peak.n") > settings.failed_logins) & (F.col("peak_window") <= settings.failed_logins)).alias("is_slow_guessing"),
+    )
+
+
 def endpoint_error_spikes(logs: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Windows in which an endpoint, over all its clients, served more than the
     minimum volume with a 5xx share above the error rate (compared exactly)."""

@@ -1,15 +1,16 @@
-"""Checks of the detector itself: archived against recomputed alerts, and how many
-windows other thresholds would flag."""
+"""Checks of the detector itself: archived against recomputed alerts, how many
+windows other thresholds would flag, and what blocking alerted clients would stop."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewarden.functions import labels
+from gatewarden.functions.timecols import MICROS_PER_HOUR, MICROS_PER_SECOND
 from gatewarden.operators import rules
 from gatewarden.operators.forensics import final_alert_updates
 from gatewarden.schemas import METRIC_COLUMNS
@@ -69,3 +70,31 @@ def threshold_backtest(metrics: DataFrame, factors: Sequence[float] = (0.5, 1.0,
     table = spark.createDataFrame(wanted, "trial int, attack_type string, factor double, threshold double")
     found = table.join(counts, "trial", "left")
     return found.select("attack_type", "factor", "threshold", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("windows", "clients")))
+
+
+def block_backtest(alerts: DataFrame, logs: DataFrame, minutes: float = 60) -> DataFrame:
+    """What would have been stopped had every alert blocked its client from the end of
+    its window on, for `minutes` minutes.
+
+    Returns every alerted client: its requests, those stopped, those stopped that had
+    succeeded (status below 400), and for how long it was blocked. Overlapping blocks
+    are merged first, so a request meets one block at most. Blocks are cut at full
+    hours and joined by client and hour, which spreads a busy client over many tasks.
+    """
+    length = int(minutes * 60 * MICROS_PER_SECOND)
+    starts = alerts.select("client_ip", F.unix_micros("window_end").alias("start")).distinct()
+    # at most one row per client and window end, however busy the client
+    by_time = Window.partitionBy("client_ip").orderBy("start")
+    opens = F.coalesce((F.col("start") > F.lag("start").over(by_time) + length).cast("int"), F.lit(1))
+    numbered = starts.withColumn("opens", opens).withColumn("block", F.sum("opens").over(by_time))
+    blocks = numbered.groupBy("client_ip", "block").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"))
+    clients = blocks.groupBy("client_ip").agg((F.sum(F.col("end") - F.col("start")) / MICROS_PER_SECOND).alias("blocked_seconds"))
+
+    hours = F.sequence(F.floor(F.col("start") / MICROS_PER_HOUR), F.floor(F.col("end") / MICROS_PER_HOUR))
+    pieces = blocks.select("client_ip", "start", "end", F.explode(hours).alias("hour"))
+    requests = logs.select("client_ip", "status_code", F.unix_micros("event_timestamp").alias("at")).withColumn("hour", F.floor(F.col("at") / MICROS_PER_HOUR))
+    stopped = requests.join(pieces, ["client_ip", "hour"]).where("at >= start AND at < end")
+    stopped = stopped.groupBy("client_ip").agg(F.count("*").alias("stopped"), F.count_if(F.col("status_code") < 400).alias("stopped_ok"))
+    sent = logs.groupBy("client_ip").agg(F.count("*").alias("requests"))
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("requests", "stopped", "stopped_ok")]
+    return clients.join(sent, "client_ip", "left").join(stopped, "client_ip", "left").select("client_ip", *counts, "blocked_seconds")

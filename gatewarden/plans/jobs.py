@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatewarden.functions import sql as functions
 from gatewarden.operators import baseline as stats
-from gatewarden.operators import forensics, ingest, redrive, rules, windows
+from gatewarden.operators import forensics, ingest, redrive, rules, trends, windows
 from gatewarden.operators import forest as iforest
 from gatewarden.plans.reports import _tables, classify_windows, trained_forest
 from gatewarden.schemas import ALERT, BASELINE_WINDOWS, RAW_LOG
@@ -262,6 +262,26 @@ def refresh_baseline(spark: SparkSession, tables_dir: str, settings: DetectorSet
     return stored.baseline(spark)
 
 
+def rolling_baseline(spark: SparkSession, tables_dir: str, half_life: float = 7.0, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Keep each client's traffic baseline current. The quiet week gives the first one;
+    the quiet windows of the request log are then added to it without reading the
+    week again. Each step is stored in a folder of its own, so it can be repeated."""
+    folder, stored = new_run_folder(spark, "client-baseline"), None
+    for step, added in enumerate([_tables(spark, tables_dir).baseline(spark), refresh_baseline(spark, tables_dir, settings)]):
+        trends.add_to_client_baseline(stored, added, half_life).write.parquet(f"{folder}/step-{step}")
+        stored = spark.read.schema(trends.CLIENT_BASELINE).parquet(f"{folder}/step-{step}")
+    return trends.client_baseline_figures(stored)
+
+
+def geo_threat_trend(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Store a summary of each day's clients, then answer the weekly threat map of
+    every day from these alone."""
+    t = _tables(spark, tables_dir)
+    path = new_run_folder(spark, "client-sketches")
+    trends.daily_client_sketches(t.alerts(spark), t.raw_logs(spark)).hint("rebalance", "dt").write.partitionBy("dt").parquet(path)
+    return trends.geo_threat_trend(spark.read.schema("side string, name string, clients binary, dt string").parquet(path), days)
+
+
 def iforest_fit(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Train the forest on the quiet-week baseline and store it as Parquet."""
     model = iforest.fit_forest(_tables(spark, tables_dir).baseline(spark), settings)

@@ -630,3 +630,67 @@ SELECT attack_type, rule_type,
   count(*) AS alerts, count(DISTINCT evidence) AS evidence_texts
 FROM judged GROUP BY ALL
 """
+
+BLOCK_BACKTEST_SQL = """
+WITH b AS (SELECT DISTINCT client_ip, epoch_us(window_end) AS s, epoch_us(window_end) + 3600000000 AS e FROM threat_alerts),
+uncovered AS (
+  SELECT client_ip, s, least(e, coalesce(lead(s) OVER (PARTITION BY client_ip ORDER BY s), e)) AS e FROM b),
+t AS (SELECT client_ip, sum(e - s) / 1000000 AS blocked_seconds FROM uncovered GROUP BY client_ip),
+l AS (
+  SELECT client_ip, status_code, EXISTS (
+    SELECT 1 FROM b WHERE b.client_ip = r.client_ip AND epoch_us(r.event_timestamp) >= b.s AND epoch_us(r.event_timestamp) < b.e) AS hit
+  FROM raw_api_logs r),
+c AS (
+  SELECT client_ip, count(*) AS requests, count(*) FILTER (WHERE hit) AS stopped, count(*) FILTER (WHERE hit AND status_code < 400) AS stopped_ok
+  FROM l GROUP BY client_ip)
+SELECT t.client_ip, coalesce(requests, 0) AS requests, coalesce(stopped, 0) AS stopped, coalesce(stopped_ok, 0) AS stopped_ok,
+  CAST(blocked_seconds AS DOUBLE) AS blocked_seconds
+FROM t LEFT JOIN c ON t.client_ip = c.client_ip
+"""
+
+SLOW_LOGIN_GUESSING_SQL = f"""
+WITH f AS (SELECT client_ip, event_timestamp AS t FROM raw_api_logs WHERE status_code = 401),
+n AS (
+  SELECT a.client_ip, a.t, count(*) AS n
+  FROM (SELECT DISTINCT client_ip, t FROM f) a JOIN f ON f.client_ip = a.client_ip AND f.t <= a.t AND epoch_us(f.t) > epoch_us(a.t) - 86400000000
+  GROUP BY a.client_ip, a.t),
+p AS (SELECT client_ip, max(n) AS peak_failures FROM n GROUP BY client_ip),
+m AS (SELECT client_ip, max(failed_logins) AS peak_window FROM ({WINDOW_METRICS_SQL}) GROUP BY client_ip)
+SELECT p.client_ip, (SELECT count(*) FROM f WHERE f.client_ip = p.client_ip) AS failed_logins, peak_failures,
+  (SELECT min(t) FROM n WHERE n.client_ip = p.client_ip AND n.n = peak_failures) AS peak_end, peak_window,
+  peak_failures > 10 AND peak_window <= 10 AS is_slow_guessing
+FROM p JOIN m ON p.client_ip = m.client_ip
+"""
+
+ROLLING_BASELINE_SQL = f"""
+WITH m AS ({WINDOW_METRICS_SQL}),
+attacks AS (
+  SELECT window_start, window_end, client_ip FROM threat_alerts UNION SELECT window_start, window_end, client_ip FROM ({DETECT_ALERTS_SQL})),
+w AS (
+  SELECT client_ip, window_start, total_requests FROM baseline_windows
+  UNION ALL
+  SELECT client_ip, window_start, total_requests FROM m WHERE NOT EXISTS (
+    SELECT 1 FROM attacks a WHERE a.client_ip = m.client_ip AND a.window_start < m.window_end AND a.window_end > m.window_start)),
+d AS (SELECT client_ip, total_requests AS x, epoch_us(window_start) // 86400000000 AS day FROM w),
+l AS (SELECT client_ip, max(day) AS last, count(*) AS n FROM d GROUP BY client_ip),
+f AS (SELECT d.client_ip, x, last, n, power(0.5, (last - day) / 7.0) AS w FROM d JOIN l ON d.client_ip = l.client_ip),
+a AS (SELECT client_ip, sum(w * x) / sum(w) AS mean FROM f GROUP BY client_ip),
+s AS (
+  SELECT f.client_ip, n, last, mean, sqrt(n / greatest(n - 1, 1) * sum(w * (x - mean) * (x - mean)) / sum(w)) AS deviation
+  FROM f JOIN a ON f.client_ip = a.client_ip GROUP BY f.client_ip, n, last, mean)
+SELECT client_ip, n AS windows, CAST(DATE '1970-01-01' + CAST(last AS INTEGER) AS VARCHAR) AS last_day, mean AS mean_requests,
+  CASE WHEN deviation < 0.000001 THEN 0 ELSE deviation END AS stddev_requests
+FROM s
+"""
+
+GEO_THREAT_TREND_SQL = """
+WITH a AS (SELECT DISTINCT epoch_us(window_start) // 86400000000 AS d, attack_type, client_ip FROM threat_alerts),
+r AS (SELECT DISTINCT epoch_us(event_timestamp) // 86400000000 AS d, country, client_ip FROM raw_api_logs),
+days AS (SELECT d AS day FROM a UNION SELECT d FROM r),
+sa AS (SELECT DISTINCT day, attack_type, client_ip FROM days JOIN a ON d BETWEEN day - 6 AND day),
+sr AS (SELECT DISTINCT day, country, client_ip FROM days JOIN r ON d BETWEEN day - 6 AND day),
+n AS (SELECT sa.day, country, attack_type, count(*) AS n FROM sa JOIN sr ON sa.day = sr.day AND sa.client_ip = sr.client_ip GROUP BY ALL),
+p AS (SELECT x.day, country, attack_type FROM (SELECT DISTINCT day, country FROM sr) x JOIN (SELECT DISTINCT day, attack_type FROM sa) y ON x.day = y.day)
+SELECT CAST(DATE '1970-01-01' + CAST(p.day AS INTEGER) AS VARCHAR) AS day, p.country, p.attack_type, coalesce(n, 0) AS unique_attackers
+FROM p LEFT JOIN n ON p.day = n.day AND p.country IS NOT DISTINCT FROM n.country AND p.attack_type = n.attack_type
+"""

@@ -403,3 +403,14 @@ def reconcile_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSet
 def threshold_backtest(spark: SparkSession, tables_dir: str, factors: tuple[float, ...] = (0.5, 1.0, 2.0)) -> DataFrame:
     """How many windows and clients each rule would flag at looser and stricter thresholds."""
     return reviews.threshold_backtest(window_metrics(spark, tables_dir), factors)
+
+
+def block_backtest(spark: SparkSession, tables_dir: str, minutes: float = 60) -> DataFrame:
+    """What blocking every alerted client for an hour would have stopped."""
+    t = _tables(spark, tables_dir)
+    return reviews.block_backtest(t.alerts(spark), t.raw_logs(spark), minutes)
+
+
+def slow_login_guessing(spark: SparkSession, tables_dir: str, span_hours: float = 24, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Clients with many failed logins in a day, though no window crosses the threshold."""
+    return patterns.slow_login_guessing(_tables(spark, tables_dir).raw_logs(spark), span_hours, settings)

@@ -10,6 +10,10 @@ from tests.support import assert_same, duck, rows_of_duck, rows_of_spark
 
 # (query function, reference SQL, whether the row order is part of the result)
 CASES = {
+    "block_backtest": (reports.block_backtest, reference_sql.BLOCK_BACKTEST_SQL, False),
+    "slow_login_guessing": (reports.slow_login_guessing, reference_sql.SLOW_LOGIN_GUESSING_SQL, False),
+    "rolling_baseline": (jobs.rolling_baseline, reference_sql.ROLLING_BASELINE_SQL, False),
+    "geo_threat_trend": (jobs.geo_threat_trend, reference_sql.GEO_THREAT_TREND_SQL, False),
     "reconcile_alerts": (reports.reconcile_alerts, reference_sql.RECONCILE_ALERTS_SQL, False),
     "threshold_backtest": (reports.threshold_backtest, reference_sql.THRESHOLD_BACKTEST_SQL, False),
     "register_functions": (jobs.register_functions, reference_sql.REGISTER_FUNCTIONS_SQL, False),
