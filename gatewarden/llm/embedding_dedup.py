@@ -1,14 +1,20 @@
 """Near-duplicate embeddings by a dual traversal of cover trees.
 
 Unit vectors with a cosine of at least c lie within a distance of sqrt(2 - 2c).
-The vectors are hashed into blocks of bounded size, and Spark joins each pair of
-blocks in a task of its own. A task builds a cover tree over its vectors: the
-centres of a level lie further apart than its radius, every vector is within the
-radius of its centre, and radii halve from level to level. Two trees are then
-descended together. A pair of nodes is dropped when its centres are further
-apart than the sum of their covering radii and the wanted distance, which no pair
-of vectors below them can then make up for. Pairs that remain are compared
-exactly, in double precision.
+A cover tree has levels: the centres of a level lie further apart than its radius,
+every vector is within the radius of its centre, and radii halve from level to
+level. A pair of nodes is dropped when its centres are further apart than the sum
+of their covering radii and the wanted distance, which no pair of vectors below them
+can then make up for.
+
+1. Equal vectors are compared once, as one vector with a number of copies.
+2. The upper levels come from a sample of bounded size. Every vector belongs to the
+   nearest centre of one level, its node, and is also sent to those earlier nodes
+   whose vectors it may be close to: by the node's covering radius, and by its
+   distance to the plane halfway between the two centres.
+3. Spark gives each node a task, or several if it has many vectors. A task builds
+   the levels below for its vectors and descends two trees together. Pairs that
+   remain are compared exactly, in double precision.
 
 A task returns how many partners each vector has and a spanning forest of the
 links, never the pairs themselves.
@@ -16,6 +22,8 @@ links, never the pairs themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +33,7 @@ from gatewarden.llm.components import connected_components
 from gatewarden.llm.tables import stored
 
 BLOCK_ROWS = 4096
+SAMPLE_ROWS = 4096  # also the most nodes that the upper levels can have
 TRIAL_ROWS = 64
 SLACK = 1e-2  # trees use single precision; exact comparisons decide
 
@@ -124,13 +133,100 @@ def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+def upper_nodes(sample: np.ndarray, wanted: int, distance: float) -> np.ndarray:
+    """About `wanted` centres for all vectors, from the first level of the sample's
+    cover tree that has as many."""
+    levels = cover_tree(sample, distance / 2)
+    centres = next((level.centres for level in levels if len(level.centres) >= wanted), levels[-1].centres)
+    # children of one parent lie together, so even steps leave out no region
+    return sample[centres[np.unique(np.linspace(0, len(centres) - 1, min(wanted, len(centres))).astype(int))]].astype(np.float64)
+
+
+def by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, rows, unit vectors) for up to 1,024 vectors of one length at a time."""
+    sizes = batch.column("size").to_numpy()
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        for first in range(0, len(rows), 1024):
+            some = rows[first : first + 1024]
+            vectors = batch.column("vector").take(pa.array(some)).flatten().to_numpy().reshape(-1, size)
+            yield size, some, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def measure_nodes(centres):
+    """Per batch, length and node: the distance from its centre to its farthest vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reach = {}
+            for size, _, vectors in by_size(batch):
+                if size in centres.value:
+                    cosine = vectors @ centres.value[size].T
+                    # of centres equally near, rounding may choose another one later
+                    own = cosine >= cosine.max(axis=1, keepdims=True) - 1e-9
+                    found = np.where(own, np.sqrt(np.maximum(2 - 2 * cosine, 0)), -1.0).max(axis=0)
+                    reach[size] = np.maximum(reach.get(size, -1.0), found)
+            for size, found in reach.items():
+                nodes = np.flatnonzero(found >= 0)
+                yield pa.RecordBatch.from_pydict({"size": pa.array([size] * len(nodes), pa.int32()), "node": pa.array(nodes, pa.int32()), "reach": found[nodes]})
+
+    return run
+
+
+def place_vectors(centres, reach, distance: float):
+    """Add each vector's node, and the earlier nodes that may hold vectors within `distance`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home, visits = np.zeros(batch.num_rows, dtype=np.int32), [[]] * batch.num_rows
+            for size, rows, vectors in by_size(batch):
+                if size not in centres.value:
+                    continue  # all vectors of this length are one node
+                nodes = centres.value[size]
+                cosine = vectors @ nodes.T
+                own = cosine.argmax(axis=1)
+                apart = np.sqrt(np.maximum(2 - 2 * (nodes @ nodes.T), 0))[own]
+                best = cosine[np.arange(len(rows)), own][:, None]
+                near = np.sqrt(np.maximum(2 - 2 * cosine, 0)) <= reach.value[size] + distance + SLACK
+                near &= best - cosine <= (distance + SLACK) * apart + 1e-6
+                near &= np.arange(len(nodes)) < own[:, None]
+                home[rows] = own
+                for row, some in zip(rows.tolist(), near):
+                    visits[row] = np.flatnonzero(some).tolist()
+            columns = [*batch.columns, pa.array(home), pa.array(visits, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "home", "visits"])
+
+    return run
+
+
+def in_nodes(usable: DataFrame, classes: DataFrame, least: float, block_rows: int) -> DataFrame:
+    """Place different vectors in the nodes of the upper levels; see the module's text."""
+    distance, context = float(np.sqrt(2 - 2 * least)), usable.sparkSession.sparkContext
+    total = usable.count()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("size", F.col("vector").cast("array<float>")).toArrow() if total > block_rows else None
+    centres = {}
+    for batch in sample.combine_chunks().to_batches() if sample else []:
+        sizes = batch.column("size").to_numpy()
+        for size in np.unique(sizes).tolist():
+            rows = batch.filter(pa.array(sizes == size)).column("vector").flatten().to_numpy().reshape(-1, size)
+            wanted = -(-len(rows) * total // (len(sizes) * block_rows))
+            centres[size] = upper_nodes(rows / np.linalg.norm(rows, axis=1, keepdims=True), wanted, distance)
+    nodes = context.broadcast(centres)
+    reach = {size: np.full(len(found), -np.inf) for size, found in centres.items()}
+    if centres:
+        measured = usable.select("size", "vector").mapInArrow(measure_nodes(nodes), "size int, node int, reach double")
+        for size, node, far in measured.groupBy("size", "node").agg(F.max("reach")).collect():
+            reach[size][node] = far
+    return classes.mapInArrow(place_vectors(nodes, context.broadcast(reach), distance), "vec_id long, vector array<double>, size int, copies long, home int, visits array<int>")
+
+
 def compare_blocks(least: float):
     """Links between two blocks: rows (a, b, n) with b null for a's number of
-    partners, and with n 0 for an edge of the spanning forest."""
+    partners, copies counting, and with n 0 for an edge of the spanning forest."""
 
     def run(table: pa.Table) -> pa.Table:
         own = table.column("own").to_numpy()
-        keys = table.column("vec_id").to_numpy()
+        keys, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
         width = table.column("size")[0].as_py()
         vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, width)
         vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -143,7 +239,8 @@ def compare_blocks(least: float):
         a, b = left[a], right[b]
         a, b = a[a != b], b[a != b]
         # within one block every pair is found from both sides
-        partners = np.bincount(a, minlength=len(keys)) + (np.bincount(b, minlength=len(keys)) if i != j else 0)
+        partners = np.bincount(a, copies[b], len(keys)) + (np.bincount(b, copies[a], len(keys)) if i != j else 0)
+        partners = partners.astype(np.int64)
         label, before = np.arange(len(keys)), None
         while before is None or (label != before).any():
             before = label.copy()
@@ -163,7 +260,7 @@ def compare_blocks(least: float):
     return run
 
 
-def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, least: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link all vectors whose cosine is at least `least`.
 
     Takes vec_id and embedding; other columns are ignored. Returns one row for
@@ -172,7 +269,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     kept, true for one vector of each component. Null, empty and zero vectors
     and those with null, infinite or undefined components link to nothing, as
     do vectors of different lengths and rows without vec_id. Of rows that share
-    a vec_id, one is compared.
+    a vec_id, one is compared. `block_rows` is how many vectors a task compares with
+    as many others; it changes no result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -181,17 +279,30 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     largest = F.array_max(F.transform("vector", F.abs))
     usable = stored(usable.withColumn("_largest", largest).select("vec_id", F.transform("vector", lambda x: x / F.col("_largest")).alias("vector"), F.size("vector").alias("size")))
 
-    sizes = usable.groupBy("size").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = usable.join(sizes, "size").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = spread.select("vec_id", "vector", "size", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    classes = usable.groupBy("vector", "size").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select("vec_id", "vector", "size", "copies")
+    placed = stored(in_nodes(usable, classes, least, block_rows))
+    hosts = placed.select("vec_id", "vector", "size", "copies", F.col("home").alias("node"), F.lit(False).alias("guest"))
+    guests = placed.select("vec_id", "vector", "size", "copies", F.explode("visits").alias("node"), F.lit(True).alias("guest"))
+    spread = hosts.unionByName(guests)
+
+    # vectors of a node are compared with each other and with its guests, guests not among themselves
+    blocks = [F.ceil(F.count_if(which) / block_rows).cast("int").alias(name) for name, which in (("hosts", ~F.col("guest")), ("guests", F.col("guest")))]
+    counts = stored(spread.groupBy("size", "node").agg(*blocks).where("hosts > 0"))
+    own = F.when(F.col("guest"), F.col("hosts") + F.pmod(F.xxhash64("vec_id"), F.greatest("guests", F.lit(1)))).otherwise(F.pmod(F.xxhash64("vec_id"), "hosts")).cast("int")
+    others = F.sequence(F.lit(0), F.col("hosts") - 1 + F.when(F.col("guest"), 0).otherwise(F.col("guests")))
+    tasks = spread.join(counts, ["size", "node"]).withColumn("own", own).withColumn("other", F.explode(others))
+    tasks = tasks.select("vec_id", "vector", "copies", "size", "node", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     # comparing takes far longer than reading, so partitions follow the number of block pairs, not their bytes
-    pairs = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0] or 1
-    tasks = tasks.repartition(int(min(2 * pairs, 100_000)), "size", "i", "j")
-    found = stored(tasks.groupBy("size", "i", "j").applyInArrow(compare_blocks(least), "a long, b long, n long"))
-
-    counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "vec_id")
-    joined = rows.select("vec_id").join(counts, "vec_id", "left").join(components, "vec_id", "left")
-    labelled = joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    pairs = counts.agg(F.sum(F.col("hosts") * ((F.col("hosts") + 1) / 2 + F.col("guests")))).first()[0] or 1
+    tasks = tasks.repartition(int(min(2 * pairs, 100_000)), "size", "node", "i", "j")
+    found = stored(tasks.groupBy("size", "node", "i", "j").applyInArrow(compare_blocks(least), "a long, b long, n long"))
+
+    partners = found.where("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("partners"))
+    components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "class")
+    repeated = placed.where("copies > 1").select("vector", "size", F.col("vec_id").alias("class"), "copies")
+    copies = usable.join(repeated, ["vector", "size"]).select("vec_id", "class", "copies")
+    joined = rows.select("vec_id").join(copies, "vec_id", "left").withColumn("class", F.coalesce("class", "vec_id"))
+    joined = joined.join(partners, "class", "left").join(components, "class", "left")
+    links = F.coalesce("partners", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    labelled = joined.select("vec_id", links.cast("long").alias("n_links"), F.coalesce("component", "class").alias("component_id"))
     return labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
