@@ -251,9 +251,9 @@ def score_documents(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_i
     seen in training), train_tokens, base_score (log10 probability under smoothed
     word frequencies) and score (log10 probability under the byte model).
 
-    The model holds all strings and words of the training texts. Scores of the
-    `most_strings` most frequent strings and counts of the `common_words` most
-    frequent words go to every task, those of all others are joined; neither
+    The model holds all strings and words of the training texts. Scores of up
+    to `most_strings` frequent strings and counts of up to `common_words` frequent
+    words go to every task, those of all others are joined; neither
     number changes a result. Null and empty texts hold the end alone. A null
     doc_id is trained on.
     """
@@ -270,8 +270,18 @@ def score_documents(documents: DataFrame, held_out: str = "pmod(crc32(cast(doc_i
     below = math.log10(total + 0.5 * (kinds + 1))
 
     def top(frame: DataFrame, most: int, column: str) -> tuple[np.ndarray, np.ndarray]:
-        best = frame.orderBy(F.desc("count"), "value").limit(most).select("value", column).toArrow()
-        return best.column("value").to_numpy().view(np.uint64), best.column(column).to_numpy()
+        """Rows with the highest counts, at most `most`, from the highest count down.
+        Counts go by steps of 2%, whose sizes tell where to stop; nothing is sorted."""
+        step = F.floor(F.log2("count") * 32)
+        lowest, room = None, most
+        for number, size in sorted(frame.groupBy(step).count().collect(), reverse=True):
+            room -= size
+            if room < 0:
+                break
+            lowest = number
+        best = frame.where(step >= lowest if lowest is not None else F.lit(False)).select("value", "count", F.col(column).alias("kept")).toArrow()
+        order = np.argsort(-best.column("count").to_numpy(), kind="stable")
+        return best.column("value").to_numpy().view(np.uint64)[order], best.column("kept").to_numpy()[order]
 
     # a string seen in training needs no escape, only its context's total
     in_context = F.sum("count").over(Window.partitionBy(F.shiftright("value", 8)))
