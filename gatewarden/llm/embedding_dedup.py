@@ -105,8 +105,13 @@ def close_nodes(left: np.ndarray, right: np.ndarray, a: list[Level], b: list[Lev
             others = np.flatnonzero(allowed[parents_a[children[0]]][parents_b])
             for first in range(0, len(children) if len(others) else 0, 512):
                 rows = children[first : first + 512]
-                bound = (level_a.reach[rows, None] + level_b.reach[None, others] + (distance + SLACK)).astype(np.float32)
-                near[np.ix_(rows, others)] = 2 - 2 * (left[level_a.centres[rows]] @ right[level_b.centres[others]].T) <= bound * bound
+                cosine = left[level_a.centres[rows]] @ right[level_b.centres[others]].T
+                # the farthest reach of all others gives a bound for each row, which few pairs pass
+                widest = level_a.reach[rows] + level_b.reach[others].max() + (distance + SLACK)
+                i, j = np.nonzero(cosine >= (1 - widest * widest / 2).astype(np.float32)[:, None])
+                bound = level_a.reach[rows[i]] + level_b.reach[others[j]] + (distance + SLACK)
+                kept = 2 - 2 * cosine[i, j] <= bound * bound
+                near[rows[i[kept]], others[j[kept]]] = True
         allowed, above_a, above_b = near, level_a, level_b
     return np.nonzero(allowed)
 
@@ -133,6 +138,23 @@ def links_between(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+def usable_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors that have a direction, scaled by their largest component so that
+    squares neither overflow nor vanish."""
+    for batch in batches:
+        vectors = batch.column("vector")
+        sizes = vectors.value_lengths().to_numpy()
+        begins = np.cumsum(sizes) - sizes
+        values = vectors.flatten().to_numpy(zero_copy_only=False)  # null components become undefined ones
+        largest = np.maximum.reduceat(np.abs(values), begins) if len(sizes) else np.zeros(0)
+        kept = np.isfinite(largest) & (largest > 0)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            scaled = values / np.repeat(largest, sizes)
+        bounds = np.concatenate([[0], np.cumsum(sizes[kept])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(scaled[np.repeat(kept, sizes)]))
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id").filter(pa.array(kept)), lists, pa.array(sizes[kept], pa.int32())], names=["vec_id", "vector", "size"])
+
+
 def upper_nodes(sample: np.ndarray, wanted: int, distance: float) -> np.ndarray:
     """About `wanted` centres for all vectors, from the first level of the sample's
     cover tree that has as many."""
@@ -273,12 +295,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, block_rows: int
     as many others; it changes no result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = rows.where("vec_id is not null and size(vector) > 0").where(finite & F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
-    # scaled by the largest component, so that squares neither overflow nor vanish
-    largest = F.array_max(F.transform("vector", F.abs))
-    usable = stored(usable.withColumn("_largest", largest).select("vec_id", F.transform("vector", lambda x: x / F.col("_largest")).alias("vector"), F.size("vector").alias("size")))
-
+    usable = rows.where("vec_id is not null and size(vector) > 0").mapInArrow(usable_vectors, "vec_id long, vector array<double>, size int")
+    usable = stored(usable.dropDuplicates(["vec_id"]))
     classes = usable.groupBy("vector", "size").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select("vec_id", "vector", "size", "copies")
     placed = stored(in_nodes(usable, classes, least, block_rows))
     hosts = placed.select("vec_id", "vector", "size", "copies", F.col("home").alias("node"), F.lit(False).alias("guest"))
