@@ -18,20 +18,26 @@ Steps, each a Spark job over all documents:
    that part of the hash space, so that large documents need no other shingles.
    Shingles in more than `longest_posting` classes are not expanded into pairs;
    the classes whose base prefix reaches such shingles meet through them.
-4. Matched classes form groups, cut into blocks of bounded size. Every pair of
-   blocks is compared exactly in one task, which returns a spanning forest of
-   its links instead of all pairs.
-5. Connected components of the links.
+4. Matched classes form groups. A group of more than `BLOCK_ROWS` classes first
+   meets a few representatives, block by block, which joins most near copies at
+   a cost in proportion to their number. Jaccard distance is a metric, so the
+   distances to the representatives also tell which classes can still link: they
+   share a cell. Cells that are joined throughout are done.
+5. In the other cells, and in small groups, all that lies outside a cell's largest
+   cluster is compared exactly with the whole cell, one task for each pair of
+   blocks. A task returns a spanning forest of its links instead of all pairs.
+6. Connected components of the links.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewarden.llm.components import connected_components
@@ -39,6 +45,9 @@ from gatewarden.llm.tables import stored
 from gatewarden.llm.words import hash_words, list_column, shingle_sets, text_blocks
 
 BLOCK_ROWS = 256
+BLOCK_SHINGLES = 1 << 21
+REPRESENTATIVES = 64
+CELL_RADIUS = 0.5
 COLUMNS_AT_ONCE = 1 << 14
 PARTS = 1024  # the hash space is cut into so many parts by a shingle's lowest bits
 
@@ -118,39 +127,91 @@ def prefixes(percent: int, most: int, longest: int, weight: float, parts: int):
     return run
 
 
-def compare_block(width: int, percent: int):
-    """Exact links among the classes of one pair of blocks, as a spanning forest."""
+class Overlaps(NamedTuple):
+    """Classes of one task, their numbers of shingles, and how many each two of them share."""
 
-    def run(table: pa.Table) -> pa.Table:
-        sets = {}
-        for block in text_blocks(table.to_batches()):
-            for key, found in zip(block.column("class").to_pylist(), shingle_sets(hash_words(block.column("text")), width)):
-                if class_key(found) == key:  # else another row has the same doc_id
-                    sets[key] = found
-        if len(sets) < 2:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        keys, sizes = np.array(list(sets), dtype=np.int64), np.array([len(s) for s in sets.values()])
-        owner = np.repeat(np.arange(len(keys)), sizes)
-        _, column, count = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
-        wanted = count[column] > 1
-        owner, column = owner[wanted], (np.cumsum(count > 1) - 1)[column[wanted]]
-        order = np.argsort(column, kind="stable")
-        owner, column = owner[order], column[order]
-        common = np.zeros((len(keys), len(keys)), dtype=np.float64)
-        for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
-            a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
-            holds = np.zeros((len(keys), COLUMNS_AT_ONCE if len(keys) > 16 else column[b - 1] - first + 1), dtype=np.float32)
-            holds[owner[a:b], column[a:b] - first] = 1
-            common += holds @ holds.T
-        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    keys: np.ndarray
+    sizes: np.ndarray
+    common: np.ndarray
+
+    def forest(self, percent: int) -> np.ndarray:
+        """For each class the place of the first class it can reach by links."""
+        linked = 100 * self.common >= percent * (self.sizes[:, None] + self.sizes[None, :] - self.common)
         np.fill_diagonal(linked, True)
-        label, before = np.arange(len(keys)), None
+        label, before = np.arange(len(self.keys)), None
         while before is None or (label != before).any():
             before = label
-            label = np.where(linked, label[None, :], len(keys)).min(axis=1)
+            label = np.where(linked, label[None, :], len(self.keys)).min(axis=1)
             label = label[label]
-        joined = label != np.arange(len(keys))
-        return pa.table({"a": keys[joined], "b": keys[label[joined]]})
+        return label
+
+    def distances(self) -> np.ndarray:
+        """Jaccard distances of all classes."""
+        far = 1 - self.common / (self.sizes[:, None] + self.sizes[None, :] - self.common)
+        np.fill_diagonal(far, 0)
+        return far
+
+
+def overlaps(table: pa.Table, width: int) -> Overlaps:
+    """Count the shingles that the texts of a table (class, text) share."""
+    sets = {}
+    for block in text_blocks(table.to_batches()):
+        for key, found in zip(block.column("class").to_pylist(), shingle_sets(hash_words(block.column("text")), width)):
+            if class_key(found) == key:  # else another row has the same doc_id
+                sets[key] = found
+    keys, sizes = np.array(list(sets), dtype=np.int64), np.array([len(s) for s in sets.values()], dtype=np.int64)
+    common = np.zeros((len(keys), len(keys)), dtype=np.float64)
+    if len(keys) < 2:
+        return Overlaps(keys, sizes, common)
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    _, column, count = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
+    wanted = count[column] > 1
+    owner, column = owner[wanted], (np.cumsum(count > 1) - 1)[column[wanted]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [first, first + COLUMNS_AT_ONCE])
+        holds = np.zeros((len(keys), COLUMNS_AT_ONCE if len(keys) > 16 else column[b - 1] - first + 1), dtype=np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    return Overlaps(keys, sizes, common)
+
+
+def compare_block(width: int, percent: int):
+    """Exact links among the classes of one pair of blocks, as a spanning forest."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found = overlaps(table, width)
+        label = found.forest(percent)
+        joined = label != np.arange(len(label))
+        return pa.table({"a": found.keys[joined], "b": found.keys[label[joined]]})
+
+    return run
+
+
+def meet_representatives(width: int, percent: int):
+    """Links of one block and its group's representatives, and the cells of each class.
+
+    Representatives have a `turn` from 1 on. Those more than CELL_RADIUS from all
+    earlier ones are centres. A class belongs to its nearest centre's cell, or to
+    cell 0 if that centre is farther than the radius; by the triangle inequality it
+    visits each cell that can hold a class it links to.
+    """
+    reach = 1 - percent / 100 + 1e-9
+
+    def run(table: pa.Table) -> pa.Table:
+        found = overlaps(table, width)
+        far, turns = found.distances(), dict(zip(table["class"].to_pylist(), table["turn"].to_pylist()))
+        turn = np.array([turns[key] for key in found.keys.tolist()], dtype=np.int64)
+        centres: list[int] = []
+        for place in np.argsort(turn, kind="stable")[(turn == 0).sum() :].tolist():
+            if (far[place, centres] > CELL_RADIUS).all():
+                centres.append(place)
+        near = far[:, centres].min(axis=1, initial=1)
+        visits = far[:, centres] <= np.minimum(near + 2 * reach, CELL_RADIUS + reach)[:, None]
+        outside = near >= CELL_RADIUS - reach
+        cells = [np.concatenate([turn[centres][row], np.zeros(int(out), np.int64)]) for row, out in zip(visits, outside)]
+        return pa.table({"a": found.keys, "b": found.keys[found.forest(percent)], "parts": list_column(cells, pa.int64())})
 
     return run
 
@@ -188,14 +249,64 @@ def candidate_links(samples: DataFrame, percent: int, most: int, longest: int, w
     return matched.union(common.join(hubs, "shingle").select(F.col("class").alias("a"), "b"))
 
 
+def block_count(chosen: Column) -> Column:
+    """How many blocks the chosen rows of a group need."""
+    rows, shingles = F.count_if(chosen) / BLOCK_ROWS, F.sum(F.when(chosen, F.col("size")).otherwise(0)) / BLOCK_SHINGLES
+    return F.ceil(F.greatest(rows, shingles)).cast("int")
+
+
+def with_texts(documents: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the texts of the classes' documents to rows that name them by doc_id."""
+    return documents.join(placed.select("doc_id"), "doc_id", "left_semi").join(placed, "doc_id")
+
+
+def settle_copies(documents: DataFrame, groups: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare large groups with their representatives.
+
+    Returns the links (a, b) found, and the cells that may hold others: rows like
+    those of `groups` with the cell as `part`, and whether the class is in the cell's
+    largest cluster as `settled`.
+    """
+    turn = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("class"), "class"))
+    chosen = stored(groups.withColumn("turn", turn).where(F.col("turn") <= REPRESENTATIVES).select("class", "turn"))
+    blocks = groups.groupBy("component").agg(block_count(F.lit(True)).alias("blocks"))
+    placed = groups.join(blocks, "component").join(chosen, "class", "left")
+    own = F.array(F.pmod(F.xxhash64("class", F.lit(1)), "blocks").cast("int"))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = stored(placed.select("class", "doc_id", "component", F.coalesce("turn", F.lit(0)).alias("turn"), F.when(F.col("turn").isNull(), own).otherwise(everywhere).alias("blocks")))
+    tasks = with_texts(documents, placed).select("class", "text", "turn", "component", F.explode("blocks").alias("block"))
+    met = stored(tasks.groupBy("component", "block").applyInArrow(meet_representatives(width, percent), "a long, b long, parts array<long>"))
+
+    links = met.select("a", "b").where("a <> b")
+    clusters = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
+    # a representative has the same cells in every block
+    cells = met.select(F.col("a").alias("class"), F.explode("parts").alias("part")).distinct()
+    members = stored(groups.join(cells, "class").join(clusters, "class", "left").withColumn("cluster", F.coalesce("cluster", "class")))
+    sizes = members.groupBy("component", "part", "cluster").agg(F.count("*").alias("n"))
+    open_cells = sizes.groupBy("component", "part").agg(F.max_by("cluster", F.struct("n", "cluster")).alias("largest"), F.count("*").alias("clusters")).where("clusters > 1")
+    settled = F.col("cluster") == F.col("largest")
+    return links, members.join(open_cells, ["component", "part"]).select(*groups.columns, "part", settled.alias("settled"))
+
+
 def exact_links(documents: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links within groups (class, doc_id, component) of classes, compared block by block."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
-    texts = documents.join(stored(groups.select("doc_id")), "doc_id", "left_semi").join(placed, "doc_id")
-    spread = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = spread.select("class", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return tasks.groupBy("component", "i", "j").applyInArrow(compare_block(width, percent), "a long, b long")
+    """Links that connect all linked classes of each group (class, doc_id, size, component)."""
+    large = stored(groups.groupBy("component").agg(block_count(F.lit(True)).alias("blocks")).where("blocks > 1").select("component"))
+    cells = groups.join(large, "component", "left_anti").select(*groups.columns, F.lit(0).cast("long").alias("part"), F.lit(False).alias("settled"))
+    found = None
+    if not large.isEmpty():
+        found, unsettled = settle_copies(documents, stored(groups.join(large, "component", "left_semi").select(*groups.columns)), width, percent)
+        cells = cells.union(unsettled)
+    cells = stored(cells)
+
+    settled = F.col("settled")
+    blocks = cells.groupBy("component", "part").agg(block_count(~settled).alias("rest"), block_count(settled).alias("main"))
+    own = F.when(settled, F.col("rest") + F.pmod(F.xxhash64("class"), "main")).otherwise(F.pmod(F.xxhash64("class"), "rest")).cast("int")
+    last = F.when(settled, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
+    placed = cells.join(blocks, ["component", "part"]).select("class", "doc_id", "component", "part", own.alias("own"), last.alias("last"))
+    spread = with_texts(documents, stored(placed)).withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    tasks = spread.select("class", "text", "component", "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    links = tasks.groupBy("component", "part", "i", "j").applyInArrow(compare_block(width, percent), "a long, b long")
+    return links.union(found) if found else links
 
 
 def near_duplicates(
@@ -227,7 +338,7 @@ def near_duplicates(
     samples = stored(unsettled.dropDuplicates(["class"]))
     samples = stored(drop_lone(samples, percent, parts))
     candidates = candidate_links(samples, percent, most_matches, longest_posting, comparison_weight, parts)
-    groups = connected_components(candidates).withColumnRenamed("node", "class").join(classes.select("class", "doc_id"), "class")
+    groups = connected_components(candidates).withColumnRenamed("node", "class").join(classes, "class")
     joined = connected_components(exact_links(documents, stored(groups), width, percent)).withColumnRenamed("node", "class")
 
     members = classes.join(joined, "class", "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))

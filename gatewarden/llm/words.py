@@ -111,11 +111,20 @@ def hash_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> Words:
     opens[begins] = inside[begins]
     closes[ends] = inside[ends]
     first, last = np.flatnonzero(opens), np.flatnonzero(closes)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(LETTER[data] * powers(BASE, len(data)), out=sums[1:])
     inverse = pow(BASE, -1, 1 << 64)
-    hashes = (sums[last + 1] - sums[first]) * powers(inverse, len(data))[first]
-    return Words(mix(hashes), np.searchsorted(first, at))
+    hashes, total = np.zeros(len(first), dtype=np.uint64), np.uint64(0)
+    scales = np.zeros(len(first), dtype=np.uint64)
+    for start in range(0, len(data), BLOCK_BYTES):  # a word may go on in the next piece
+        piece = data[start : start + BLOCK_BYTES]
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(LETTER[piece] * powers(BASE, len(piece)) * np.uint64(pow(BASE, start, 1 << 64)), out=sums[1:])
+        sums += total
+        total = sums[-1]
+        opened, closed = (slice(*np.searchsorted(places, [start, start + len(piece)])) for places in (first, last))
+        hashes[opened] -= sums[first[opened] - start]
+        scales[opened] = powers(inverse, len(piece))[first[opened] - start] * np.uint64(pow(inverse, start, 1 << 64))
+        hashes[closed] += sums[last[closed] - start + 1]
+    return Words(mix(hashes * scales), np.searchsorted(first, at))
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
