@@ -10,6 +10,7 @@
 - Client sessions: each client's activity split at idle gaps, with volume and
   failure figures per session.
 - Session alerts: which sessions raised alerts, so an attack reads as one episode.
+- Unusual sequences: sessions that visit endpoints in an order few others do.
 - Baseline drift: a client's window request counts this period against its
   quiet-week baseline.
 """
@@ -230,6 +231,61 @@ def session_alerts(logs: DataFrame, alerts: DataFrame, gap_seconds: int = 300) -
     )
 
 
+def unusual_sequences(logs: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Each client session with how unusual its order of endpoints is.
+
+    A step leads from one request's endpoint to the next one's; requests at the same
+    instant go by endpoint. A step's probability is its share of all steps that leave
+    its endpoint, with one more of every possible step counted. `surprise` is the
+    mean of -ln of a session's steps, and `rarest_from`, `rarest_to` its least
+    likely one. All three are null for a session of one request.
+
+    Requests are ordered within panes of the gap's length, which never split a
+    session, and panes are then joined end to end: no task sorts a whole client.
+    """
+    step = gap_seconds * 1_000_000
+    requests = logs.select("client_ip", F.floor(F.unix_micros("event_timestamp") / step).alias("pane"), "event_timestamp", "endpoint")
+    request = F.struct("event_timestamp", "endpoint")
+    panes = requests.groupBy("client_ip", "pane").agg(F.min(request).alias("opening"), F.max(request).alias("closing"), F.count("*").alias("requests"))
+    panes = panes.withColumns({"first": F.col("opening.event_timestamp"), "last": F.col("closing.event_timestamp")})
+    numbered = _number_sessions(panes, step)
+
+    inside = Window.partitionBy("client_ip", "pane").orderBy("event_timestamp", "endpoint")
+    within = (
+        requests.select("client_ip", "pane", F.lag("endpoint").over(inside).alias("from"), F.col("endpoint").alias("to"))
+        .where(F.col("from").isNotNull())
+        .groupBy("client_ip", "pane", "from", "to")
+        .agg(F.count("*").alias("n"))
+        .join(numbered.select("client_ip", "pane", "session"), ["client_ip", "pane"])
+    )
+    earlier = F.lag("closing.endpoint").over(Window.partitionBy("client_ip", "session").orderBy("pane"))
+    between = numbered.select("client_ip", "session", earlier.alias("from"), F.col("opening.endpoint").alias("to"), F.lit(1).cast("long").alias("n"))
+    steps = within.select(*between.columns).union(between.where(F.col("from").isNotNull()))
+    steps = steps.groupBy("client_ip", "session", "from", "to").agg(F.sum("n").alias("n"))
+
+    pairs = steps.groupBy("from", "to").agg(F.sum("n").alias("taken"))
+    leaving = pairs.groupBy("from").agg(F.sum("taken").alias("left"))
+    endpoints = logs.agg(F.count_distinct("endpoint")).scalar()
+    likely = pairs.join(leaving, "from").select("from", "to", ((F.col("taken") + 1) / (F.col("left") + endpoints)).alias("p"))
+    scored = (
+        steps.join(likely, ["from", "to"])
+        .groupBy("client_ip", "session")
+        .agg((F.sum(-F.log("p") * F.col("n")) / F.sum("n")).alias("surprise"), F.min(F.struct("p", "from", "to")).alias("rarest"))
+    )
+    sessions = numbered.groupBy("client_ip", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests")
+    )
+    return sessions.join(scored, ["client_ip", "session"], "left").select(
+        "client_ip",
+        "session_start",
+        "session_end",
+        "requests",
+        "surprise",
+        F.col("rarest.from").alias("rarest_from"),
+        F.col("rarest.to").alias("rarest_to"),
+    )
+
+
 def baseline_drift(metrics: DataFrame, stats: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """Per client with windows in `metrics`: its mean window request count
     against the quiet-week baseline mean, in baseline deviations; flagged above

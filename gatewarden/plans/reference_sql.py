@@ -574,6 +574,32 @@ SELECT s.client_ip, session_start, session_end, requests, n IS NOT NULL AS has_a
 FROM s LEFT JOIN c ON s.client_ip = c.client_ip AND s.sid = c.sid
 """
 
+UNUSUAL_SEQUENCES_SQL = """
+WITH o AS (
+  SELECT client_ip, endpoint, event_timestamp AS ts, row_number() OVER (PARTITION BY client_ip ORDER BY event_timestamp, endpoint) AS i
+  FROM raw_api_logs),
+p AS (
+  SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY i) AS prev, lag(endpoint) OVER (PARTITION BY client_ip ORDER BY i) AS came
+  FROM o),
+b AS (SELECT *, prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 300000000 AS opens FROM p),
+g AS (SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY client_ip ORDER BY i ROWS UNBOUNDED PRECEDING) AS sid FROM b),
+pairs AS (SELECT came, endpoint, count(*) AS n FROM g WHERE NOT opens GROUP BY came, endpoint),
+likely AS (
+  SELECT came, endpoint, (n + 1) / (sum(n) OVER (PARTITION BY came) + (SELECT count(DISTINCT endpoint) FROM raw_api_logs)) AS p
+  FROM pairs),
+scored AS (
+  SELECT client_ip, sid, g.came, g.endpoint, l.p,
+         row_number() OVER (PARTITION BY client_ip, sid ORDER BY l.p, g.came, g.endpoint) AS place
+  FROM g JOIN likely l ON g.came = l.came AND g.endpoint = l.endpoint WHERE NOT opens),
+s AS (
+  SELECT client_ip, sid, avg(-ln(p)) AS surprise, max(came) FILTER (WHERE place = 1) AS rarest_from,
+         max(endpoint) FILTER (WHERE place = 1) AS rarest_to
+  FROM scored GROUP BY client_ip, sid),
+t AS (SELECT client_ip, sid, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests FROM g GROUP BY client_ip, sid)
+SELECT t.client_ip, session_start, session_end, requests, surprise, rarest_from, rarest_to
+FROM t LEFT JOIN s ON t.client_ip = s.client_ip AND t.sid = s.sid
+"""
+
 REPAIR_LOG_PARTITIONS_SQL = """
 SELECT DISTINCT request_id, client_ip, endpoint, http_method, status_code, response_time_ms, bytes_sent, user_agent,
        country, event_timestamp, strftime(event_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt

@@ -307,6 +307,11 @@ def session_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.session_alerts(logs, log_alerts(spark, tables_dir))
 
 
+def unusual_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client session of the request log with how unusual its order of endpoints is."""
+    return patterns.unusual_sequences(_tables(spark, tables_dir).raw_logs(spark))
+
+
 def baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's mean window requests against its quiet-week baseline."""
     t = _tables(spark, tables_dir)

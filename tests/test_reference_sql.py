@@ -29,8 +29,8 @@ CASES = {
     "backfill_alerts": (jobs.backfill_alerts, reference_sql.BACKFILL_ALERTS_SQL, False),
     "top_attackers": (reports.top_attackers, reference_sql.TOP_ATTACKERS_SQL, True),
     "attacker_ranking": (reports.attacker_ranking, reference_sql.ATTACKER_RANKING_SQL, True),
-    "brute_force_timeline": (reports.brute_force_timeline, reference_sql.BRUTE_FORCE_TIMELINE_SQL, False),
-    "brute_force_detail": (reports.brute_force_detail, reference_sql.BRUTE_FORCE_DETAIL_SQL, False),
+    "brute_force_timeline": (reports.brute_force_timeline, reference_sql.BRUTE_FORCE_TIMELINE_SQL, True),
+    "brute_force_detail": (reports.brute_force_detail, reference_sql.BRUTE_FORCE_DETAIL_SQL, True),
     "hourly_distribution": (reports.hourly_distribution, reference_sql.HOURLY_DISTRIBUTION_SQL, True),
     "hourly_incidents": (reports.hourly_incidents, reference_sql.HOURLY_INCIDENTS_SQL, True),
     "daily_severity": (reports.daily_severity, reference_sql.DAILY_SEVERITY_SQL, True),
@@ -42,7 +42,7 @@ CASES = {
     "running_totals": (reports.running_totals, reference_sql.RUNNING_TOTALS_SQL, True),
     "severity_counts": (reports.severity_counts, reference_sql.SEVERITY_COUNTS_SQL, True),
     "recent_logs": (reports.recent_logs, reference_sql.RECENT_LOGS_SQL, True),
-    "recent_alerts": (reports.recent_alerts, reference_sql.RECENT_ALERTS_SQL, False),
+    "recent_alerts": (reports.recent_alerts, reference_sql.RECENT_ALERTS_SQL, True),
     "request_rate_series": (reports.request_rate_series, reference_sql.REQUEST_RATE_SERIES_SQL, True),
     "attacker_summary": (reports.attacker_summary, reference_sql.ATTACKER_SUMMARY_SQL, False),
     "attacker_summary_filtered": (
@@ -81,6 +81,7 @@ CASES = {
     "endpoint_error_spikes": (reports.endpoint_error_spikes, reference_sql.ENDPOINT_ERROR_SPIKES_SQL, False),
     "client_sessions": (reports.client_sessions, reference_sql.CLIENT_SESSIONS_SQL, False),
     "session_alerts": (reports.session_alerts, reference_sql.SESSION_ALERTS_SQL, False),
+    "unusual_sequences": (reports.unusual_sequences, reference_sql.UNUSUAL_SEQUENCES_SQL, False),
     "repair_log_partitions": (jobs.repair_log_partitions, reference_sql.REPAIR_LOG_PARTITIONS_SQL, False),
     "register_tables": (jobs.register_tables, reference_sql.REGISTER_TABLES_SQL, False),
     "baseline_drift": (reports.baseline_drift, reference_sql.BASELINE_DRIFT_SQL, False),
