@@ -65,3 +65,10 @@ def test_long_texts_are_hashed_in_pieces(monkeypatch):
     monkeypatch.setattr(words, "BLOCK_BYTES", 7)
     pieces = words.hash_words(text)
     assert np.array_equal(whole.hashes, pieces.hashes) and np.array_equal(whole.bounds, pieces.bounds)
+
+
+def test_long_words_with_a_pattern_differ():
+    # made up: sums of powers modulo 2^64 are equal for such words, whatever the base
+    one, other = ("".join("ab"[(place.bit_count() + turn) % 2] for place in range(4096)) for turn in (0, 1))
+    found = words.hash_words(pa.array([f"{one} {other}", other.upper(), "a", "a\0", "12345678", "12345678\0", "1234567812345678"]))
+    assert len(set(found.hashes.tolist())) == 7 and found.hashes[1] == found.hashes[2]
