@@ -59,6 +59,18 @@ def test_joined_cells_are_not_compared_again(spark, monkeypatch):
     assert links.count() > 0 and unsettled.isEmpty()
 
 
+def test_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    def compared(*_):
+        raise AssertionError("none of these texts can link to another")
+
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(ngram_join, "settle_copies", compared)
+    passage = prose(902, 130)
+    rows = [(i, f"{passage} {prose(1000 + i, 70)}") for i in range(40)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), longest_posting=4).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+
+
 def test_long_texts_are_hashed_in_pieces(monkeypatch):
     text = pa.array([prose(5, 300), None, "x" * 500 + " y", ""])
     whole = words.hash_words(text)
