@@ -47,3 +47,14 @@ def test_clustered_vectors_visit_few_nodes():
         reach[part.column("node").to_numpy()] = part.column("reach").to_numpy()
     placed = next(embedding_dedup.place_vectors(SimpleNamespace(value={16: nodes}), SimpleNamespace(value={16: reach}), distance)([batch]))
     assert np.mean([len(v) for v in placed.column("visits").to_pylist()]) < 4
+
+
+def test_spread_out_vectors_are_stored_once(spark):
+    vectors = np.random.default_rng(5).normal(size=(600, 16))
+    rows = spark.createDataFrame([(i, v.tolist(), 16, 1) for i, v in enumerate(vectors)], "vec_id long, vector array<double>, size int, copies long")
+    blocks = embedding_dedup.in_blocks(embedding_dedup.in_nodes(rows, rows, 0.95, 60), 60)
+    keys = [np.frombuffer(row["keys"], dtype=np.int64) for row in blocks.select("keys").collect()]
+    assert len(keys) >= 10 and sorted(np.concatenate(keys).tolist()) == list(range(600))
+    # tasks read both blocks where they are; nothing is sent to each of them
+    plan = embedding_dedup.block_pairs(blocks)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
