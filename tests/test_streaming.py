@@ -1,9 +1,11 @@
 """Streams against their batch counterparts, and restarts from a checkpoint."""
 
 import datetime as dt
+import glob
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -351,3 +353,13 @@ def test_a_retried_batch_replaces_its_load(spark, sf0001, scratch):
     for _ in range(2):
         wh.append_raw_logs(logs, "stream-a-0")
     assert wh.raw_logs(spark).count() == logs.count()
+
+
+def test_landed_slices_can_be_read_in_parallel(spark, scratch):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id AS msg_id", "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS value")
+    list(TableReplay(rows, f"{scratch}/inbox", slices=1))
+    groups = []
+    for path in glob.glob(f"{scratch}/inbox/*.parquet"):
+        file = pq.ParquetFile(path).metadata
+        groups += [file.row_group(i).num_rows for i in range(file.num_row_groups)]
+    assert sum(groups) == 30_000 and max(groups) <= 15_000
