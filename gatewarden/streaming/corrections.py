@@ -9,12 +9,15 @@ their stored events, and puts the result in place of what the stream had written
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewarden.functions.timecols import utc_day
 from gatewarden.operators import ingest, rules, windows
+from gatewarden.session import checkpoint_root
 from gatewarden.settings import DEFAULTS, DetectorSettings
 from gatewarden.sources.warehouse import RAW_LOGS, Warehouse
 from gatewarden.streaming.jobs import StreamPaths, prepared_stream, start_loads
@@ -67,6 +70,10 @@ def correct_alerts(spark: SparkSession, warehouse: Warehouse, settings: Detector
         .join(F.broadcast(closed), F.col("window_end") <= F.col("closed"))
         .drop("closed")
     )
+    # Read several times below; late events can be most of the log.
+    folder = f"{checkpoint_root(spark)}/late-windows-{uuid.uuid4().hex}"
+    touched.write.parquet(folder)
+    touched = spark.read.schema(touched.schema).parquet(folder)
     days = [row["day"] for row in touched.select(F.explode(F.array(utc_day("window_start"), utc_day("window_end"))).alias("day")).distinct().collect()]
     logs = warehouse.raw_logs(spark).where(F.col("dt").isin(days)).join(touched.select("client_ip").distinct(), "client_ip", "left_semi")
     again = windows.window_metrics(logs, settings).join(touched, rules.KEY, "left_semi")

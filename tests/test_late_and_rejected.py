@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatewarden.operators import ingest, redrive
 from gatewarden.plans import jobs, reports
-from gatewarden.schemas import ALERT_COLUMNS, MESSAGES
+from gatewarden.schemas import ALERT, ALERT_COLUMNS, MESSAGES, RAW_LOG
 from gatewarden.sources.warehouse import Warehouse
 from gatewarden.streaming import jobs as streams
 from gatewarden.streaming.corrections import correct_alerts, start_log_with_late_events
@@ -52,6 +52,23 @@ def test_late_half_of_a_flood_raises_its_alert(spark, scratch):
     assert [(r.attack_type, r.total_requests) for r in paths.warehouse.alerts(spark).collect()] == [("DDoS_ATTACK", 120)] * 6
 
 
+def test_late_events_are_read_once(spark, scratch, monkeypatch):
+    # Made-up requests: a flood that came late, and a later one that closes its windows.
+    times = ["2026-03-02 10:00:05"] * 120 + ["2026-03-02 10:30:00"]
+    given = spark.createDataFrame([(time, "10.0.0.1", "/", "2026-03-02") for time in times], "event_timestamp string, client_ip string, endpoint string, dt string")
+    events = given.select(*((F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_LOG))
+    warehouse, read = Warehouse(scratch + "/tables"), spark.sparkContext.accumulator(0)
+    warehouse.append_raw_logs(events)
+    warehouse.append_late_events(events.where("event_timestamp < '2026-03-02 10:30:00'"))
+    warehouse.append_alerts(spark.createDataFrame([], ALERT))
+    late_events = Warehouse.late_events
+    counted = F.udf(lambda client: read.add(1) is None, "boolean")
+    monkeypatch.setattr(Warehouse, "late_events", lambda self, session: late_events(self, session).where(counted("client_ip")))
+    correct_alerts(spark, warehouse)
+    assert read.value == 120
+    assert [r.total_requests for r in warehouse.alerts(spark).collect()] == [120] * 6
+
+
 def test_second_reading_of_rejected_records(spark):
     # Made-up records with the faults of some senders.
     good = {"timestamp": "2026-03-02T10:00:00Z", "client_ip": "10.0.0.1", "endpoint": "/é \"q\"", "status_code": 200, "bytes_sent": "7"}
