@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewarden.llm import mixing, ngram_join, packing, quality_rules, secret_scan
+from gatewarden.llm.keys import without_matches
 from gatewarden.llm.tables import stored
 
 # Shares of all tokens: clean prose, low-quality text, toxic text.
@@ -30,8 +31,8 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     groups = ngram_join.near_duplicates(docs, width=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(groups.where("component_id <> doc_id").select("doc_id"))
+    return without_matches(docs, copies, "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

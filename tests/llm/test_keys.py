@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from gatewarden.llm import ngram_join
 from gatewarden.llm.keys import possible_matches, without_matches
 from tests.llm.test_corpus import prose
@@ -41,3 +42,11 @@ def test_texts_stay_in_place_until_they_match(spark, monkeypatch, capsys, no_bro
     found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sum(r.component_id != r.doc_id for r in found) == 5
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
+def test_documents_without_copies_stay_in_place(spark, capsys, no_broadcast):
+    rows = [(i, prose(i // 2 if i < 10 else i)) for i in range(40)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    left.explain()
+    assert "LeftAnti, BuildRight" in capsys.readouterr().out
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6, 8, *range(10, 40)]
